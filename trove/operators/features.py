@@ -68,63 +68,87 @@ def stopword_list(stop_words: DataFrame) -> list[str]:
 
 def ngrams(tokens: Column, lo: int = 1, hi: int = 2) -> Column:
     """All n-grams for n in [lo, hi]: every unigram in order, then every bigram, ...
-    joined by one space.  Short documents yield no n-gram of a larger n."""
+    joined by one space.  Short documents yield no n-gram of a larger n.
+
+    Built with ``zip_with`` over shifted slices, so no lambda refers back to
+    ``tokens``: if the optimizer inlines the token expression, it is still
+    evaluated a fixed number of times per row, not once per element.
+    """
     parts = []
+    size = F.size(tokens)
     for n in range(lo, hi + 1):
         if n == 1:
             parts.append(tokens)
             continue
-        seq = F.sequence(F.lit(0), F.size(tokens) - n)
-        gram = F.transform(seq, lambda i: F.array_join(F.slice(tokens, i + 1, n), " "))
-        parts.append(F.when(F.size(tokens) >= n, gram).otherwise(F.array().cast("array<string>")))
+        width = size - (n - 1)
+        acc = F.slice(tokens, 1, width)
+        for k in range(1, n):
+            acc = F.zip_with(acc, F.slice(tokens, k + 1, width), lambda a, b: F.concat(a, F.lit(" "), b))
+        parts.append(F.when(size >= n, acc).otherwise(F.array().cast("array<string>")))
     return parts[0] if len(parts) == 1 else F.concat(*parts)
 
 
 def term_counts(docs: DataFrame, id_col: str, terms_col: str) -> DataFrame:
     """``(id, term, c)``: occurrences of each term in each document."""
     return (
-        docs.select(id_col, F.explode(terms_col).alias("term"))
+        # explode_outer + null filter: plain explode makes Spark infer a
+        # size() > 0 filter that it may push below (and re-evaluate) the
+        # expression producing the terms
+        docs.select(id_col, F.explode_outer(terms_col).alias("term"))
+        .filter(F.col("term").isNotNull())
         .groupBy(id_col, "term")
         .agg(F.count("*").alias("c"))
     )
 
 
-def build_vocabulary(counts: DataFrame, min_df: int = 2, max_features: int | None = 20000) -> DataFrame:
-    """``(term, df, total, rank)``: terms with ``df >= min_df``, then the
-    ``max_features`` largest totals, ties by term.  The top-k plans as a
-    bounded ``TakeOrderedAndProject``."""
-    stats = counts.groupBy("term").agg(F.count("*").alias("df"), F.sum("c").alias("total")).filter(
-        F.col("df") >= min_df
-    )
-    ordered = stats.orderBy(F.col("total").desc(), F.col("term").asc())
-    if max_features:
-        ordered = ordered.limit(int(max_features))
-    w = Window.orderBy(F.col("total").desc(), F.col("term").asc())
-    # the ranked set is bounded by max_features, so one ordered partition is fine
-    return ordered.withColumn("rank", F.row_number().over(w).cast("int")).select(
-        "term", F.col("df").cast("bigint"), F.col("total").cast("bigint"), "rank"
-    )
-
+def build_vocabulary(counts: DataFrame, min_df: int = 2, max_features: int | None = 20000, keys=()) -> DataFrame:
+    """``(*keys, term, df, total, rank)``: terms with ``df >= min_df``, then the
+    ``max_features`` largest totals, ties by term.
 
-def with_idf(vocab: DataFrame, n_docs: DataFrame) -> DataFrame:
-    """Adds smoothed ``idf = ln((1 + N) / (1 + df)) + 1``; ``n_docs`` is one row ``N``."""
-    return vocab.crossJoin(F.broadcast(n_docs)).withColumn(
-        "idf", F.log((F.lit(1.0) + F.col("N")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
+    Without keys the top-k plans as a bounded ``TakeOrderedAndProject``; with
+    keys (one vocabulary per fold) it is a per-key rank.
+    """
+    keys = list(keys)
+    stats = counts.groupBy(*keys, "term").agg(F.count("*").alias("df"), F.sum("c").alias("total")).filter(
+        F.col("df") >= min_df
     )
-
-
-def tfidf(counts: DataFrame, vocab_idf: DataFrame, id_col: str) -> DataFrame:
-    """``(id, term, weight)``: ``c * idf`` L2-normalised over each document's
-    vocabulary terms; unseen terms are ignored and a document with none has no rows.
-
-    ``vocab_idf`` is bounded by ``max_features`` and broadcast; the per-document
-    norm is a window over the id, which reuses the id partitioning of ``counts``.
+    order = [F.col("total").desc(), F.col("term").asc()]
+    if not keys:
+        ordered = stats.orderBy(*order)
+        if max_features:
+            ordered = ordered.limit(int(max_features))
+        # the ranked set is bounded by max_features, so one ordered partition is fine
+        ranked = ordered.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    else:
+        ranked = stats.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+        if max_features:
+            ranked = ranked.filter(F.col("rank") <= int(max_features))
+    return ranked.select(*keys, "term", F.col("df").cast("bigint"), F.col("total").cast("bigint"),
+                         F.col("rank").cast("int"))
+
+
+def with_idf(vocab: DataFrame, n_docs: DataFrame, keys=()) -> DataFrame:
+    """Adds smoothed ``idf = ln((1 + N) / (1 + df)) + 1``; ``n_docs`` has ``(*keys, N)``."""
+    keys = list(keys)
+    joined = vocab.join(F.broadcast(n_docs), keys) if keys else vocab.crossJoin(F.broadcast(n_docs))
+    return joined.withColumn("idf", F.log((F.lit(1.0) + F.col("N")) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0))
+
+
+def tfidf(counts: DataFrame, vocab_idf: DataFrame, id_col: str, keys=()) -> DataFrame:
+    """``(*keys, id, term, weight)``: ``c * idf`` L2-normalised over each
+    document's vocabulary terms; unseen terms are ignored and a document with
+    none has no rows.
+
+    ``vocab_idf`` is bounded by ``max_features`` (per key) and broadcast; the
+    per-document norm is a window over the id, which reuses the id
+    partitioning of ``counts``.
     """
-    raw = counts.join(F.broadcast(vocab_idf.select("term", "idf")), "term").select(
-        id_col, "term", (F.col("c") * F.col("idf")).alias("raw")
+    keys = list(keys)
+    raw = counts.join(F.broadcast(vocab_idf.select(*keys, "term", "idf")), [*keys, "term"]).select(
+        *keys, id_col, "term", (F.col("c") * F.col("idf")).alias("raw")
     )
-    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(id_col)))
-    return raw.select(id_col, "term", (F.col("raw") / norm).alias("weight"))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy(*keys, id_col)))
+    return raw.select(*keys, id_col, "term", (F.col("raw") / norm).alias("weight"))
 
 
 def hashed_tf(docs: DataFrame, id_col: str, tokens_col: str, num_features: int = 20000) -> DataFrame:
@@ -133,7 +157,8 @@ def hashed_tf(docs: DataFrame, id_col: str, tokens_col: str, num_features: int =
 
     idx = hashed_feature_index(F.col(tokens_col), num_features)
     return (
-        docs.select(id_col, F.explode(idx).alias("feature"))
+        docs.select(id_col, F.explode_outer(idx).alias("feature"))
+        .filter(F.col("feature").isNotNull())
         .groupBy(id_col, "feature")
         .agg(F.count("*").cast("double").alias("tf"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trove.functions.text import clean_text
 from trove.operators import corpus, features
 from trove.operators.segment import segmented_or_plain
-from trove.session import read_table
+from trove.session import cut_lineage, read_table
 from trove.sources.wordlists import clean_word_list
 
 
@@ -57,8 +57,13 @@ class Tfidf:
 
 def fit_tfidf(terms: DataFrame, train_ids: DataFrame, id_col: str, min_df: int = 2,
               max_features: int | None = 20000, test_ids: DataFrame | None = None) -> Tfidf:
-    """Vocabulary, df and N from the training documents; weights for both splits."""
-    counts = features.term_counts(terms, id_col, "terms")
+    """Vocabulary, df and N from the training documents; weights for both splits.
+
+    The term counts feed the vocabulary and both weight tables, so they are
+    materialised once (checkpoint) instead of re-running tokenisation and
+    segmentation for each consumer.
+    """
+    counts = cut_lineage(features.term_counts(terms, id_col, "terms"))
     train_counts = counts.join(train_ids.select(id_col), id_col, "left_semi")
     vocab = features.build_vocabulary(train_counts, min_df, max_features)
     n_docs = train_ids.agg(F.count("*").cast("double").alias("N"))
