@@ -40,7 +40,7 @@ def file_manifest(files: DataFrame, root: str) -> DataFrame:
         "path",
         F.size(F.split(rel, "/")).cast("int").alias("depth"),
         F.octet_length("content").cast("bigint").alias("size"),
-        F.col("modified_at").cast("timestamp").alias("modified_at"),
+        "modified_at",
     ).filter(F.col("depth") >= 1)
 
 
