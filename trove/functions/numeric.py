@@ -10,9 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-NAN = F.lit(float("nan"))
-POS_INF = F.lit(float("inf"))
-NEG_INF = F.lit(float("-inf"))
+
+
+def nan_lit() -> Column:
+    return F.lit(float("nan"))
+
+
+def pos_inf() -> Column:
+    return F.lit(float("inf"))
+
+
+def neg_inf() -> Column:
+    return F.lit(float("-inf"))
 
 
 def _c(col) -> Column:
@@ -25,9 +34,9 @@ def ieee_divide(a, b) -> Column:
     return (
         F.when(a.isNull() | b.isNull(), F.lit(None).cast("double"))
         .when(b != 0, a / b)
-        .when(F.isnan(a) | (a == 0), NAN)
-        .when((a > 0) == (F.signum(b) >= 0), POS_INF)
-        .otherwise(NEG_INF)
+        .when(F.isnan(a) | (a == 0), nan_lit())
+        .when((a > 0) == (F.signum(b) >= 0), pos_inf())
+        .otherwise(neg_inf())
     )
 
 
@@ -36,8 +45,8 @@ def ieee_ln(x) -> Column:
     x = _c(x)
     return (
         F.when(x.isNull(), F.lit(None).cast("double"))
-        .when(F.isnan(x) | (x < 0), NAN)
-        .when(x == 0, NEG_INF)
+        .when(F.isnan(x) | (x < 0), nan_lit())
+        .when(x == 0, neg_inf())
         .otherwise(F.log(x))
     )
 

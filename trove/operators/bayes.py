@@ -36,7 +36,7 @@ def class_sizes(doc_labels: DataFrame, keys=()) -> DataFrame:
 
 def _grid(vocab: DataFrame, sizes: DataFrame, keys) -> DataFrame:
     # every vocabulary term with every class of the same key: the dense part of the model
-    return _join_keys(vocab.select(*keys, "term"), sizes, keys)
+    return _join_keys(vocab, sizes, keys)
 
 
 def _class_term(weights: DataFrame, doc_labels: DataFrame, id_col: str, value, keys) -> DataFrame:
@@ -49,10 +49,12 @@ def _class_term(weights: DataFrame, doc_labels: DataFrame, id_col: str, value, k
 
 
 def _filled_grid(weights, doc_labels, vocab, id_col, keys, value=None):
-    keys = list(keys)
-    sizes = class_sizes(doc_labels, keys)
-    ft = _class_term(weights, doc_labels, id_col, F.col("weight") if value is None else value, keys)
-    g = _grid(vocab, sizes, keys).join(ft, [*keys, "label", "term"], "left")
+    # keys present in the documents (a fold) index the statistics; keys only in
+    # the vocabulary (a smoothing value) just replicate the grid
+    data_keys = [k for k in keys if k in doc_labels.columns]
+    sizes = class_sizes(doc_labels, data_keys)
+    ft = _class_term(weights, doc_labels, id_col, F.col("weight") if value is None else value, data_keys)
+    g = _grid(vocab.select(*keys, "term"), sizes, data_keys).join(ft, [*data_keys, "label", "term"], "left")
     return g.withColumn("F", F.coalesce("F", F.lit(0.0)))
 
 

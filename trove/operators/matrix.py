@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trove.functions.numeric import NAN
+from trove.functions.numeric import nan_lit
 
 
 def histogram(values: DataFrame, col: str, width: float = 2.0) -> DataFrame:
@@ -48,4 +48,4 @@ def histogram(values: DataFrame, col: str, width: float = 2.0) -> DataFrame:
 
 def nan_cells(arr: Column) -> Column:
     """NULL elements read as NaN."""
-    return F.transform(arr, lambda x: F.coalesce(x, NAN))
+    return F.transform(arr, lambda x: F.coalesce(x, nan_lit()))

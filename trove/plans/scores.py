@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trove.functions.numeric import NAN, clip, ieee_ln, nan_to_num, round_half_even
+from trove.functions.numeric import nan_lit, clip, ieee_ln, nan_to_num, round_half_even
 from trove.operators.matrix import nan_cells
 from trove.operators.ordering import global_position, running_totals
 from trove.session import read_table
@@ -122,7 +122,7 @@ def _column_means(m: DataFrame) -> DataFrame:
     cells = m.select(F.posexplode("cells").alias("col", "value")).filter(_not_nan(F.col("value")))
     per = cells.groupBy("col").agg(F.avg("value").alias("mean"))
     grid = m.sparkSession.range(WIDTH).select(F.col("id").cast("int").alias("col"))
-    full = grid.join(per, "col", "left").select("col", F.coalesce("mean", NAN).alias("mean"))
+    full = grid.join(per, "col", "left").select("col", F.coalesce("mean", nan_lit()).alias("mean"))
     return full.agg(F.sort_array(F.collect_list(F.struct("col", "mean"))).alias("__m")).select(
         F.col("__m.mean").alias("means"))
 
