@@ -232,3 +232,78 @@ def keyword_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_norm_col():
     return normalize_label("label")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Python's white space, for trimming labels in SQL
+_PY_WS_CHARS = "||".join(
+    f"chr({c})" for c in [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
+)
+_LABEL_SQL = f"lower(trim(label, {_PY_WS_CHARS}))"
+_H_SQL = "('0x' || substr(md5('42:' || CAST(msg_id AS VARCHAR)), 1, 8))::BIGINT"
+
+_ACCEPTED_SQL = f"""
+SELECT DISTINCT msg_id, source, {_LABEL_SQL} AS label, text
+FROM messages WHERE text IS NOT NULL AND label IS NOT NULL AND {_LABEL_SQL} <> ''
+"""
+_DOCS_SQL = f"""
+SELECT DISTINCT msg_id, source, {_LABEL_SQL} AS label, text
+FROM messages WHERE text IS NOT NULL AND {_LABEL_SQL} IN ('ham', 'spam')
+"""
+
+CLASS_COUNTS_BY_SOURCE_SQL = f"""
+WITH a AS ({_ACCEPTED_SQL})
+SELECT source, label, count(*) AS n FROM a GROUP BY ROLLUP (source, label)
+"""
+
+LABEL_CODES_SQL = f"""
+WITH a AS ({_ACCEPTED_SQL}), c AS (SELECT label, count(*) AS n FROM a GROUP BY label)
+SELECT label, n, CAST(row_number() OVER (ORDER BY n DESC, label) - 1 AS INTEGER) AS code FROM c
+"""
+
+RANDOM_SPLITS_SQL = f"""
+SELECT DISTINCT msg_id, CASE WHEN {_H_SQL} < 0.2 * 4294967296 THEN 'test' ELSE 'train' END AS split FROM messages
+"""
+
+STRATIFIED_SPLITS_SQL = f"""
+WITH d AS ({_DOCS_SQL}),
+n AS (SELECT label, count(*) AS nc, sum(count(*)) OVER () AS nn FROM d GROUP BY label),
+t AS (SELECT *, CAST(ceil(0.2 * nn) AS BIGINT) AS tt FROM n),
+q AS (SELECT label, (tt * nc) // nn AS q0, (tt * nc) % nn AS rem, tt FROM t),
+r AS (SELECT *, row_number() OVER (ORDER BY rem DESC, label) AS er, tt - sum(q0) OVER () AS left_ FROM q),
+quota AS (SELECT label, q0 + CASE WHEN er <= left_ THEN 1 ELSE 0 END AS qc FROM r),
+ranked AS (SELECT msg_id, label, row_number() OVER (PARTITION BY label ORDER BY {_H_SQL}, msg_id) - 1 AS rk FROM d)
+SELECT msg_id, ranked.label, CASE WHEN rk < qc THEN 'test' ELSE 'train' END AS split
+FROM ranked JOIN quota USING (label)
+"""
+
+FOLD_ASSIGNMENTS_SQL = f"""
+WITH d AS ({_DOCS_SQL})
+SELECT msg_id, label,
+  CAST((row_number() OVER (ORDER BY {_H_SQL}, msg_id) - 1) % 5 AS INTEGER) AS fold,
+  CAST((row_number() OVER (PARTITION BY label ORDER BY {_H_SQL}, msg_id) - 1) % 5 AS INTEGER) AS fold_stratified
+FROM d
+"""
+
+FIRST_ARRIVALS_SQL = f"""
+WITH a AS (SELECT DISTINCT msg_id, {_LABEL_SQL} AS label, text, ingested_at FROM messages
+           WHERE text IS NOT NULL AND label IS NOT NULL AND {_LABEL_SQL} <> '')
+SELECT arg_min(msg_id, (ingested_at, msg_id)) AS msg_id, label, text, count(*) AS copies
+FROM a GROUP BY label, text
+"""
+
+_KEYWORD_SQL = f"""
+SELECT msg_id, source, label,
+  CASE WHEN contains(lower(text), 'call') OR contains(lower(text), 'visit') OR contains(lower(text), 'reply')
+            OR contains(lower(text), 'claim') THEN 'spam' ELSE 'ham' END AS pred_label
+FROM ({_DOCS_SQL})
+"""
+
+KEYWORD_CONFUSION_SQL = f"""
+WITH p AS ({_KEYWORD_SQL}),
+l AS (SELECT label AS x FROM p UNION SELECT pred_label FROM p),
+c AS (SELECT label, pred_label, count(*) AS n FROM p GROUP BY ALL)
+SELECT a.x AS label, b.x AS pred_label, coalesce(c.n, 0) AS n
+FROM l a CROSS JOIN l b LEFT JOIN c ON c.label = a.x AND c.pred_label = b.x
+"""

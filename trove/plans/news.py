@@ -47,3 +47,21 @@ def news_shares(spark: SparkSession, folder: str, root: str = NEWS_ROOT) -> Data
 
 def class_folder_of(path_col, root: str = NEWS_ROOT):
     return files.class_of(F.col(path_col), root)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+NEWS_MANIFEST_SQL = f"""
+SELECT path, CAST(len(string_split(substr(path, {len(NEWS_ROOT) + 2}), '/')) AS INTEGER) AS depth,
+       CAST(octet_length(content) AS BIGINT) AS size, modified_at
+FROM news_files WHERE starts_with(path, '{NEWS_ROOT}/')
+"""
+
+NEWS_SHARES_SQL = f"""
+WITH f AS (SELECT split_part(substr(path, {len(NEWS_ROOT) + 2}), '/', 1) AS label, octet_length(content) AS b
+           FROM news_files WHERE starts_with(path, '{NEWS_ROOT}/') AND contains(substr(path, {len(NEWS_ROOT) + 2}), '/')),
+g AS (SELECT label, count(*) AS files, sum(b) AS bytes FROM f GROUP BY label)
+SELECT label, files, CAST(bytes AS BIGINT) AS bytes,
+       CASE WHEN sum(bytes) OVER () > 0 THEN round_even(100.0 * bytes / sum(bytes) OVER (), 1) END AS pct
+FROM g
+"""

@@ -1,4 +1,25 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used by the
-tests to check the Spark plans on the same tables."""
+"""Reference SQL (DuckDB dialect) per query name, collected from the job
+modules, where SQL can state what a job returns."""
 
-ORACLE_SQL: dict[str, str] = {}
+from trove.plans import messages, news, players, scores, training_log
+
+ORACLE_SQL: dict[str, str] = {
+    "message_class_counts": messages.CLASS_COUNTS_BY_SOURCE_SQL,
+    "label_index": messages.LABEL_CODES_SQL,
+    "random_split_messages": messages.RANDOM_SPLITS_SQL,
+    "stratified_split_messages": messages.STRATIFIED_SPLITS_SQL,
+    "kfold_assign_messages": messages.FOLD_ASSIGNMENTS_SQL,
+    "message_dedup_keep_first": messages.FIRST_ARRIVALS_SQL,
+    "confusion_counts": messages.KEYWORD_CONFUSION_SQL,
+    "news_file_manifest": news.NEWS_MANIFEST_SQL,
+    "news_category_shares": news.NEWS_SHARES_SQL,
+    "score_matrix_profile": scores.MATRIX_PROFILE_SQL,
+    "score_value_counts": scores.VALUE_COUNTS_SQL,
+    "score_select_slices": scores.SELECT_SLICES_SQL,
+    "score_reshape_transpose": scores.RESHAPE_TRANSPOSE_SQL,
+    "score_insert_delete": scores.INSERT_DELETE_SQL,
+    "score_concat_rows": scores.CONCAT_ROWS_SQL,
+    "players_sort_multi": players.SORT_MULTI_SQL,
+    "players_stable_sort": players.STABLE_SORT_RATING_SQL,
+    "training_curves": training_log.TRAINING_CURVES_SQL,
+}

@@ -241,3 +241,55 @@ def cell_updates(spark: SparkSession, folder: str, every: int = 50) -> DataFrame
     j = m.join(patches, "student_id", "left")
     upd = F.transform("cells", lambda x, i: F.coalesce(F.col("patch")[i], x))
     return j.select("student_id", F.when(F.col("patch").isNull(), F.col("cells")).otherwise(upd).alias("scores"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_MATRIX_SQL = f"""
+SELECT student_id, cohort, list_transform(scores, lambda x: coalesce(x, 'NaN'::DOUBLE)) AS cells,
+       row_number() OVER (ORDER BY student_id) - 1 AS row_pos
+FROM exam_scores WHERE scores IS NOT NULL AND len(scores) = {WIDTH}
+"""
+
+MATRIX_PROFILE_SQL = """
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE scores IS NULL) AS n_null,
+       count(*) FILTER (WHERE scores IS NOT NULL AND len(scores) = 0) AS n_empty,
+       CAST(min(len(scores)) AS INTEGER) AS min_width, CAST(max(len(scores)) AS INTEGER) AS max_width,
+       CAST(coalesce(sum(len(scores)), 0) AS BIGINT) AS n_cells, min(len(scores)) <> max(len(scores)) AS ragged,
+       2 AS ndim, 'double' AS element_type
+FROM exam_scores
+"""
+
+VALUE_COUNTS_SQL = """
+WITH c AS (SELECT unnest(scores) AS value FROM exam_scores WHERE scores IS NOT NULL),
+g AS (SELECT value, count(*) AS n FROM c WHERE value IS NOT NULL GROUP BY value)
+SELECT CAST(row_number() OVER (ORDER BY value) - 1 AS INTEGER) AS position, value, n FROM g
+"""
+
+SELECT_SLICES_SQL = f"""
+WITH m AS ({_MATRIX_SQL})
+SELECT student_id, row_pos, [cells[5], cells[1], cells[3]] AS picked, cells[row_pos % {WIDTH} + 1] AS cell
+FROM m WHERE row_pos >= 7 AND (row_pos - 7) % 100 = 0
+"""
+
+RESHAPE_TRANSPOSE_SQL = f"""
+WITH m AS ({_MATRIX_SQL}),
+c AS (SELECT row_pos, CAST(generate_subscripts(cells, 1) - 1 AS INTEGER) AS col, unnest(cells) AS value FROM m)
+SELECT row_pos, col, value, col AS t_row, row_pos AS t_col,
+       (row_pos * {WIDTH} + col) // 3 AS r_row, CAST((row_pos * {WIDTH} + col) % 3 AS INTEGER) AS r_col
+FROM c
+"""
+
+INSERT_DELETE_SQL = f"""
+WITH m AS ({_MATRIX_SQL})
+SELECT student_id, row_pos - (row_pos // 10 + 1) AS new_pos,
+       [cells[1], cells[2], 0.0, cells[3], cells[4], cells[6]] AS scores
+FROM m WHERE row_pos % 10 <> 0
+"""
+
+CONCAT_ROWS_SQL = f"""
+WITH m AS ({_MATRIX_SQL})
+SELECT row_number() OVER (ORDER BY CASE WHEN cohort = 'c2024a' THEN 0 ELSE 1 END, student_id) - 1 AS new_pos,
+       student_id, cohort, cells AS scores
+FROM m WHERE cohort IN ('c2024a', 'c2025a')
+"""

@@ -22,3 +22,12 @@ def training_curves(spark: SparkSession, folder: str) -> DataFrame:
         F.max_by("loss", "batch").alias("last_loss"),
     ).select("run_id", F.col("epoch").cast("int"), "optimizer", F.col("n_batches").cast("bigint"),
              "mean_loss", "mean_accuracy", "last_loss")
+
+
+# reference SQL (DuckDB)
+TRAINING_CURVES_SQL = """
+WITH l AS (SELECT DISTINCT * FROM batch_log)
+SELECT run_id, epoch, min(lower(optimizer)) AS optimizer, count(DISTINCT batch) AS n_batches,
+       avg(loss) AS mean_loss, avg(accuracy) AS mean_accuracy, arg_max(loss, batch) AS last_loss
+FROM l GROUP BY run_id, epoch
+"""
