@@ -18,21 +18,12 @@ DEFAULT_COMMA_LABELS = ("spam", "ham")
 
 def choose_member(lines: DataFrame, member_suffix: str) -> DataFrame:
     """Per archive, the smallest ``member_no`` whose lower-cased name ends with
-    the suffix.  Evaluating the result raises an error for an archive without one."""
+    the suffix (NULL for an archive without one)."""
     suffix = member_suffix.lower()
     chosen = lines.groupBy("archive").agg(
         F.min(F.when(F.lower("member").endswith(suffix), F.col("member_no"))).alias("member_no")
     )
-    return chosen.select(
-        "archive",
-        F.when(
-            F.col("member_no").isNull(),
-            F.raise_error(F.concat(F.lit(f"no member ending with '{suffix}' in archive "), F.col("archive"))),
-        )
-        .otherwise(F.col("member_no"))
-        .cast("int")
-        .alias("member_no"),
-    )
+    return chosen.select("archive", F.col("member_no").cast("int"))
 
 
 def decode_utf8_dropping_invalid(raw) -> "F.Column":
@@ -47,6 +38,10 @@ def sms_lines_to_corpus(lines: DataFrame, member_suffix: str = "textmsgcorpus",
                         comma_labels=DEFAULT_COMMA_LABELS) -> DataFrame:
     """Accepted corpus lines: ``archive, line_no, label, text``."""
     chosen = choose_member(lines, member_suffix)
+    # one row per archive: fail before reading any line when one has no match
+    missing = chosen.filter(F.col("member_no").isNull()).select("archive").limit(5).collect()
+    if missing:
+        raise ValueError(f"no member ending with '{member_suffix.lower()}' in archives {[r[0] for r in missing]}")
     picked = lines.join(chosen, ["archive", "member_no"], "inner")
     s = strip_ws(decode_utf8_dropping_invalid("raw"))
     staged = picked.select("archive", "line_no", s.alias("__s")).filter(F.length("__s") > 0)

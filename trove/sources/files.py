@@ -111,7 +111,8 @@ def top_n_per_group(df: DataFrame, group_cols, order_cols, n: int, salt_buckets:
     from pyspark.sql import Window
 
     group_cols = list(group_cols)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in order_cols]), F.lit(salt_buckets))
+    cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
+    salt = F.pmod(F.xxhash64(*cols), F.lit(salt_buckets))
     w1 = Window.partitionBy(*group_cols, "__salt").orderBy(*order_cols)
     stage = (
         df.withColumn("__salt", salt)
