@@ -91,3 +91,16 @@ def format_fixed(x, decimals: int, suffix: str = "") -> Column:
         .otherwise(body)
     )
     return F.when(x.isNull(), F.lit(None).cast("string")).otherwise(F.concat(text, F.lit(suffix)))
+
+
+def one_hot(label, n_classes: int) -> Column:
+    """Dense indicator array of length ``n_classes`` (every class kept)."""
+    c = _c(label)
+    return F.transform(F.sequence(F.lit(0), F.lit(n_classes - 1)), lambda k: F.when(k == c, 1.0).otherwise(0.0))
+
+
+def softmax(scores) -> Column:
+    """Row-wise softmax of an array: subtract the maximum, exponentiate, normalise."""
+    s = _c(scores)
+    e = F.transform(s, lambda x: F.exp(x - F.array_max(s)))
+    return F.transform(e, lambda v: v / F.aggregate(e, F.lit(0.0), lambda a, b: a + b))

@@ -64,3 +64,41 @@ def sms_lines_to_corpus(lines: DataFrame, member_suffix: str = "textmsgcorpus",
         strip_ws(text).alias("text"),
     )
     return out.filter(F.col("label").isNotNull())
+
+
+def zip_member_lines(spark, path_glob: str) -> DataFrame:
+    """Lines of every member of the zip archives matching ``path_glob``:
+    ``archive, member, member_no, line_no, raw`` (bytes without the LF).
+
+    One archive per row of Spark's ``binaryFile`` source, unpacked in Arrow
+    batches on the executors; the lines are then ordinary rows.
+    """
+    import io
+    import zipfile
+
+    import pandas as pd
+
+    schema = "archive string, member string, member_no int, line_no int, raw binary"
+
+    def unpack(batches):
+        for pdf in batches:
+            out = {"archive": [], "member": [], "member_no": [], "line_no": [], "raw": []}
+            for path, content in zip(pdf["path"], pdf["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for no, info in enumerate(zf.infolist()):
+                        if info.is_dir():
+                            continue
+                        data = zf.read(info)
+                        lines = data.split(b"\n")
+                        if lines and lines[-1] == b"":
+                            lines.pop()
+                        for ln, raw in enumerate(lines, start=1):
+                            out["archive"].append(path)
+                            out["member"].append(info.filename)
+                            out["member_no"].append(no)
+                            out["line_no"].append(ln)
+                            out["raw"].append(raw)
+            yield pd.DataFrame(out)
+
+    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
+    return files.mapInPandas(unpack, schema)

@@ -10,6 +10,7 @@ parallel, one file per partition.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _WRITE_OPTS = {
     "header": "true",
@@ -60,3 +61,17 @@ def write_table_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
         df = df.coalesce(1)
     df.write.mode("overwrite").options(**_WRITE_OPTS).csv(path)
     return path
+
+
+def scan_feature_csv(spark: SparkSession, path: str, label_col: str | None = None) -> DataFrame:
+    """Header CSV whose first column is a row name, last the label, the rest
+    numeric features: ``row_name, features array<double>, label``.
+    Column names may contain dots, so columns are addressed by position."""
+    raw = spark.read.option("header", "true").csv(path)
+    cols = raw.columns
+    renamed = raw.toDF(*[f"c{i}" for i in range(len(cols))])
+    feats = [F.col(f"c{i}").cast("double") for i in range(1, len(cols) - 1)]
+    return renamed.select(
+        F.col("c0").alias("row_name"), F.array(*feats).alias("features"),
+        F.col(f"c{len(cols) - 1}").alias(label_col or "label"),
+    )
