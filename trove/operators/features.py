@@ -120,9 +120,12 @@ def build_vocabulary(counts: DataFrame, min_df: int = 2, max_features: int | Non
         # the ranked set is bounded by max_features, so one ordered partition is fine
         ranked = ordered.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     else:
-        ranked = stats.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
         if max_features:
-            ranked = ranked.filter(F.col("rank") <= int(max_features))
+            # salted first phase: no task ranks all terms of one key
+            from trove.operators.ordering import top_n_per_group
+
+            stats = top_n_per_group(stats, keys, order, int(max_features))
+        ranked = stats.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.select(*keys, "term", F.col("df").cast("bigint"), F.col("total").cast("bigint"),
                          F.col("rank").cast("int"))
 

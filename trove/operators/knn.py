@@ -109,6 +109,8 @@ def knn_join(queries: DataFrame, cands: DataFrame, k: int, exclude_self: bool =
         if covers_all or pending.limit(1).count() == 0:
             break
         cell *= 2.0
+    cvec.unpersist()
+    qkeys.unpersist()
     # back to individual queries; drop the query itself, renumber
     per_q = q.join(results, qkey_cols)
     if exclude_self:

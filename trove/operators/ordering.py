@@ -85,3 +85,24 @@ def sort_entries(arr: Column, value_field: str, key_field: str) -> Column:
             .otherwise(F.lit(0))
         )
     return F.array_sort(arr, cmp)
+
+
+def top_n_per_group(df: DataFrame, group_cols, order_cols, n: int, salt_buckets: int = 64) -> DataFrame:
+    """Rows ranking ``<= n`` within each group by ``order_cols`` (a total order).
+
+    Two phases keep a hot group from landing whole in one task: first the top
+    ``n`` per (group, salt), then the top ``n`` of those survivors per group.
+    For small ``n`` Spark also plans a partial group limit before each shuffle.
+    """
+    group_cols = list(group_cols)
+    # deterministic salt from the row's own values
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns if c not in group_cols]), F.lit(salt_buckets))
+    w1 = Window.partitionBy(*group_cols, "__salt").orderBy(*order_cols)
+    stage = (
+        df.withColumn("__salt", salt)
+        .withColumn("__rn", F.row_number().over(w1))
+        .filter(F.col("__rn") <= n)
+        .drop("__rn", "__salt")
+    )
+    w2 = Window.partitionBy(*group_cols).orderBy(*order_cols)
+    return stage.withColumn("__rn", F.row_number().over(w2)).filter(F.col("__rn") <= n).drop("__rn")

@@ -23,11 +23,12 @@ def random_split(df: DataFrame, id_col: str, test_size: float = 0.2, seed: int =
     return df.withColumn("split", F.when(h < F.lit(int(test_size * U32)), "test").otherwise("train"))
 
 
-def rank_by_hash(df: DataFrame, group_cols, hash_col: str, tie_cols, bits: int = 12) -> DataFrame:
+def rank_by_hash(df: DataFrame, group_cols, hash_col: str, tie_cols, bits: int = 16) -> DataFrame:
     """Adds ``__rank``: 0-based rank within ``group_cols`` by ``(hash_col, *tie_cols)``.
 
     ``hash_col`` must be a uniform unsigned 32-bit value.  Buckets are its top
-    ``bits`` bits, so each sort covers about ``rows / 2^bits`` rows of a group.
+    ``bits`` bits, so each sort covers about ``rows / 2^bits`` rows of a group
+    (65,536 buckets by default: ~1.5 million rows per bucket at 10^11 rows).
     """
     group_cols = list(group_cols)
     bucket = F.shiftright(F.col(hash_col), 32 - bits)

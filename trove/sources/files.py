@@ -101,29 +101,6 @@ def decode_text(content, encoding: str = "utf-8") -> Column:
     return F.when(F.is_valid_utf8(c), native).otherwise(_fallback_decoder(encoding)(c))
 
 
-def top_n_per_group(df: DataFrame, group_cols, order_cols, n: int, salt_buckets: int = 64) -> DataFrame:
-    """Rows ranking ``<= n`` within each group by ``order_cols`` (a total order).
-
-    Two phases keep a hot group from landing whole in one task: first the top
-    ``n`` per (group, salt), then the top ``n`` of those survivors per group.
-    For small ``n`` Spark also plans a partial group limit before each shuffle.
-    """
-    from pyspark.sql import Window
-
-    group_cols = list(group_cols)
-    cols = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    salt = F.pmod(F.xxhash64(*cols), F.lit(salt_buckets))
-    w1 = Window.partitionBy(*group_cols, "__salt").orderBy(*order_cols)
-    stage = (
-        df.withColumn("__salt", salt)
-        .withColumn("__rn", F.row_number().over(w1))
-        .filter(F.col("__rn") <= n)
-        .drop("__rn", "__salt")
-    )
-    w2 = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    return stage.withColumn("__rn", F.row_number().over(w2)).filter(F.col("__rn") <= n).drop("__rn")
-
-
 def folders_to_corpus(files: DataFrame, root: str, exts=(".txt",), classes=(), min_chars: int = 2,
                       max_chars: int | None = None, limit_per_class: int | None = None,
                       encoding: str = "utf-8") -> DataFrame:
@@ -142,6 +119,8 @@ def folders_to_corpus(files: DataFrame, root: str, exts=(".txt",), classes=(), m
         text = F.substring(text, 1, int(max_chars))
     out = cat.select("path", "label", text.alias("text")).filter(F.char_length("text") >= int(min_chars or 0))
     if limit_per_class:
+        from trove.operators.ordering import top_n_per_group
+
         out = top_n_per_group(out, ["label"], [F.col("path")], int(limit_per_class))
     return out
 
