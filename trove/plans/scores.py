@@ -39,15 +39,16 @@ def column_stats(spark: SparkSession, folder: str) -> DataFrame:
     cells = cells.withColumn("flat", F.col("row_pos") * WIDTH + F.col("col"))
 
     def stats(df, pos_expr, idx_col):
-        ok = df.filter(_not_nan(F.col("value")))
-        agg = ok.groupBy(pos_expr).agg(
-            F.sum("value").alias("sum"), F.min("value").alias("min"), F.max("value").alias("max"),
-            F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"),
-            F.min(F.struct("value", idx_col)).getField(idx_col).alias("argmin_row"),
-            F.min(F.struct((-F.col("value")).alias("nv"), idx_col)).getField(idx_col).alias("argmax_row"),
+        # one aggregate: NaN cells are counted and left out of the others
+        ok = ~F.isnan("value")
+        v = F.when(ok, F.col("value"))
+        return df.groupBy(pos_expr).agg(
+            F.count_if(~ok).alias("n_nan"),
+            F.sum(v).alias("sum"), F.min(v).alias("min"), F.max(v).alias("max"),
+            F.avg(v).alias("mean"), F.stddev_pop(v).alias("std"),
+            F.min(F.when(ok, F.struct("value", idx_col))).getField(idx_col).alias("argmin_row"),
+            F.min(F.when(ok, F.struct((-F.col("value")).alias("nv"), idx_col))).getField(idx_col).alias("argmax_row"),
         )
-        nans = df.groupBy(pos_expr).agg(F.count_if(F.isnan("value")).alias("n_nan"))
-        return nans.join(agg, "position", "left")
 
     per_col = stats(cells, F.col("col").alias("position"), "row_pos")
     overall = stats(cells.withColumn("__all", F.lit(None).cast("int")), F.col("__all").alias("position"), "flat")
