@@ -25,11 +25,10 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trove.operators.vectors import euclidean
 from trove.session import cut_lineage
 
 GRID_DIMS = 4
-TARGET_PER_CELL = 8
+TARGET_PER_CELL = 1.5
 
 
 def _collapse_candidates(cands: DataFrame, keep: int, group: str | None) -> DataFrame:
@@ -40,8 +39,29 @@ def _collapse_candidates(cands: DataFrame, keep: int, group: str | None) -> Data
     return kept.groupBy(*key).agg(F.sort_array(F.collect_list("cid")).alias("cids"))
 
 
-def _cell(vec, lo, c: float, dims: int):
-    return F.array(*[F.floor((vec[i] - F.lit(float(lo[i]))) / F.lit(c)).cast("bigint") for i in range(dims)])
+def _distance(a, b, dim: int):
+    """Euclidean distance written out per coordinate (stays in generated code,
+    unlike a lambda over the arrays)."""
+    total = None
+    for i in range(dim):
+        d = a[i] - b[i]
+        total = d * d if total is None else total + d * d
+    return F.sqrt(total)
+
+
+_CELL_BASE = 1 << 15
+
+
+def _cell_id(vec, lo, c: float, dims: int):
+    """Cell of a vector on its first ``dims`` coordinates as one long: index
+    ``+ 1`` per coordinate in base 2^15, so adding a neighbour offset of -1, 0
+    or +1 per coordinate never carries into the next one."""
+    total = None
+    for i in range(dims):
+        idx = F.floor((vec[i] - F.lit(float(lo[i]))) / F.lit(c)).cast("bigint") + F.lit(1)
+        term = idx * F.lit(_CELL_BASE**i)
+        total = term if total is None else total + term
+    return total
 
 
 def knn_join(queries: DataFrame, cands: DataFrame, k: int, exclude_self: bool = True,
@@ -59,7 +79,8 @@ def knn_join(queries: DataFrame, cands: DataFrame, k: int, exclude_self: bool =
     cvec = _collapse_candidates(c, keep, "__cg" if group else None)
     cvec = cvec.persist()
     qkey_cols = ["__v"] + ([group] if group else [])
-    qkeys = q.select(*qkey_cols).distinct().persist()
+    # one exact long id per distinct query key (fixed by the checkpoint)
+    qkeys = cut_lineage(q.select(*qkey_cols).distinct().withColumn("__qk", F.monotonically_increasing_id()))
 
     st = cvec.select(F.col("__v").alias("v")).agg(
         F.count("*").alias("n"), F.size(F.first("v")).alias("d"),
@@ -69,50 +90,51 @@ def knn_join(queries: DataFrame, cands: DataFrame, k: int, exclude_self: bool =
     if st["n"] == 0:
         return spark.createDataFrame([], "qid bigint, rank int, cid bigint, distance double")
     dims = min(GRID_DIMS, int(st["d"]))
+    dim = int(st["d"])
     lo = [st[f"lo{i}"] for i in range(dims)]
     spans = [max(st[f"hi{i}"] - st[f"lo{i}"], 1e-9) for i in range(dims)]
-    volume = math.prod(spans)
-    cell = (volume * TARGET_PER_CELL / max(st["n"], 1)) ** (1.0 / dims)
-    cell = max(cell, max(spans) / 1e6)
+    min_cell = max(spans) / (_CELL_BASE - 4)
+    cell = (math.prod(spans) * TARGET_PER_CELL / max(st["n"], 1)) ** (1.0 / dims)
+    cell = max(cell, min_cell)
+    # refine on occupied cells: clustered data is far denser than its bounding box
+    for _ in range(2):
+        occupied = cvec.select(_cell_id(F.col("__v"), lo, cell, dims).alias("c")).distinct().count()
+        per_cell = st["n"] / max(occupied, 1)
+        cell = max(cell * (TARGET_PER_CELL / per_cell) ** (1.0 / dims), min_cell)
     full = max(spans) * 2 + 1e-9
 
-    offsets = F.array(*[F.array(*[F.lit(o) for o in off]) for off in itertools.product((-1, 0, 1), repeat=dims)])
+    deltas = [sum(o * _CELL_BASE**i for i, o in enumerate(off)) for off in itertools.product((-1, 0, 1), repeat=dims)]
     results = None
     pending = qkeys
     for _ in range(max_rounds):
         covers_all = cell >= full
-        cgrid = cvec.withColumn("__cell", _cell(F.col("__v"), lo, cell, dims))
-        qgrid = pending.withColumn("__qc", _cell(F.col("__v"), lo, cell, dims)).select(
-            *qkey_cols, F.explode(F.transform(offsets, lambda o: F.zip_with(F.col("__qc"), o, lambda a, b: a + b))).alias("__cell")
-        )
-        cond = ["__cell"]
-        pairs = qgrid.withColumnRenamed("__v", "__qv").join(cgrid.withColumnRenamed("__v", "__cv"), cond)
+        cgrid = cvec.select(_cell_id(F.col("__v"), lo, cell, dims).alias("__cell"), F.col("__v").alias("__cv"),
+                            "cids", *(["__cg"] if group else []))
+        qid_cell = _cell_id(F.col("__v"), lo, cell, dims)
+        qgrid = pending.select("__qk", F.col("__v").alias("__qv"), *([group] if group else []),
+                               F.explode(F.array(*[qid_cell + F.lit(d) for d in deltas])).alias("__cell"))
+        pairs = qgrid.join(cgrid, "__cell")
         if group:
             pairs = pairs.filter(F.col(group) != F.col("__cg"))
         pairs = pairs.select(
-            *[F.col("__qv").alias("__v")] , *([group] if group else []),
-            F.round(euclidean(F.col("__qv"), F.col("__cv")), 9).alias("distance"),
+            "__qk", F.round(_distance(F.col("__qv"), F.col("__cv"), dim), 9).alias("distance"),
             F.explode("cids").alias("cid"),
         )
-        w = Window.partitionBy(*qkey_cols).orderBy("distance", "cid")
+        w = Window.partitionBy("__qk").orderBy("distance", "cid")
         top = pairs.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= keep)
         top = top.persist()
-        stats = top.groupBy(*qkey_cols).agg(F.count("*").alias("__n"), F.max("distance").alias("__dk"))
-        ok = stats.filter((F.col("__n") >= keep) & (F.col("__dk") < F.lit(cell - 1e-9)))
-        if covers_all:
-            ok = stats
-        solved = top.join(ok.select(*qkey_cols), qkey_cols, "left_semi").select(*qkey_cols, "cid", "distance", "__r")
-        solved = cut_lineage(solved)
+        stats = top.groupBy("__qk").agg(F.count("*").alias("__n"), F.max("distance").alias("__dk"))
+        ok = stats if covers_all else stats.filter((F.col("__n") >= keep) & (F.col("__dk") < F.lit(cell - 1e-9)))
+        solved = cut_lineage(top.join(ok.select("__qk"), "__qk", "left_semi").select("__qk", "cid", "distance"))
         results = solved if results is None else results.unionByName(solved)
-        pending = cut_lineage(pending.join(ok.select(*qkey_cols), qkey_cols, "left_anti"))
+        pending = cut_lineage(pending.join(ok.select("__qk"), "__qk", "left_anti"))
         top.unpersist()
         if covers_all or pending.limit(1).count() == 0:
             break
         cell *= 2.0
     cvec.unpersist()
-    qkeys.unpersist()
     # back to individual queries; drop the query itself, renumber
-    per_q = q.join(results, qkey_cols)
+    per_q = q.join(qkeys, qkey_cols).join(results, "__qk")
     if exclude_self:
         per_q = per_q.filter(F.col("cid") != F.col("qid"))
     w = Window.partitionBy("qid").orderBy("distance", "cid")

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,7 +43,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     unlike a local checkpoint.
     """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # the eager checkpoint runs one job to count and a second to write the
+    # files; persisting first makes the second read the first one's blocks
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def table_path(folder: str, name: str) -> str:
