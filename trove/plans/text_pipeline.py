@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trove.functions.text import clean_text
+from trove.functions.text import CJK_CLASS, clean_text
 from trove.operators import corpus, features
-from trove.operators.segment import segmented_or_plain
+from trove.operators.segment import segmenter
 from trove.session import cut_lineage, read_table
 from trove.sources.wordlists import clean_word_list
 
@@ -41,10 +41,18 @@ def plain_terms(docs: DataFrame, stops: list[str], id_col: str = "msg_id") -> Da
 def classifier_terms(spark: SparkSession, docs: DataFrame, stops: list[str], lexicon: DataFrame,
                      id_col: str = "msg_id") -> DataFrame:
     """``(id, terms)`` as the classifiers see text: whitelist-cleaned, CJK runs
-    segmented with the lexicon, word tokens, stop words removed, 1-2 grams."""
-    seg = segmented_or_plain(spark, lexicon)
-    toks = features.stopword_filter(features.tokens_word(seg(clean_text(F.col("text")))), stops)
-    staged = docs.select(id_col, toks.alias("__toks"))
+    segmented with the lexicon, word tokens, stop words removed, 1-2 grams.
+
+    The cleaned text is staged as its own column (referenced several times,
+    so Catalyst keeps it computed once), and only texts with a CJK character
+    are sent to the segmenter.
+    """
+    seg = segmenter(spark, lexicon)
+    cleaned = docs.select(id_col, clean_text(F.col("text")).alias("__c"))
+    cleaned = cleaned.select(id_col, "__c", F.col("__c").rlike(CJK_CLASS).alias("__cjk"))
+    joined = F.when(F.col("__cjk"), F.array_join(seg(F.when(F.col("__cjk"), F.col("__c"))), " ")).otherwise(F.col("__c"))
+    toks = features.stopword_filter(features.tokens_word(joined), stops)
+    staged = cleaned.select(id_col, toks.alias("__toks"))
     return staged.select(id_col, features.ngrams(F.col("__toks"), 1, 2).alias("terms"))
 
 
