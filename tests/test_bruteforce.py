@@ -1,4 +1,4 @@
-"""Jobs without reference SQL against plain-Python versions over whole tables
+"""Jobs without a SQL statement against plain-Python versions over whole tables
 (the ``odd`` copy has nulls, repeated rows and repeated keys)."""
 
 import json

@@ -2,7 +2,6 @@
 
 import struct
 
-from pyspark.sql import functions as F
 
 from trove.sources import archives, csv_io, files, idx, jsonl
 

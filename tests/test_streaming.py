@@ -2,7 +2,6 @@
 
 import datetime
 
-from pyspark.sql import functions as F
 
 from trove.streaming import messages as stream
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trove.functions.text import normalize_label, strip_ws
+from trove.functions.text import normalize_label
 
 
 def distinct_by_key(df: DataFrame, key: str) -> DataFrame:
@@ -89,7 +89,3 @@ def dedup_keep_first(df: DataFrame, keys=("label", "text"), order=("ingested_at"
     if count_col:
         sel.append(F.col(count_col))
     return g.select(*sel)
-
-
-def stripped(col) -> "F.Column":
-    return strip_ws(col)

@@ -69,7 +69,7 @@ def train_compare(spark: SparkSession, folder: str, epochs: int = 3, batch_size:
                     continue
                 losses.append(loss)
                 accs.append(acc)
-                # bias correction counts epochs (t = epoch + 1), as in the original training loop
+                # bias correction counts epochs (t = epoch + 1), not steps
                 params = opt.step(params, grads, e + 1)
             ev = neural.evaluate(test, params).agg(F.avg((F.col("pred") == F.col("label")).cast("double"))).collect()[0][0]
             rows.append((opt_name, e, float(sum(losses) / len(losses)) if losses else None,

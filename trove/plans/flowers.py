@@ -91,7 +91,8 @@ def knn_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def knn_space_compare(spark: SparkSession, folder: str) -> DataFrame:
     """The k sweep on standardised features beside the same sweep on their top
-    two principal components (fitted once on all rows, as in the original study)."""
+    two principal components, fitted once on all rows (so the held-out folds
+    take part in the fit)."""
     rows = cut_lineage(vectors.standardize(labelled_vectors(spark, folder)))
     mean, comps, _ = vectors.principal_components(rows, "z", len(MEASUREMENTS), 2)
     pc = vectors.project(rows, "z", mean, comps, out="pc2")

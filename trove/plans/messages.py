@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trove.functions.text import clean_text, normalize_label, normalize_text, regex_prefix_match
+from trove.functions.text import clean_text, normalize_text, regex_prefix_match
 from trove.operators import bayes, corpus, features, metrics, sampling
 from trove.operators.segment import segmenter
 from trove.plans.text_pipeline import (
@@ -16,9 +16,8 @@ from trove.plans.text_pipeline import (
     plain_terms,
     stop_list,
 )
-from trove.session import read_table
+from trove.session import fresh_path, read_table
 from trove.sources.csv_io import read_corpus_csv, write_corpus_csv
-from trove.session import fresh_path
 
 
 # ---------------------------------------------------------------- text columns
@@ -230,11 +229,7 @@ def keyword_summary(spark: SparkSession, folder: str) -> DataFrame:
     return s.select("source", "n", "accuracy", "f1_weighted", "f1_macro")
 
 
-def label_norm_col():
-    return normalize_label("label")
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
 
 # Python's white space, for trimming labels in SQL
 _PY_WS_CHARS = "||".join(

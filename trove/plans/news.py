@@ -49,7 +49,7 @@ def class_folder_of(path_col, root: str = NEWS_ROOT):
     return files.class_of(F.col(path_col), root)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
 
 NEWS_MANIFEST_SQL = f"""
 SELECT path, CAST(len(string_split(substr(path, {len(NEWS_ROOT) + 2}), '/')) AS INTEGER) AS depth,

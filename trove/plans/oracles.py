@@ -1,5 +1,5 @@
-"""Reference SQL (DuckDB dialect) per query name, collected from the job
-modules, where SQL can state what a job returns."""
+"""SQL statements (DuckDB dialect) of what some jobs return, by query name,
+collected from the job modules; the tests compare the jobs with them."""
 
 from trove.plans import messages, news, players, scores, training_log
 

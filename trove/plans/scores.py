@@ -244,7 +244,7 @@ def cell_updates(spark: SparkSession, folder: str, every: int = 50) -> DataFrame
     return j.select("student_id", F.when(F.col("patch").isNull(), F.col("cells")).otherwise(upd).alias("scores"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results stated in SQL (DuckDB)
 
 _MATRIX_SQL = f"""
 SELECT student_id, cohort, list_transform(scores, lambda x: coalesce(x, 'NaN'::DOUBLE)) AS cells,

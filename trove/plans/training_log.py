@@ -24,7 +24,7 @@ def training_curves(spark: SparkSession, folder: str) -> DataFrame:
              "mean_loss", "mean_accuracy", "last_loss")
 
 
-# reference SQL (DuckDB)
+# the same result stated in SQL (DuckDB)
 TRAINING_CURVES_SQL = """
 WITH l AS (SELECT DISTINCT * FROM batch_log)
 SELECT run_id, epoch, min(lower(optimizer)) AS optimizer, count(DISTINCT batch) AS n_batches,
