@@ -9,6 +9,7 @@ inside one bucket are sorted together.  No window spans a whole class.
 
 from __future__ import annotations
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -31,7 +32,7 @@ def rank_by_hash(df: DataFrame, group_cols, hash_col: str, tie_cols, bits: int =
     (65,536 buckets by default: ~1.5 million rows per bucket at 10^11 rows).
     """
     group_cols = list(group_cols)
-    bucket = F.shiftright(F.col(hash_col), 32 - bits)
+    bucket = F.shiftright(F.col(hash_col), 32 - bits) if bits > 0 else F.lit(0).cast("bigint")
     staged = df.withColumn("__bucket", bucket)
     counts = staged.groupBy(*group_cols, "__bucket").agg(F.count("*").alias("__n"))
     w_off = Window.partitionBy(*group_cols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -46,31 +47,40 @@ def rank_by_hash(df: DataFrame, group_cols, hash_col: str, tie_cols, bits: int =
     )
 
 
+def bucket_bits(rows: int, rows_per_bucket: int = 16384) -> int:
+    """Hash-prefix bits so that a bucket holds about ``rows_per_bucket`` rows."""
+    return max(0, min(20, math.ceil(math.log2(max(rows, 1) / rows_per_bucket))))
+
+
+def class_quotas(sizes: dict, test_size: float) -> dict:
+    """Test rows per class: ``T = ceil(test_size * N)`` shared by largest
+    remainder (ties by label), in exact integer arithmetic."""
+    n = sum(sizes.values())
+    t = math.ceil(Decimal(str(test_size)) * n)
+    q = {c: t * nc // n for c, nc in sizes.items()}
+    extra = t - sum(q.values())
+    for c in sorted(sizes, key=lambda c: (-(t * sizes[c] % n), c))[:extra]:
+        q[c] += 1
+    return q
+
+
 def stratified_split(df: DataFrame, id_col: str, label_col: str = "label", test_size: float = 0.2,
                      seed: int = 42) -> DataFrame:
     """Adds ``split`` with ``ceil(test_size * N)`` test rows shared among classes
     by largest remainder (ties by label); within a class the first ``q_c`` rows
-    by ``(h(seed:id), id)`` are test."""
-    counts = df.groupBy(label_col).agg(F.count("*").alias("Nc"))
-    tot = counts.agg(F.sum("Nc").alias("N"))
-    # exact arithmetic: T = ceil(test_size * N) with a decimal test_size, quotas
-    # and remainders in integers (all remainders share the denominator N)
-    q = counts.crossJoin(F.broadcast(tot)).withColumn(
-        "T", F.ceil(F.lit(Decimal(str(test_size))) * F.col("N")).cast("bigint")
-    )
-    q = q.withColumn("q0", F.expr("(T * Nc) div N")).withColumn("rem", F.expr("pmod(T * Nc, N)"))
-    # classes are few: one ordered window over the class table
-    w = Window.orderBy(F.col("rem").desc(), F.col(label_col).asc())
-    q = q.withColumn("extra_rank", F.row_number().over(w)).withColumn(
-        "left", F.col("T") - F.sum("q0").over(Window.partitionBy())
-    )
-    quotas = q.select(label_col, (F.col("q0") + F.when(F.col("extra_rank") <= F.col("left"), 1).otherwise(0)).alias("q"))
-    ranked = rank_by_hash(df.withColumn("__h", seeded_md5_u32(seed, id_col)), [label_col], "__h", [id_col])
-    return (
-        ranked.join(F.broadcast(quotas), label_col)
-        .withColumn("split", F.when(F.col("__rank") < F.col("q"), "test").otherwise("train"))
-        .drop("__rank", "__h", "q")
-    )
+    by ``(h(seed:id), id)`` are test.
+
+    The class sizes are one row per class and are collected to compute the
+    quotas exactly; the ranking itself stays distributed.
+    """
+    sizes = {r[0]: r[1] for r in df.groupBy(label_col).count().collect() if r[0] is not None}
+    quotas = class_quotas(sizes, test_size)
+    qmap = F.create_map(*[x for c, v in quotas.items() for x in (F.lit(c), F.lit(v))])
+    bits = bucket_bits(max(sizes.values(), default=0))
+    ranked = rank_by_hash(df.withColumn("__h", seeded_md5_u32(seed, id_col)), [label_col], "__h", [id_col], bits)
+    return ranked.withColumn(
+        "split", F.when(F.col("__rank") < qmap[F.col(label_col)], "test").otherwise("train")
+    ).drop("__rank", "__h")
 
 
 def kfold_assign(df: DataFrame, id_col: str, n: int = 5, seed: int = 42, label_col: str | None = None,
@@ -78,7 +88,8 @@ def kfold_assign(df: DataFrame, id_col: str, n: int = 5, seed: int = 42, label_c
     """Adds ``out_col`` = rank by ``(h(seed:id), id)`` modulo ``n``, over all rows
     or within ``label_col`` (stratified)."""
     groups = [label_col] if label_col else []
-    ranked = rank_by_hash(df.withColumn("__h", seeded_md5_u32(seed, id_col)), groups, "__h", [id_col])
+    bits = bucket_bits(df.count())
+    ranked = rank_by_hash(df.withColumn("__h", seeded_md5_u32(seed, id_col)), groups, "__h", [id_col], bits)
     return ranked.withColumn(out_col, F.pmod(F.col("__rank"), F.lit(n)).cast("int")).drop("__rank", "__h")
 
 
@@ -87,7 +98,7 @@ def epoch_batches(df: DataFrame, key_cols, epochs: int, batch_size: int = 128, s
     cut into consecutive batches: ``batch = rank div batch_size``."""
     ep = df.select(*key_cols).withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
     ep = ep.withColumn("__h", seeded_md5_u32(seed, "epoch", *key_cols))
-    ranked = rank_by_hash(ep, ["epoch"], "__h", list(key_cols))
+    ranked = rank_by_hash(ep, ["epoch"], "__h", list(key_cols), bucket_bits(df.count()))
     return ranked.select(
         F.col("epoch").cast("int"), *key_cols, F.floor(F.col("__rank") / batch_size).cast("int").alias("batch")
     )

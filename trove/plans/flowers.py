@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trove.functions.hashing import seeded_md5_u32
 from trove.operators import knn, metrics, sampling, vectors
 from trove.session import cut_lineage, fresh_path, read_table
 from trove.sources.csv_io import write_table_csv
@@ -70,10 +69,7 @@ def nearest_labelled(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
 
 def _cv_accuracy(rows: DataFrame, vec_col: str, ks=KS, n_folds: int = 5) -> DataFrame:
     """``(k, accuracy)``: mean over folds of the share predicted right."""
-    folds = rows.withColumn("__h", seeded_md5_u32(42, "sample_id"))
-    folds = sampling.rank_by_hash(folds, [], "__h", ["sample_id"]).withColumn(
-        "fold", F.pmod("__rank", F.lit(n_folds)).cast("int")).drop("__rank", "__h")
-    folds = cut_lineage(folds)
+    folds = cut_lineage(sampling.kfold_assign(rows, "sample_id", n_folds, 42))
     q = folds.select(F.col("sample_id").alias("qid"), F.col(vec_col).alias("vec"), "fold")
     c = folds.select(F.col("sample_id").alias("cid"), F.col(vec_col).alias("vec"), "fold")
     nb = knn.knn_join(q, c, max(ks), exclude_self=False, group="fold")
