@@ -60,10 +60,10 @@ def remove_stopwords_join(docs: DataFrame, id_col: str, tokens_col: str, stop: D
 
 def stopword_list(stop_words: DataFrame) -> list[str]:
     """Collect a cleaned stop list after checking its size."""
-    n = stop_words.count()
-    if n > MAX_LITERAL_STOPWORDS:
-        raise ValueError(f"stop list of {n} words; use remove_stopwords_join")
-    return [r["word"] for r in stop_words.collect()]
+    rows = stop_words.limit(MAX_LITERAL_STOPWORDS + 1).collect()
+    if len(rows) > MAX_LITERAL_STOPWORDS:
+        raise ValueError(f"stop list above {MAX_LITERAL_STOPWORDS} words; use remove_stopwords_join")
+    return [r["word"] for r in rows]
 
 
 def ngrams(tokens: Column, lo: int = 1, hi: int = 2) -> Column:
