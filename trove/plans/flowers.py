@@ -67,9 +67,13 @@ def nearest_labelled(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     return nb.select(F.col("qid").alias("query_id"), "rank", F.col("cid").alias("neighbor_id"), "distance")
 
 
-def _cv_accuracy(rows: DataFrame, vec_col: str, ks=KS, n_folds: int = 5) -> DataFrame:
+def _folds(rows: DataFrame, n_folds: int = 5) -> DataFrame:
+    """Fold = rank by ``(h('42:' + sample_id), sample_id)`` modulo ``n_folds``."""
+    return cut_lineage(sampling.kfold_assign(rows, "sample_id", n_folds, 42))
+
+
+def _cv_accuracy(folds: DataFrame, vec_col: str, ks=KS) -> DataFrame:
     """``(k, accuracy)``: mean over folds of the share predicted right."""
-    folds = cut_lineage(sampling.kfold_assign(rows, "sample_id", n_folds, 42))
     q = folds.select(F.col("sample_id").alias("qid"), F.col(vec_col).alias("vec"), "fold")
     c = folds.select(F.col("sample_id").alias("cid"), F.col(vec_col).alias("vec"), "fold")
     nb = knn.knn_join(q, c, max(ks), exclude_self=False, group="fold")
@@ -82,7 +86,7 @@ def _cv_accuracy(rows: DataFrame, vec_col: str, ks=KS, n_folds: int = 5) -> Data
 def knn_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validated k-NN accuracy on standardised labelled flowers for odd k 1-11."""
     rows = vectors.standardize(labelled_vectors(spark, folder))
-    return _cv_accuracy(cut_lineage(rows), "z")
+    return _cv_accuracy(_folds(rows), "z")
 
 
 def knn_space_compare(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,9 +95,10 @@ def knn_space_compare(spark: SparkSession, folder: str) -> DataFrame:
     take part in the fit)."""
     rows = cut_lineage(vectors.standardize(labelled_vectors(spark, folder)))
     mean, comps, _ = vectors.principal_components(rows, "z", len(MEASUREMENTS), 2)
-    pc = vectors.project(rows, "z", mean, comps, out="pc2")
-    a = _cv_accuracy(rows, "z").withColumn("space", F.lit("standardized"))
-    b = _cv_accuracy(cut_lineage(pc), "pc2").withColumn("space", F.lit("pca2"))
+    # one fold assignment shared by both spaces
+    folds = _folds(vectors.project(rows, "z", mean, comps, out="pc2"))
+    a = _cv_accuracy(folds, "z").withColumn("space", F.lit("standardized"))
+    b = _cv_accuracy(folds, "pc2").withColumn("space", F.lit("pca2"))
     return a.unionByName(b).select("space", "k", "accuracy")
 
 
