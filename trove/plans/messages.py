@@ -302,3 +302,22 @@ c AS (SELECT label, pred_label, count(*) AS n FROM p GROUP BY ALL)
 SELECT a.x AS label, b.x AS pred_label, coalesce(c.n, 0) AS n
 FROM l a CROSS JOIN l b LEFT JOIN c ON c.label = a.x AND c.pred_label = b.x
 """
+
+PREFIX_MATCHES_SQL = """
+WITH t AS (SELECT DISTINCT msg_id, text FROM messages WHERE text IS NOT NULL)
+SELECT msg_id, regexp_matches(text, '^[A-Z][a-z]*') AS matched,
+       CASE WHEN regexp_matches(text, '^[A-Z][a-z]*') THEN regexp_extract(text, '^([A-Z][a-z]*)', 1) END AS prefix
+FROM t
+"""
+
+KEYWORD_SUMMARY_SQL = f"""
+WITH p AS ({_KEYWORD_SQL}),
+g AS (SELECT source, label, pred_label FROM p UNION ALL SELECT NULL AS source, label, pred_label FROM p),
+sides AS (
+  SELECT source, label AS cls, CASE WHEN label = pred_label THEN 1 ELSE 0 END AS tp, 1 AS nt, 0 AS np FROM g
+  UNION ALL SELECT source, pred_label AS cls, 0, 0, 1 FROM g),
+c AS (SELECT source, cls, sum(tp) AS tp, sum(nt) AS nt, sum(np) AS np FROM sides GROUP BY source, cls),
+f AS (SELECT *, CASE WHEN tp > 0 THEN 2.0 * tp / (nt + np) ELSE 0.0 END AS f1 FROM c)
+SELECT source, sum(nt) AS n, sum(tp) / sum(nt) AS accuracy, sum(f1 * nt) / sum(nt) AS f1_weighted, avg(f1) AS f1_macro
+FROM f GROUP BY source
+"""

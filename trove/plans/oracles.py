@@ -19,6 +19,12 @@ ORACLE_SQL: dict[str, str] = {
     "score_reshape_transpose": scores.RESHAPE_TRANSPOSE_SQL,
     "score_insert_delete": scores.INSERT_DELETE_SQL,
     "score_concat_rows": scores.CONCAT_ROWS_SQL,
+    "score_fill_nan": scores.FILL_NAN_SQL,
+    "score_concat_columns": scores.CONCAT_COLUMNS_SQL,
+    "score_split_and_stack": scores.SPLIT_AND_STACK_SQL,
+    "score_cell_updates": scores.CELL_UPDATES_SQL,
+    "message_prefix_match": messages.PREFIX_MATCHES_SQL,
+    "summary_metrics": messages.KEYWORD_SUMMARY_SQL,
     "players_sort_multi": players.SORT_MULTI_SQL,
     "players_stable_sort": players.STABLE_SORT_RATING_SQL,
     "training_curves": training_log.TRAINING_CURVES_SQL,

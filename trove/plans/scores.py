@@ -294,3 +294,27 @@ SELECT row_number() OVER (ORDER BY CASE WHEN cohort = 'c2024a' THEN 0 ELSE 1 END
        student_id, cohort, cells AS scores
 FROM m WHERE cohort IN ('c2024a', 'c2025a')
 """
+
+FILL_NAN_SQL = f"""
+WITH m AS ({_MATRIX_SQL})
+SELECT student_id, list_transform(cells, lambda x: CASE WHEN isnan(x) THEN 0.0 ELSE x END) AS scores FROM m
+"""
+
+CONCAT_COLUMNS_SQL = f"""
+WITH m AS ({_MATRIX_SQL})
+SELECT student_id, list_concat(cells, list_transform(cells, lambda x: CASE WHEN isnan(x) THEN 0.0 ELSE x END)) AS wide
+FROM m
+"""
+
+SPLIT_AND_STACK_SQL = f"""
+WITH m AS ({_MATRIX_SQL}), p AS (SELECT unnest([0, 1, 2]) AS part)
+SELECT CAST(part AS INTEGER) AS part, row_pos, student_id, cells[2 * part + 1 : 2 * part + 2] AS values
+FROM m CROSS JOIN p
+"""
+
+CELL_UPDATES_SQL = f"""
+WITH m AS ({_MATRIX_SQL})
+SELECT student_id, CASE WHEN row_pos % 50 = 0
+    THEN [cells[1], 100.0, cells[3], 0.0, 0.0, cells[6]] ELSE cells END AS scores
+FROM m
+"""
