@@ -321,3 +321,29 @@ f AS (SELECT *, CASE WHEN tp > 0 THEN 2.0 * tp / (nt + np) ELSE 0.0 END AS f1 FR
 SELECT source, sum(nt) AS n, sum(tp) / sum(nt) AS accuracy, sum(f1 * nt) / sum(nt) AS f1_weighted, avg(f1) AS f1_macro
 FROM f GROUP BY source
 """
+
+KEYWORD_REPORT_SQL = f"""
+WITH p AS ({_KEYWORD_SQL}),
+sides AS (
+  SELECT label AS cls, CASE WHEN label = pred_label THEN 1 ELSE 0 END AS tp, 1 AS nt, 0 AS np FROM p
+  UNION ALL SELECT pred_label AS cls, 0, 0, 1 FROM p),
+c AS (SELECT cls, sum(tp) AS tp, sum(nt) AS nt, sum(np) AS np FROM sides GROUP BY cls),
+f AS (SELECT cls, nt,
+        CASE WHEN np > 0 THEN tp / np ELSE 0.0 END AS precision,
+        CASE WHEN nt > 0 THEN tp / nt ELSE 0.0 END AS recall,
+        CASE WHEN tp > 0 THEN 2.0 * tp / (nt + np) ELSE 0.0 END AS f1 FROM c)
+SELECT cls AS row, precision, recall, f1, nt AS support FROM f
+UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1), sum(nt) FROM f
+UNION ALL SELECT 'weighted avg', sum(precision * nt) / sum(nt), sum(recall * nt) / sum(nt), sum(f1 * nt) / sum(nt), sum(nt) FROM f
+"""
+
+LENGTH_HISTOGRAM_SQL = """
+WITH v AS (SELECT DISTINCT msg_id, length(text) AS v FROM messages WHERE text IS NOT NULL),
+s AS (SELECT min(v) AS mn, max(v) AS mx, greatest(floor((max(v) - min(v)) / 2), 1)::INTEGER AS bins FROM v),
+w AS (SELECT mn, mx, bins, (mx - mn) / bins AS w FROM s),
+b AS (SELECT least(CASE WHEN w > 0 THEN floor((v - mn) / w) ELSE 0 END, bins - 1)::INTEGER AS bin FROM v, w),
+c AS (SELECT bin, count(*) AS n FROM b GROUP BY bin),
+g AS (SELECT unnest(range(bins)) AS bin, mn, w FROM w)
+SELECT g.bin::INTEGER AS bin, mn + g.bin * w AS lo, mn + (g.bin + 1) * w AS hi, coalesce(c.n, 0) AS n
+FROM g LEFT JOIN c ON c.bin = g.bin
+"""

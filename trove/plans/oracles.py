@@ -25,6 +25,8 @@ ORACLE_SQL: dict[str, str] = {
     "score_cell_updates": scores.CELL_UPDATES_SQL,
     "message_prefix_match": messages.PREFIX_MATCHES_SQL,
     "summary_metrics": messages.KEYWORD_SUMMARY_SQL,
+    "classification_report": messages.KEYWORD_REPORT_SQL,
+    "message_length_histogram": messages.LENGTH_HISTOGRAM_SQL,
     "players_sort_multi": players.SORT_MULTI_SQL,
     "players_stable_sort": players.STABLE_SORT_RATING_SQL,
     "training_curves": training_log.TRAINING_CURVES_SQL,
