@@ -318,3 +318,23 @@ SELECT student_id, CASE WHEN row_pos % 50 = 0
     THEN [cells[1], 100.0, cells[3], 0.0, 0.0, cells[6]] ELSE cells END AS scores
 FROM m
 """
+
+_MEANS_SQL = f"""
+WITH m AS ({_MATRIX_SQL}),
+c AS (SELECT CAST(generate_subscripts(cells, 1) AS INTEGER) AS col, unnest(cells) AS value FROM m),
+g AS (SELECT unnest(range(1, {WIDTH} + 1)) AS col),
+a AS (SELECT col, avg(value) FILTER (WHERE NOT isnan(value)) AS mean FROM c GROUP BY col),
+r AS (SELECT list(coalesce(a.mean, 'NaN'::DOUBLE) ORDER BY g.col) AS means FROM g LEFT JOIN a ON a.col = g.col)
+"""
+
+IMPUTE_COLUMN_MEAN_SQL = _MEANS_SQL + f"""
+, mm AS ({_MATRIX_SQL})
+SELECT student_id, list_transform(list_zip(cells, means), lambda p: CASE WHEN isnan(p[1]) THEN p[2] ELSE p[1] END) AS scores
+FROM mm CROSS JOIN r
+"""
+
+CENTERED_SQL = _MEANS_SQL + f"""
+, mm AS ({_MATRIX_SQL})
+SELECT student_id, list_transform(list_zip(cells, means), lambda p: p[1] - p[2]) AS centered
+FROM mm CROSS JOIN r
+"""
