@@ -22,6 +22,7 @@ ORACLE_SQL: dict[str, str] = {
     "score_fill_nan": scores.FILL_NAN_SQL,
     "score_impute_column_mean": scores.IMPUTE_COLUMN_MEAN_SQL,
     "score_centered": scores.CENTERED_SQL,
+    "score_row_stats": scores.ROW_STATS_SQL,
     "score_concat_columns": scores.CONCAT_COLUMNS_SQL,
     "score_split_and_stack": scores.SPLIT_AND_STACK_SQL,
     "score_cell_updates": scores.CELL_UPDATES_SQL,

@@ -338,3 +338,15 @@ CENTERED_SQL = _MEANS_SQL + f"""
 SELECT student_id, list_transform(list_zip(cells, means), lambda p: p[1] - p[2]) AS centered
 FROM mm CROSS JOIN r
 """
+
+ROW_STATS_SQL = f"""
+WITH m AS ({_MATRIX_SQL}),
+f AS (SELECT student_id, cells, list_filter(cells, lambda x: NOT isnan(x)) AS ok FROM m)
+SELECT student_id, CAST({WIDTH} - len(ok) AS INTEGER) AS n_nan,
+  CASE WHEN len(ok) > 0 THEN list_sum(ok) END AS sum, list_min(ok) AS min, list_max(ok) AS max,
+  list_max(ok) - list_min(ok) AS ptp, list_avg(ok) AS mean,
+  CASE WHEN len(ok) > 0 THEN sqrt(list_sum(list_transform(ok, lambda x: (x - list_avg(ok)) * (x - list_avg(ok)))) / len(ok)) END AS std,
+  CAST(list_position(cells, list_min(ok)) - 1 AS INTEGER) AS argmin,
+  CAST(list_position(cells, list_max(ok)) - 1 AS INTEGER) AS argmax
+FROM f
+"""
