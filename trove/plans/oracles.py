@@ -32,5 +32,6 @@ ORACLE_SQL: dict[str, str] = {
     "message_length_histogram": messages.LENGTH_HISTOGRAM_SQL,
     "players_sort_multi": players.SORT_MULTI_SQL,
     "players_stable_sort": players.STABLE_SORT_RATING_SQL,
+    "player_records_sorted": players.RECORDS_SORTED_SQL,
     "training_curves": training_log.TRAINING_CURVES_SQL,
 }
