@@ -62,3 +62,14 @@ def topic_splits_separate(spark: SparkSession, folder: str) -> DataFrame:
 def stopword_words(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct stripped, non-blank stop-word lines (case kept)."""
     return clean_word_list(read_table(spark, folder, "stopwords"))
+
+
+# the same result stated in SQL (DuckDB); the trimmed characters are Python's white space
+STOPWORD_WORDS_SQL = """
+SELECT DISTINCT trim(line, chr(9)||chr(10)||chr(11)||chr(12)||chr(13)||chr(28)||chr(29)||chr(30)||chr(31)||chr(32)
+                         ||chr(133)||chr(160)||chr(5760)||chr(8192)||chr(8193)||chr(8194)||chr(8195)||chr(8196)
+                         ||chr(8197)||chr(8198)||chr(8199)||chr(8200)||chr(8201)||chr(8202)||chr(8232)||chr(8233)
+                         ||chr(8239)||chr(8287)||chr(12288)) AS word
+FROM stopwords
+EXCEPT SELECT ''
+"""

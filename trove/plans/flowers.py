@@ -137,3 +137,12 @@ def knn_label_unlabelled(spark: SparkSession, folder: str, k: int = 5) -> DataFr
     pred = knn.vote(nb, train.select(F.col("sample_id").alias("id"), F.col("species").alias("label")), [k],
                     tie="order", class_order=SPECIES_ORDER)
     return pred.select(F.col("qid").alias("sample_id"), F.col("pred").alias("pred_species"))
+
+
+# the same result stated in SQL (DuckDB)
+FLOWER_VECTORS_SQL = """
+SELECT sample_id, [sepal_length, sepal_width, petal_length, petal_width]::DOUBLE[] AS features, species,
+       CASE species WHEN 'alba' THEN 0 WHEN 'rubra' THEN 1 WHEN 'lutea' THEN 2 END AS label_code
+FROM flowers
+WHERE sepal_length IS NOT NULL AND sepal_width IS NOT NULL AND petal_length IS NOT NULL AND petal_width IS NOT NULL
+"""

@@ -1,7 +1,7 @@
 """SQL statements (DuckDB dialect) of what some jobs return, by query name,
 collected from the job modules; the tests compare the jobs with them."""
 
-from trove.plans import messages, news, players, scores, training_log
+from trove.plans import corpora, flowers, messages, news, players, scores, training_log
 
 ORACLE_SQL: dict[str, str] = {
     "message_class_counts": messages.CLASS_COUNTS_BY_SOURCE_SQL,
@@ -34,4 +34,6 @@ ORACLE_SQL: dict[str, str] = {
     "players_stable_sort": players.STABLE_SORT_RATING_SQL,
     "player_records_sorted": players.RECORDS_SORTED_SQL,
     "training_curves": training_log.TRAINING_CURVES_SQL,
+    "flower_feature_vectors": flowers.FLOWER_VECTORS_SQL,
+    "stopword_list_load": corpora.STOPWORD_WORDS_SQL,
 }
