@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -13,14 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses ``spark.checkpoint.dir`` when the cluster names one.  Only when it is
-    unset (local runs, tests) a fresh temporary folder is created and recorded
-    both in the session conf and on the SparkContext.
+    Uses ``spark.checkpoint.dir`` when the cluster names one.  Where it is unset,
+    a local session gets a fresh temporary folder, recorded both in the session
+    conf and on the SparkContext; on a cluster that folder would not be shared, so
+    an unset ``spark.checkpoint.dir`` is an error there.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if not conf_dir:
         conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not conf_dir:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+            raise ValueError(f"spark.checkpoint.dir must name a folder that the driver and all executors of {master} share")
         conf_dir = tempfile.mkdtemp(prefix="trove-work-")
         spark.conf.set("spark.checkpoint.dir", conf_dir)
     if spark.sparkContext.getCheckpointDir() is None:
