@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
+from itertools import islice
 
 import numpy as np
 
-CACHED_WORDS = 700_000
+CACHED_WORDS, CACHED_PIECES = 600_000, 600_000
+MARKS = ".,;:!?"
 
 
 def read_tokenizer(path: str) -> str:
@@ -16,6 +19,18 @@ def read_tokenizer(path: str) -> str:
         return f.read()
 
 
+def _byte_letters() -> dict[int, int]:
+    """The character by which byte-level tokenizers write each byte: printable ones stay, others follow from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
+def _older_half(cache: dict[str, bytes]) -> dict[str, bytes]:
+    """The entries added first, which are the more frequent words."""
+    return dict(islice(cache.items(), len(cache) // 2))
+
+
 class Encoder:
     """Encodes texts as the ``tokenizers`` library does, without special tokens.
 
@@ -36,16 +51,49 @@ class Encoder:
         self.by_word = (rules.get("normalizer") is None and before.get("type") == "ByteLevel"
                         and not before.get("add_prefix_space") and before.get("use_regex", True))
         self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.letters, self.model = _byte_letters(), self.tokenizer.model
+        self.space = chr(self.letters[32])
 
     def _learn(self, texts: list[list[str]]) -> None:
         new = set().union(*texts).difference(self.words)
         if len(self.words) + len(new) > CACHED_WORDS:
-            self.words.clear()
-            new = set().union(*texts)
-        new = list(new)
-        for at in range(0, len(new), 10_000):
-            part = new[at:at + 10_000]
-            self.words.update(zip(part, map(self._values, self.tokenizer.encode_batch(part, add_special_tokens=False))))
+            self.words = _older_half(self.words)
+            new = set().union(*texts).difference(self.words)
+        parts = {word: self._parts(word) for word in new}
+        needed = {p for pieces in parts.values() for p in pieces}
+        unseen = list(needed.difference(self.pieces))
+        if len(self.pieces) + len(unseen) > CACHED_PIECES:
+            self.pieces = _older_half(self.pieces)
+            unseen = list(needed.difference(self.pieces))
+        for at in range(0, len(unseen), 10_000):
+            part = unseen[at:at + 10_000]
+            self.pieces.update(zip(part, self._encode_pieces(part)))
+        for word, pieces in parts.items():
+            self.words[word] = b"".join(map(self.pieces.__getitem__, pieces))
+
+    def _parts(self, word: str) -> tuple[str, ...]:
+        """A word, the marks after it and a line break: the tokenizer never joins these."""
+        before, line_break, after = word.partition("\n")
+        if before and after and not (before[-1].isspace() or after[0].isspace() or "\n" in after):
+            return (*self._parts(before), line_break, *self._parts(after))
+        stem = word.rstrip(MARKS)
+        return (stem, word[len(stem):]) if stem != word and stem[-1:].isalpha() else (word,)
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        out: list[bytes] = [b""] * len(pieces)
+        rest = []
+        for i, piece in enumerate(pieces):
+            if piece.removeprefix(" ").isalpha():
+                # letters alone reach the model as one unit, so it can be asked directly
+                written = piece.replace(" ", self.space) if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+                found = self.model.tokenize(written)
+                out[i] = array("I", [t.id for t in found]).tobytes()
+            else:
+                rest.append(i)
+        for i, encoding in zip(rest, self.tokenizer.encode_batch([pieces[i] for i in rest], add_special_tokens=False)):
+            out[i] = self._values(encoding)
+        return out
 
     def _cut(self, text: str) -> list[str]:
         """The words, each with the space before it; none if the text must stay whole."""
@@ -54,7 +102,7 @@ class Encoder:
         return text.replace(" ", "\0 ").split("\0")
 
     def _values(self, encoding) -> bytes:
-        return np.array(encoding.ids, dtype="<u4").tobytes()
+        return array("I", encoding.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -75,6 +123,12 @@ class Encoder:
 class OffsetEncoder(Encoder):
     """Gives the character spans of the tokens instead of their ids."""
 
+    def _parts(self, word: str) -> tuple[str, ...]:
+        return (word,)
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        return [self._values(e) for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
+
     def _values(self, encoding) -> bytes:
         return np.array(encoding.offsets, dtype="<u4").tobytes()
 
