@@ -54,13 +54,23 @@ def ieee_ln(x) -> Column:
 def round_half_even(x, decimals: int) -> Column:
     """Round half to even on the exact decimal value of the double.
 
-    Goes through ``decimal(38, 18)``, which holds the double's value to 18
-    places, so ``0.125`` rounds to ``0.12`` and ``0.375`` to ``0.38``.
-    NaN and infinities pass through.
+    ``0.125`` rounds to ``0.12`` and ``0.375`` to ``0.38``.  The value times
+    ``10^decimals`` may itself be rounded to a half; the sign of that error,
+    which splitting the factor gives exactly, then tells the side.  Values too
+    large to have decimals, NaN and infinities pass through.
     """
     x = _c(x)
-    exact = F.bround(x.cast("decimal(38,18)"), decimals).cast("double")
-    return F.when(F.isnan(x) | (F.abs(x) == float("inf")), x).otherwise(exact)
+    scale = float(10**decimals)
+    size = F.abs(x)
+    scaled = size * scale
+    high = size * 134217729.0 - (size * 134217729.0 - size)
+    error = (high * scale - scaled) + (size - high) * scale
+    whole = F.floor(scaled).cast("double")
+    part = scaled - whole
+    up = (part > 0.5) | ((part == 0.5) & ((error > 0) | ((error == 0) & (whole % 2 == 1))))
+    rounded = (whole + F.when(up, 1.0).otherwise(0.0)) / scale
+    small = scaled < float(2**52)
+    return F.when(small & (x < 0), F.lit(0.0) - rounded).when(small, rounded).otherwise(x)
 
 
 def clip(x, lo=None, hi=None) -> Column:

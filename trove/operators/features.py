@@ -21,8 +21,6 @@ WORD_TOKEN = r"[\p{L}\p{N}\p{M}_]{2,}"
 # Pieces of ASCII letters, digits and underscore.
 ASCII_TOKEN = r"[A-Za-z0-9_]+"
 
-MAX_LITERAL_STOPWORDS = 10_000
-
 
 def tokens_word(text: Column) -> Column:
     """Lower-cased maximal runs of two or more word characters, in order."""
@@ -37,33 +35,16 @@ def tokens_ascii(text: Column) -> Column:
 def stopword_filter(tokens: Column, words: list[str]) -> Column:
     """Tokens minus exact matches of ``words``, order and repeats kept.
 
-    The list is a literal set (``IN`` becomes a hash-set lookup); callers keep
-    it under :data:`MAX_LITERAL_STOPWORDS` and use :func:`remove_stopwords_join`
-    beyond that.
+    The words become one set that is looked up by hash, however long the list.
     """
     if not words:
         return tokens
-    lit = F.array(*[F.lit(w) for w in sorted(set(words))])
-    return F.filter(tokens, lambda t: ~F.array_contains(lit, t))
-
-
-def remove_stopwords_join(docs: DataFrame, id_col: str, tokens_col: str, stop: DataFrame) -> DataFrame:
-    """Stop-word removal for lists too large to inline: explode with positions,
-    anti-join the word table, regroup in order.  Documents whose tokens are all
-    stop words get an empty array."""
-    ex = docs.select(id_col, F.posexplode(tokens_col).alias("pos", "tok"))
-    kept = ex.join(stop.select(F.col("word").alias("tok")), "tok", "left_anti")
-    regrouped = kept.groupBy(id_col).agg(F.sort_array(F.collect_list(F.struct("pos", "tok"))).alias("__t"))
-    out = docs.select(id_col).join(regrouped, id_col, "left")
-    return out.select(id_col, F.coalesce(F.col("__t.tok"), F.array().cast("array<string>")).alias(tokens_col))
+    return F.filter(tokens, lambda t: ~t.isin(*sorted(set(words))))
 
 
 def stopword_list(stop_words: DataFrame) -> list[str]:
-    """Collect a cleaned stop list after checking its size."""
-    rows = stop_words.limit(MAX_LITERAL_STOPWORDS + 1).collect()
-    if len(rows) > MAX_LITERAL_STOPWORDS:
-        raise ValueError(f"stop list above {MAX_LITERAL_STOPWORDS} words; use remove_stopwords_join")
-    return [r["word"] for r in rows]
+    """Collect a cleaned stop list: distinct words of a language, so it does not grow with the corpus."""
+    return [r["word"] for r in stop_words.select("word").distinct().collect()]
 
 
 def ngrams(tokens: Column, lo: int = 1, hi: int = 2) -> Column:

@@ -8,11 +8,12 @@ emitting all pairs:
    can ever be chosen.  Queries with the same vector (and group) are solved
    once.  A vector held by a third of all rows therefore costs ``k + 1`` rows.
 2. **Grid blocking.**  Vectors are bucketed into cubic cells of side ``c`` on
-   their first (up to four) coordinates.  A query is joined only with the
-   candidates of its own and adjacent cells, which contain every candidate
-   within distance ``c``.  When the ``k``-th distance found is below ``c`` the
-   answer is exact; remaining queries are retried with ``c`` doubled until
-   the cells cover the whole range.
+   their first (up to four) coordinates.  A query outside the candidates' box is
+   moved to the nearest point of it, ``o`` away, to find its cell.  It is joined
+   only with the candidates of that and the adjacent cells; all others are more
+   than ``sqrt(o^2 + c^2)`` away.  When the ``k``-th distance found is below that
+   the answer is exact; remaining queries are retried with ``c`` doubled until
+   the cells cover the whole box.
 
 Distances are compared after rounding to ``1e-9``, ties by candidate id.
 """
@@ -52,6 +53,11 @@ def _distance(a, b, dim: int):
 _CELL_BASE = 1 << 15
 
 
+def _into_box(vec, lo, hi, dims: int):
+    """Nearest point of the box on the first ``dims`` coordinates."""
+    return F.array(*[F.least(F.greatest(vec[i], F.lit(float(lo[i]))), F.lit(float(hi[i]))) for i in range(dims)])
+
+
 def _cell_id(vec, lo, c: float, dims: int):
     """Cell of a vector on its first ``dims`` coordinates as one long: index
     ``+ 1`` per coordinate in base 2^15, so adding a neighbour offset of -1, 0
@@ -65,7 +71,7 @@ def _cell_id(vec, lo, c: float, dims: int):
 
 
 def knn_join(queries: DataFrame, cands: DataFrame, k: int, exclude_self: bool = True,
-             group: str | None = None, max_rounds: int = 40) -> DataFrame:
+             group: str | None = None) -> DataFrame:
     """``(qid, rank, cid, distance)``: the k nearest candidates of each query.
 
     ``queries``: ``qid, vec[, group]``; ``cands``: ``cid, vec[, group]``.
@@ -92,6 +98,7 @@ def knn_join(queries: DataFrame, cands: DataFrame, k: int, exclude_self: bool =
     dims = min(GRID_DIMS, int(st["d"]))
     dim = int(st["d"])
     lo = [st[f"lo{i}"] for i in range(dims)]
+    hi = [st[f"hi{i}"] for i in range(dims)]
     spans = [max(st[f"hi{i}"] - st[f"lo{i}"], 1e-9) for i in range(dims)]
     min_cell = max(spans) / (_CELL_BASE - 4)
     cell = (math.prod(spans) * TARGET_PER_CELL / max(st["n"], 1)) ** (1.0 / dims)
@@ -105,26 +112,27 @@ def knn_join(queries: DataFrame, cands: DataFrame, k: int, exclude_self: bool =
 
     deltas = [sum(o * _CELL_BASE**i for i, o in enumerate(off)) for off in itertools.product((-1, 0, 1), repeat=dims)]
     results = None
-    pending = qkeys
-    for _ in range(max_rounds):
+    pending = cut_lineage(qkeys.withColumn("__box", _into_box(F.col("__v"), lo, hi, dims))
+                          .withColumn("__off", _distance(F.col("__v"), F.col("__box"), dims)))
+    while True:
         covers_all = cell >= full
         cgrid = cvec.select(_cell_id(F.col("__v"), lo, cell, dims).alias("__cell"), F.col("__v").alias("__cv"),
                             "cids", *(["__cg"] if group else []))
-        qid_cell = _cell_id(F.col("__v"), lo, cell, dims)
-        qgrid = pending.select("__qk", F.col("__v").alias("__qv"), *([group] if group else []),
-                               F.explode(F.array(*[qid_cell + F.lit(d) for d in deltas])).alias("__cell"))
+        own = pending.select("__qk", "__off", F.col("__v").alias("__qv"), *([group] if group else []),
+                             _cell_id(F.col("__box"), lo, cell, dims).alias("__own"), F.explode(F.lit(deltas)).alias("__step"))
+        qgrid = own.withColumn("__cell", F.col("__own") + F.col("__step")).drop("__own", "__step")
         pairs = qgrid.join(cgrid, "__cell")
         if group:
             pairs = pairs.filter(F.col(group) != F.col("__cg"))
         pairs = pairs.select(
-            "__qk", F.round(_distance(F.col("__qv"), F.col("__cv"), dim), 9).alias("distance"),
+            "__qk", "__off", F.round(_distance(F.col("__qv"), F.col("__cv"), dim), 9).alias("distance"),
             F.explode("cids").alias("cid"),
         )
         w = Window.partitionBy("__qk").orderBy("distance", "cid")
         top = pairs.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= keep)
         top = top.persist()
-        stats = top.groupBy("__qk").agg(F.count("*").alias("__n"), F.max("distance").alias("__dk"))
-        ok = stats if covers_all else stats.filter((F.col("__n") >= keep) & (F.col("__dk") < F.lit(cell - 1e-9)))
+        stats = top.groupBy("__qk").agg(F.count("*").alias("__n"), F.max("distance").alias("__dk"), F.first("__off").alias("__off"))
+        ok = stats if covers_all else stats.filter((F.col("__n") >= keep) & (F.col("__dk") < F.sqrt(F.col("__off") * F.col("__off") + cell * cell) - 1e-9))
         solved = cut_lineage(top.join(ok.select("__qk"), "__qk", "left_semi").select("__qk", "cid", "distance"))
         results = solved if results is None else results.unionByName(solved)
         pending = cut_lineage(pending.join(ok.select("__qk"), "__qk", "left_anti"))

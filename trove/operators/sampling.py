@@ -12,16 +12,20 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trove.functions.hashing import U32, seeded_md5_u32
 
 
+def in_test_share(id_col: str, test_size: float = 0.2, seed: int = 42) -> Column:
+    """Whether a row's hash lies in the test share: ``h(seed:id) < test_size * 2^32``, not rounded."""
+    return seeded_md5_u32(seed, id_col) < F.lit(float(test_size * U32))
+
+
 def random_split(df: DataFrame, id_col: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Adds ``split``: ``test`` when ``h(seed:id) < test_size * 2^32``; approximate sizes."""
-    h = seeded_md5_u32(seed, id_col)
-    return df.withColumn("split", F.when(h < F.lit(int(test_size * U32)), "test").otherwise("train"))
+    return df.withColumn("split", F.when(in_test_share(id_col, test_size, seed), "test").otherwise("train"))
 
 
 def rank_by_hash(df: DataFrame, group_cols, hash_col: str, tie_cols, bits: int = 16) -> DataFrame:

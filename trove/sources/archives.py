@@ -29,9 +29,10 @@ def choose_member(lines: DataFrame, member_suffix: str) -> DataFrame:
 def decode_utf8_dropping_invalid(raw) -> "F.Column":
     """UTF-8 decode; invalid bytes are dropped and valid characters around them kept."""
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return F.when(F.is_valid_utf8(raw), raw.cast("string")).otherwise(
-        F.regexp_replace(F.make_valid_utf8(raw), "\ufffd", "")
-    )
+    # invalid bytes turn into U+FFFD; one that was there before is set aside meanwhile
+    aside = F.encode(F.replace(F.decode(raw, "ISO-8859-1"), F.lit("\xef\xbf\xbd"), F.lit("\xef\xb7\x90")), "ISO-8859-1")
+    repaired = F.translate(F.make_valid_utf8(aside), "\ufdd0\ufffd", "\ufffd")
+    return F.when(F.is_valid_utf8(raw), raw.cast("string")).otherwise(repaired)
 
 
 def sms_lines_to_corpus(lines: DataFrame, member_suffix: str = "textmsgcorpus",

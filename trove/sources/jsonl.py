@@ -29,13 +29,16 @@ def parse_strict_object(line: Column, fields) -> Column:
     text) when ``line`` is one strict JSON object, else NULL.
 
     Spark's JSON reader accepts trailing text after the first value, so the
-    line is wrapped as ``[line]`` and must parse as an array of exactly one
-    object: any trailing text, second value or non-object fails that test.
+    line must parse both as the only element of ``[line]`` and as the first of
+    two fields of an object: text after the closing brace, a second value or a
+    non-object fails one of the two.
     """
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
     schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
-    arr = F.from_json(F.concat(F.lit("["), line, F.lit("]")), schema, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    arr = F.from_json(F.concat(F.lit("["), line, F.lit("]")), schema, options)
+    closed = F.from_json(F.concat(F.lit('{"line":'), line, F.lit(',"end":1}')), "line string, end int", options).getField("end")
     starts_obj = line.startswith("{")
-    return F.when(starts_obj & (F.size(arr) == 1) & arr.getItem(0).isNotNull(), arr.getItem(0))
+    return F.when(starts_obj & (closed == 1) & (F.size(arr) == 1) & arr.getItem(0).isNotNull(), arr.getItem(0))
 
 
 def split_of(file_col: Column) -> Column:
