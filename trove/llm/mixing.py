@@ -10,6 +10,7 @@ from trove.session import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 16
 ROWS_PER_PIECE = 100_000
+SALTS = 64
 
 
 def apportion(parties: DataFrame, group: list[str], key: list[str], weight: str, seats: str, name: str) -> DataFrame:
@@ -85,8 +86,9 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most: i
     seats = F.round(F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words).cast("long")
     planned = apportion(planned.withColumn("everything", F.lit(0)).withColumn("seats", seats), ["everything"], name, "target", "seats", "blocks")
     pieces = F.ceil(F.col("rows") / ROWS_PER_PIECE).cast("long")
-    dealt = sized.join(planned.select(*name, "source_size", "target", "blocks", pieces.alias("pieces")), name).withColumn(
-        "piece", F.pmod("lot", "pieces"))
+    # each source's plan is copied so that the rows of a large source meet it in several tasks
+    planned = planned.select(*name, "source_size", "target", "blocks", pieces.alias("pieces"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    dealt = sized.withColumn("salt", F.pmod("lot", F.lit(SALTS)).cast("int")).join(planned, [*name, "salt"]).withColumn("piece", F.pmod(F.shiftright("lot", 8), "pieces"))
     by_piece = dealt.groupBy(*name, "piece").agg(F.sum("size").alias("piece_size"), F.first("blocks").alias("blocks"))
     by_piece = apportion(by_piece, name, ["piece"], "piece_size", "blocks", "piece_blocks").select(
         *name, "piece", "piece_size", F.least(F.col("piece_blocks") * block_words, F.col("piece_size") * most).alias("words"))
