@@ -1,4 +1,4 @@
-"""Token ids and offsets of whole texts, with each distinct word encoded once."""
+"""Token ids and offsets of whole texts, with each distinct piece encoded once."""
 
 from __future__ import annotations
 
@@ -8,9 +8,14 @@ from array import array
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-CACHED_WORDS, CACHED_PIECES = 600_000, 600_000
-MARKS = ".,;:!?"
+CACHED_PIECES = 600_000
+#: Characters of text that are cut into pieces at a time.
+PORTION = 4_000_000
+#: Byte-level tokenizers never join a letter to the mark after it, nor a single line break to what is around it.
+CUTS = ((r"(\pL)([.,;:!?])", "\\1\0\\2"), (r"([\pL\pN\pP])\n([\pL\pN\pP])", "\\1\0\n\0\\2"))
 
 
 def read_tokenizer(path: str) -> str:
@@ -27,7 +32,7 @@ def _byte_letters() -> dict[int, int]:
 
 
 def _older_half(cache: dict[str, bytes]) -> dict[str, bytes]:
-    """The entries added first, which are the more frequent words."""
+    """The entries added first, which are the more frequent pieces."""
     return dict(islice(cache.items(), len(cache) // 2))
 
 
@@ -35,9 +40,9 @@ class Encoder:
     """Encodes texts as the ``tokenizers`` library does, without special tokens.
 
     Byte-level BPE never joins a space to the word before it, so a text's ids are
-    those of its words, each with the space before it.  Words repeat, so their ids
-    are kept.  Where that rule may not hold (other kinds of tokenizer, runs of
-    spaces) the library gets the whole text.
+    those of its pieces: words, each with the space before it, and marks.  Pieces
+    repeat, so their ids are kept.  Where that rule may not hold (other kinds of
+    tokenizer, runs of spaces) the library gets the whole text.
     """
 
     def __init__(self, definition: str):
@@ -48,37 +53,20 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True
         rules = json.loads(definition)
         before = rules.get("pre_tokenizer") or {}
-        self.by_word = (rules.get("normalizer") is None and before.get("type") == "ByteLevel"
-                        and not before.get("add_prefix_space") and before.get("use_regex", True))
-        self.words: dict[str, bytes] = {}
+        self.by_piece = (rules.get("normalizer") is None and before.get("type") == "ByteLevel"
+                         and not before.get("add_prefix_space") and before.get("use_regex", True))
         self.pieces: dict[str, bytes] = {}
         self.letters, self.model = _byte_letters(), self.tokenizer.model
         self.space = chr(self.letters[32])
 
-    def _learn(self, texts: list[list[str]]) -> None:
-        new = set().union(*texts).difference(self.words)
-        if len(self.words) + len(new) > CACHED_WORDS:
-            self.words = _older_half(self.words)
-            new = set().union(*texts).difference(self.words)
-        parts = {word: self._parts(word) for word in new}
-        needed = {p for pieces in parts.values() for p in pieces}
-        unseen = list(needed.difference(self.pieces))
-        if len(self.pieces) + len(unseen) > CACHED_PIECES:
+    def _learn(self, pieces: list[str]) -> None:
+        new = [p for p in pieces if p not in self.pieces]
+        if len(self.pieces) + len(new) > CACHED_PIECES:
             self.pieces = _older_half(self.pieces)
-            unseen = list(needed.difference(self.pieces))
-        for at in range(0, len(unseen), 10_000):
-            part = unseen[at:at + 10_000]
+            new = [p for p in pieces if p not in self.pieces]
+        for at in range(0, len(new), 10_000):
+            part = new[at:at + 10_000]
             self.pieces.update(zip(part, self._encode_pieces(part)))
-        for word, pieces in parts.items():
-            self.words[word] = b"".join(map(self.pieces.__getitem__, pieces))
-
-    def _parts(self, word: str) -> tuple[str, ...]:
-        """A word, the marks after it and a line break: the tokenizer never joins these."""
-        before, line_break, after = word.partition("\n")
-        if before and after and not (before[-1].isspace() or after[0].isspace() or "\n" in after):
-            return (*self._parts(before), line_break, *self._parts(after))
-        stem = word.rstrip(MARKS)
-        return (stem, word[len(stem):]) if stem != word and stem[-1:].isalpha() else (word,)
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         out: list[bytes] = [b""] * len(pieces)
@@ -95,11 +83,9 @@ class Encoder:
             out[i] = self._values(encoding)
         return out
 
-    def _cut(self, text: str) -> list[str]:
-        """The words, each with the space before it; none if the text must stay whole."""
-        if not text or not self.by_word or "  " in text or "\0" in text:
-            return []
-        return text.replace(" ", "\0 ").split("\0")
+    def _has_pieces(self, text: str) -> bool:
+        """Whether the text can be encoded piece by piece."""
+        return bool(text) and self.by_piece and "  " not in text and "\0" not in text
 
     def _values(self, encoding) -> bytes:
         return array("I", encoding.ids).tobytes()
@@ -107,42 +93,60 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         out: list[bytes] = [b""] * len(texts)
-        cut = {}
+        in_pieces, length = [], 0
         for i, text in enumerate(texts):
-            if words := self._cut(text):
-                cut[i] = words
+            if self._has_pieces(text):
+                in_pieces.append(i)
+                length += len(text)
             elif text:
                 out[i] = self._values(self.tokenizer.encode(text, add_special_tokens=False))
-        if cut:
-            self._learn(list(cut.values()))
-            for i, words in cut.items():
-                out[i] = b"".join(map(self.words.__getitem__, words))
+            if in_pieces and (length > PORTION or i == len(texts) - 1):
+                for k, values in zip(in_pieces, self._encode_cut([texts[k] for k in in_pieces])):
+                    out[k] = values
+                in_pieces, length = [], 0
         return out
 
+    def _encode_cut(self, texts: list[str]) -> list[bytes]:
+        """Values of texts put together from those of their distinct pieces."""
+        marked = pc.replace_substring(pa.array(texts, pa.large_string()), " ", "\0 ")
+        for pattern, cut in CUTS:
+            marked = pc.replace_substring_regex(marked, pattern, cut)
+        pieces = pc.split_pattern(marked, "\0")
+        coded = pieces.values.dictionary_encode()
+        distinct, code = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy()
+        self._learn(distinct)
+        found = [self.pieces[p] for p in distinct]
+        size = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        start, n = np.cumsum(size) - size, size[code]
+        end = np.concatenate([[0], np.cumsum(n)])
+        values = np.frombuffer(b"".join(found), dtype="<u4")[np.repeat(start[code] - end[:-1], n) + np.arange(end[-1])]
+        values = self._placed(values, n, pieces)
+        bounds = end[pieces.offsets.to_numpy()]
+        return [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+
+    def _placed(self, values: np.ndarray, n: np.ndarray, pieces: pa.LargeListArray) -> np.ndarray:
+        """The values as they are in the whole text; ``n`` of them belong to each piece."""
+        return values
+
 
 class OffsetEncoder(Encoder):
     """Gives the character spans of the tokens instead of their ids."""
 
-    def _parts(self, word: str) -> tuple[str, ...]:
-        return (word,)
-
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         return [self._values(e) for e in self.tokenizer.encode_batch(pieces, add_special_tokens=False)]
 
     def _values(self, encoding) -> bytes:
         return np.array(encoding.offsets, dtype="<u4").tobytes()
 
+    def _placed(self, values: np.ndarray, n: np.ndarray, pieces: pa.LargeListArray) -> np.ndarray:
+        before = np.concatenate([[0], np.cumsum(pc.utf8_length(pieces.values).to_numpy())])
+        offsets = pieces.offsets.to_numpy()
+        in_text = before[:-1] - np.repeat(before[offsets[:-1]], np.diff(offsets))
+        return values + np.repeat(in_text, n).astype("<u4")
+
     def spans(self, texts: list[str]) -> list[np.ndarray]:
         """Start and end of each token of each text, in characters."""
-        out = []
-        for text, joined in zip(texts, self.encode(texts)):
-            spans = np.frombuffer(joined, dtype="<u4").reshape(-1, 2).astype(np.int64)
-            if words := self._cut(text):
-                count = np.fromiter((len(self.words[w]) for w in words), np.int64, len(words)) // 8
-                width = np.fromiter(map(len, words), np.int64, len(words))
-                spans += np.repeat(np.cumsum(width) - width, count)[:, None]
-            out.append(spans)
-        return out
+        return [np.frombuffer(joined, dtype="<u4").reshape(-1, 2).astype(np.int64) for joined in self.encode(texts)]
 
 
 _encoders: dict[tuple[str, int], Encoder] = {}
