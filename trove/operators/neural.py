@@ -10,10 +10,12 @@ and applies.  Only parameter-sized data reaches the driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -193,6 +195,83 @@ def gradient_table(images: DataFrame, params: Params) -> DataFrame:
     return summed.crossJoin(F.broadcast(total)).select("block", "i", "j", (F.col("g") / F.col("B")).alias("grad"))
 
 
+def _totals(x: np.ndarray, y: np.ndarray, train: np.ndarray, p: Params) -> np.ndarray:
+    """Count, loss and hits of the training images, the same of the others, then
+    the training images' gradient sums, as one vector."""
+    a, h, prob = forward(x, p)
+    loss = -np.log(prob[np.arange(len(y)), y] + EPS)
+    hit = prob.argmax(axis=1) == y
+    figures = [v for part in (train, ~train) for v in (part.sum(), loss[part].sum(), hit[part].sum())]
+    dz = prob
+    dz[np.arange(len(y)), y] -= 1.0
+    dz[~train] = 0.0
+    da = (dz @ p.W2.T) * (a > 0)
+    return np.concatenate([figures, (x.T @ da).ravel(), da.sum(axis=0), (h.T @ dz).ravel(), dz.sum(axis=0)])
+
+
+def full_batch_pass(images: DataFrame, models: list[Params]) -> list[np.ndarray]:
+    """One pass over all images (``split, label, pixels``) for several networks:
+    the vector of :func:`_totals` for each.
+
+    Every partition sums its own images.  Partitions k * k up to the next square
+    add their sums in group k, so that neither a task nor the driver receives one
+    vector per partition.
+    """
+    bc = images.sparkSession.sparkContext.broadcast([tuple(m.arrays()) for m in models])
+
+    def run(batches):
+        lane = math.isqrt(TaskContext.get().partitionId())
+        sums = {}
+        for pdf in batches:
+            if len(pdf):
+                x, y = _batch_arrays(pdf)
+                train = (pdf["split"] == "train").to_numpy()
+                for k, arrays in enumerate(bc.value):
+                    sums[k] = sums.get(k, 0.0) + _totals(x, y, train, Params(*arrays))
+        if sums:
+            yield pd.DataFrame({"model": list(sums), "lane": lane, "sums": [v.tobytes() for v in sums.values()]})
+
+    def add(pdf):
+        total = sum(np.frombuffer(b) for b in pdf["sums"])
+        return pd.DataFrame({"model": pdf["model"][:1], "lane": pdf["lane"][:1], "sums": [total.tobytes()]})
+
+    schema = "model int, lane int, sums binary"
+    rows = images.select("split", "label", "pixels").mapInPandas(run, schema).groupBy("model", "lane").applyInPandas(add, schema).collect()
+    bc.unpersist()
+    size = 6 + sum(a.size for a in models[0].arrays())
+    return [sum((np.frombuffer(r["sums"]) for r in rows if r["model"] == k), np.zeros(size)) for k in range(len(models))]
+
+
+def train_full_batch(images: DataFrame, start: Params, optimizers: list[str], epochs: int, lr: float = 0.001):
+    """Train a network per optimizer from the same start, one update an epoch over all 'train' images.
+
+    Returns the curves, rows of (optimizer, epoch, loss, accuracy, test_loss,
+    test_accuracy), and the final weights by optimizer.  Training figures are
+    those before the epoch's update, test figures those after it, so one pass
+    over the images closes an epoch and opens the next.  Test figures are None
+    without test images; without training images there is nothing to return.
+    """
+    params = {name: start for name in optimizers}
+    steps = {name: Optimizer(name, lr) for name in optimizers}
+    rows, opened = [], {}
+    for epoch in range(epochs + 1):
+        totals = full_batch_pass(images, list(params.values()))
+        if totals[0][0] == 0:
+            return [], params
+        for name, sums in zip(optimizers, totals):
+            n, loss, hits, n_test, test_loss, test_hits = map(float, sums[:6])
+            if epoch:
+                tested = (test_loss / n_test, test_hits / n_test) if n_test else (None, None)
+                rows.append((name, epoch - 1, *opened[name], *tested))
+            opened[name] = (loss / n, hits / n)
+            if epoch < epochs:
+                arrays = params[name].arrays()
+                cuts = np.cumsum([a.size for a in arrays])[:-1]
+                grads = [g.reshape(a.shape) for g, a in zip(np.split(sums[6:] / n, cuts), arrays)]
+                params[name] = steps[name].step(params[name], grads, epoch + 1)
+    return rows, params
+
+
 class Optimizer:
     def __init__(self, kind: str, lr: float = 0.001, beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-8):
         self.kind, self.lr, self.b1, self.b2, self.eps = kind, lr, beta1, beta2, eps

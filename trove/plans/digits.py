@@ -3,6 +3,7 @@ evaluation and gradient, and SGD/Adam training curves."""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,3 +82,22 @@ def train_compare(spark: SparkSession, folder: str, epochs: int = 3, batch_size:
                                       "last_loss double, test_accuracy double")
     write_table_csv(out, f"{out_dir or fresh_path(spark, 'mlp-curves')}/curves", single_file=True)
     return out
+
+
+def train_full_batch(spark: SparkSession, folder: str, epochs: int = 20, lr: float = 0.001, out_dir: str | None = None) -> DataFrame:
+    """Loss and accuracy per epoch of the fixed start network, trained on all
+    images at once with SGD and with Adam.
+
+    Writes the ``curves`` and the final ``weights`` (``optimizer, block, i, value``,
+    ``i`` counting row by row) below ``out_dir``.
+    """
+    images = digit_images(spark, folder).select("split", "label", "pixels").persist(StorageLevel.MEMORY_AND_DISK)
+    rows, params = neural.train_full_batch(images, neural.fixed_params(), ["sgd", "adam"], epochs, lr)
+    images.unpersist()
+    out = out_dir or fresh_path(spark, "mlp-full-batch")
+    curves = spark.createDataFrame(rows, "optimizer string, epoch int, loss double, accuracy double, test_loss double, test_accuracy double")
+    write_table_csv(curves, f"{out}/curves", single_file=True)
+    weights = pd.concat([pd.DataFrame({"optimizer": name, "block": block, "i": range(a.size), "value": a.ravel()})
+                         for name, p in params.items() for block, a in zip(("W1", "b1", "W2", "b2"), p.arrays())])
+    spark.createDataFrame(weights, "optimizer string, block string, i int, value double").write.parquet(f"{out}/weights")
+    return curves

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trove.functions.numeric import one_hot
 from trove.operators import knn, metrics, sampling, vectors
 from trove.session import cut_lineage, fresh_path, read_table
-from trove.sources.csv_io import write_table_csv
+from trove.sources.csv_io import scan_feature_csv, write_table_csv
 
 MEASUREMENTS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
 # class codes of the species
@@ -37,6 +38,19 @@ def flower_vectors(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def csv_training_set(spark: SparkSession, path: str, codes: dict = SPECIES_CODES) -> DataFrame:
+    """Training rows of a feature CSV: ``sample_id, features, label_code, one_hot, species``.
+
+    The file is read by position: row name, features, label.  Rows with a missing
+    feature or label are left out; a label without a code is an error.
+    ``species`` is the name that the code maps back to.
+    """
+    rows = scan_feature_csv(spark, path).where("label is not null and not exists(features, x -> x is null)")
+    coded = rows.select(F.col("row_name").cast("bigint").alias("sample_id"), "features", encode_labels("label", codes).alias("label_code"))
+    names = F.create_map(*[F.lit(x) for name, code in codes.items() for x in (code, name)])
+    return coded.select("*", one_hot(F.col("label_code"), len(codes)).alias("one_hot"), names[F.col("label_code")].alias("species"))
+
+
 def labelled_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return flower_vectors(spark, folder).filter(F.col("species").isNotNull())
 

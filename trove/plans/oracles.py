@@ -18,6 +18,7 @@ ORACLE_SQL: dict[str, str] = {
     "score_select_slices": scores.SELECT_SLICES_SQL,
     "score_reshape_transpose": scores.RESHAPE_TRANSPOSE_SQL,
     "score_insert_delete": scores.INSERT_DELETE_SQL,
+    "score_insert_vectors": scores.INSERT_VECTORS_SQL,
     "score_concat_rows": scores.CONCAT_ROWS_SQL,
     "score_fill_nan": scores.FILL_NAN_SQL,
     "score_impute_column_mean": scores.IMPUTE_COLUMN_MEAN_SQL,

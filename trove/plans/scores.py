@@ -206,6 +206,25 @@ def insert_delete(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("student_id", new_pos.cast("bigint").alias("new_pos"), deleted.alias("scores"))
 
 
+def insert_vectors(spark: SparkSession, folder: str, row=(11, 22, 33, 44, 55, 66, 77), every: int = 100, at: int = 1) -> DataFrame:
+    """Insert each row's position before column 1, then ``row`` before every row
+    whose position modulo ``every`` is ``at``, and renumber.  Inserted rows have no student."""
+    m = score_matrix(spark, folder)
+    inserted_before = F.floor((F.col("row_pos") + every - 1 - at) / every)
+    here = F.pmod("row_pos", F.lit(every)) == at
+    new = F.struct((F.col("row_pos") + inserted_before).alias("new_pos"), F.lit(None).cast("bigint").alias("student_id"),
+                   F.array(*[F.lit(float(v)) for v in row]).alias("scores"))
+    own = F.struct((F.col("row_pos") + inserted_before + here.cast("int")).alias("new_pos"), F.col("student_id").cast("bigint").alias("student_id"),
+                   F.array_insert("cells", 2, F.col("row_pos").cast("double")).alias("scores"))
+    return m.select(F.explode(F.when(here, F.array(new, own)).otherwise(F.array(own))).alias("r")).select("r.*")
+
+
+def pick_rows(matrix: DataFrame, requests: DataFrame) -> DataFrame:
+    """The rows of a score matrix that ``requests`` (``request, row_pos``) asks for;
+    a position may be asked for any number of times, and one that does not exist gives nothing."""
+    return requests.join(matrix, "row_pos").select("request", "row_pos", "student_id", F.col("cells").alias("scores"))
+
+
 def split_and_stack(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
     if WIDTH % parts:
         raise ValueError("width not divisible by the number of parts")
@@ -252,6 +271,14 @@ SELECT student_id, cohort, list_transform(scores, lambda x: coalesce(x, 'NaN'::D
 FROM exam_scores WHERE scores IS NOT NULL AND len(scores) = {WIDTH}
 """
 
+INSERT_VECTORS_SQL = f"""
+WITH m AS ({_MATRIX_SQL}),
+r AS (SELECT row_pos, 1 AS own, student_id, [cells[1], CAST(row_pos AS DOUBLE)] || cells[2:] AS scores FROM m
+      UNION ALL
+      SELECT row_pos, 0, NULL, [11.0, 22.0, 33.0, 44.0, 55.0, 66.0, 77.0]::DOUBLE[] FROM m WHERE row_pos % 100 = 1)
+SELECT row_number() OVER (ORDER BY row_pos, own) - 1 AS new_pos, student_id, scores FROM r
+"""
+
 MATRIX_PROFILE_SQL = """
 SELECT count(*) AS n_rows, count(*) FILTER (WHERE scores IS NULL) AS n_null,
        count(*) FILTER (WHERE scores IS NOT NULL AND len(scores) = 0) AS n_empty,
