@@ -9,7 +9,7 @@ import duckdb
 import pytest
 import regex
 
-from trove.functions.hashing import murmur3_32
+from tests.murmur import murmur3_32
 from trove.plans import messages
 
 WS = r"[\s\x1c-\x1f]+"

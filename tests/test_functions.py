@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from trove.functions import numeric, text
-from trove.functions.hashing import md5_u32, murmur3_32
+from tests.murmur import murmur3_32
+from trove.functions.hashing import md5_u32
 from trove.operators import features
 
 

@@ -1,4 +1,4 @@
-"""Repeatable hashes for sampling and feature hashing.
+"""Repeatable hashes for sampling.
 
 ``md5_u32`` gives the same number in Spark and in any SQL engine with MD5, so
 splits and folds do not depend on partitioning, row order or engine.
@@ -6,10 +6,8 @@ splits and folds do not depend on partitioning, row order or engine.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 U32 = 2**32
 
@@ -27,67 +25,3 @@ def seeded_md5_u32(seed, *parts) -> Column:
         pieces.append(F.lit(":"))
         pieces.append((F.col(p) if isinstance(p, str) else p).cast("string"))
     return md5_u32(F.concat(*pieces))
-
-
-def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Standard MurmurHash3 x86 32-bit of ``data``, as a signed 32-bit int."""
-    c1, c2 = 0xCC9E2D51, 0x1B873593
-    h = seed & 0xFFFFFFFF
-    n = len(data)
-    nblocks = n // 4
-    for i in range(nblocks):
-        k = int.from_bytes(data[4 * i : 4 * i + 4], "little")
-        k = (k * c1) & 0xFFFFFFFF
-        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
-        k = (k * c2) & 0xFFFFFFFF
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & 0xFFFFFFFF
-        h = (h * 5 + 0xE6546B64) & 0xFFFFFFFF
-    tail = data[4 * nblocks :]
-    k = 0
-    if len(tail) >= 3:
-        k ^= tail[2] << 16
-    if len(tail) >= 2:
-        k ^= tail[1] << 8
-    if len(tail) >= 1:
-        k ^= tail[0]
-        k = (k * c1) & 0xFFFFFFFF
-        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
-        k = (k * c2) & 0xFFFFFFFF
-        h ^= k
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
-    h ^= h >> 16
-    return h - U32 if h >= 2**31 else h
-
-
-def hashed_feature_index(tokens, num_features: int, seed: int = 42) -> Column:
-    """Feature index of every token: non-negative ``murmur3_32(utf8) mod num_features``.
-
-    Arrow-batched: each batch hashes its distinct tokens once.  This is the
-    index scheme of Spark ML's ``HashingTF`` (which only exposes it inside a
-    vector), so the same features can be joined and aggregated as rows.
-    """
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def _index(col: pd.Series) -> pd.Series:
-        cache: dict[str, int] = {}
-        out = []
-        for toks in col:
-            if toks is None:
-                out.append(None)
-                continue
-            row = []
-            for t in toks:
-                v = cache.get(t)
-                if v is None:
-                    v = murmur3_32(t.encode("utf-8"), seed) % num_features
-                    cache[t] = v
-                row.append(v)
-            out.append(row)
-        return pd.Series(out)
-
-    return _index(F.col(tokens) if isinstance(tokens, str) else tokens)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Window, DataFrame
 from pyspark.sql import functions as F
 
 from trove.functions.text import normalize_label
@@ -89,3 +89,11 @@ def dedup_keep_first(df: DataFrame, keys=("label", "text"), order=("ingested_at"
     if count_col:
         sel.append(F.col(count_col))
     return g.select(*sel)
+
+
+def label_codes(rows: DataFrame) -> DataFrame:
+    """``label, n, code``: codes by descending frequency, ties by label."""
+    n = rows.groupBy("label").agg(F.count("*").alias("n"))
+    # one row per distinct label: a small ordered window
+    w = Window.orderBy(F.col("n").desc(), F.col("label").asc())
+    return n.select("label", "n", (F.row_number().over(w) - 1).cast("int").alias("code"))

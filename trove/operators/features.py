@@ -136,16 +136,13 @@ def tfidf(counts: DataFrame, vocab_idf: DataFrame, id_col: str, keys=()) -> Data
 
 
 def hashed_tf(docs: DataFrame, id_col: str, tokens_col: str, num_features: int = 20000) -> DataFrame:
-    """``(id, feature, tf)`` with MurmurHash3 feature indices (``HashingTF``'s scheme)."""
-    from trove.functions.hashing import hashed_feature_index
+    """``(id, feature, tf)`` of documents with unique ids, by Spark ML's ``HashingTF``."""
+    from pyspark.ml.feature import HashingTF
 
-    idx = hashed_feature_index(F.col(tokens_col), num_features)
-    return (
-        docs.select(id_col, F.explode_outer(idx).alias("feature"))
-        .filter(F.col("feature").isNotNull())
-        .groupBy(id_col, "feature")
-        .agg(F.count("*").cast("double").alias("tf"))
-    )
+    tokens = docs.select(id_col, F.coalesce(F.col(tokens_col), F.array().cast("array<string>")).alias("tokens"))
+    vector = F.unwrap_udt("vector")
+    return HashingTF(numFeatures=num_features, inputCol="tokens", outputCol="vector").transform(tokens).select(
+        id_col, F.explode(F.map_from_arrays(vector["indices"], vector["values"])).alias("feature", "tf"))
 
 
 def hashed_idf(tf: DataFrame, n_docs: DataFrame, min_df: int = 2) -> DataFrame:

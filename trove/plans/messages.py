@@ -118,11 +118,7 @@ def class_counts_by_source(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Integer label codes by descending frequency, ties by label."""
-    acc = corpus.accepted_messages(read_table(spark, folder, "messages"))
-    n = acc.groupBy("label").agg(F.count("*").alias("n"))
-    # one row per distinct label: a small ordered window
-    w = Window.orderBy(F.col("n").desc(), F.col("label").asc())
-    return n.select("label", "n", (F.row_number().over(w) - 1).cast("int").alias("code"))
+    return corpus.label_codes(corpus.accepted_messages(read_table(spark, folder, "messages")))
 
 
 def length_histogram(spark: SparkSession, folder: str, width: float = 2.0) -> DataFrame:

@@ -47,8 +47,9 @@ def split_of(file_col: Column) -> Column:
 
 
 def topic_lines_to_records(lines: DataFrame, label_field: str = "label_desc", text_field: str = "sentence",
-                           test_label: str = "unknown") -> DataFrame:
-    """Parsed records ``split, file, line_no, label, text`` before deduplication.
+                           test_label: str = "unknown", extra=()) -> DataFrame:
+    """Parsed records ``split, file, line_no, label, text`` and the ``extra``
+    columns of ``lines``, before deduplication.
 
     Blank and malformed lines are skipped.  A null, missing or empty label
     drops the row in train and dev, and becomes ``test_label`` in test.  A
@@ -63,6 +64,7 @@ def topic_lines_to_records(lines: DataFrame, label_field: str = "label_desc", te
         "file",
         F.col("line_no").cast("int").alias("line_no"),
         obj.alias("obj"),
+        *extra,
     ).filter(F.col("obj").isNotNull())
     label = F.col("obj").getField(label_field)
     empty_label = label.isNull() | (label == "")
@@ -73,5 +75,6 @@ def topic_lines_to_records(lines: DataFrame, label_field: str = "label_desc", te
         "line_no",
         F.when(empty_label & (F.col("split") == "test"), F.lit(test_label)).otherwise(label).alias("label"),
         text.alias("text"),
+        *extra,
     )
     return out.filter(F.col("label").isNotNull() & (F.col("label") != ""))
