@@ -231,16 +231,16 @@ def keyword_summary(spark: SparkSession, folder: str) -> DataFrame:
 _PY_WS_CHARS = "||".join(
     f"chr({c})" for c in [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239, 8287, 12288]
 )
-_LABEL_SQL = f"lower(trim(label, {_PY_WS_CHARS}))"
+LABEL_SQL = f"lower(trim(label, {_PY_WS_CHARS}))"
 _H_SQL = "('0x' || substr(md5('42:' || CAST(msg_id AS VARCHAR)), 1, 8))::BIGINT"
 
 _ACCEPTED_SQL = f"""
-SELECT DISTINCT msg_id, source, {_LABEL_SQL} AS label, text
-FROM messages WHERE text IS NOT NULL AND label IS NOT NULL AND {_LABEL_SQL} <> ''
+SELECT DISTINCT msg_id, source, {LABEL_SQL} AS label, text
+FROM messages WHERE text IS NOT NULL AND label IS NOT NULL AND {LABEL_SQL} <> ''
 """
 _DOCS_SQL = f"""
-SELECT DISTINCT msg_id, source, {_LABEL_SQL} AS label, text
-FROM messages WHERE text IS NOT NULL AND {_LABEL_SQL} IN ('ham', 'spam')
+SELECT DISTINCT msg_id, source, {LABEL_SQL} AS label, text
+FROM messages WHERE text IS NOT NULL AND {LABEL_SQL} IN ('ham', 'spam')
 """
 
 CLASS_COUNTS_BY_SOURCE_SQL = f"""
@@ -278,8 +278,8 @@ FROM d
 """
 
 FIRST_ARRIVALS_SQL = f"""
-WITH a AS (SELECT DISTINCT msg_id, {_LABEL_SQL} AS label, text, ingested_at FROM messages
-           WHERE text IS NOT NULL AND label IS NOT NULL AND {_LABEL_SQL} <> '')
+WITH a AS (SELECT DISTINCT msg_id, {LABEL_SQL} AS label, text, ingested_at FROM messages
+           WHERE text IS NOT NULL AND label IS NOT NULL AND {LABEL_SQL} <> '')
 SELECT arg_min(msg_id, (ingested_at, msg_id)) AS msg_id, label, text, count(*) AS copies
 FROM a GROUP BY label, text
 """

@@ -1,11 +1,12 @@
 """SQL statements (DuckDB dialect) of what some jobs return, by query name,
 collected from the job modules; the tests compare the jobs with them."""
 
-from trove.plans import corpora, flowers, messages, news, players, scores, training_log
+from trove.plans import corpora, flowers, messages, news, players, scores, streams, training_log
 
 ORACLE_SQL: dict[str, str] = {
     "message_class_counts": messages.CLASS_COUNTS_BY_SOURCE_SQL,
     "label_index": messages.LABEL_CODES_SQL,
+    "message_stream_late_counts": streams.LATE_MESSAGE_COUNTS_SQL,
     "random_split_messages": messages.RANDOM_SPLITS_SQL,
     "stratified_split_messages": messages.STRATIFIED_SPLITS_SQL,
     "kfold_assign_messages": messages.FOLD_ASSIGNMENTS_SQL,

@@ -4,9 +4,13 @@ exports until it has caught up, then read its table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from trove.session import fresh_path, table_path
+from trove.plans.messages import LABEL_SQL
+from trove.plans.text_pipeline import stop_list
+from trove.session import fresh_path, read_table, table_path
 from trove.streaming import messages as stream
+from trove.streaming import spam_filter
 
 
 def ingest_messages(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -21,3 +25,29 @@ def daily_message_counts(spark: SparkSession, folder: str, run_dir: str | None =
     q = stream.daily_counts(spark, table_path(folder, "messages"), f"{base}/table", f"{base}/checkpoint")
     q.awaitTermination()
     return stream.read_daily_counts(spark, f"{base}/table")
+
+
+def late_message_counts(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Messages per event day and label that arrived within a week after the day."""
+    base = run_dir or fresh_path(spark, "message-late")
+    stream.late_counts(spark, table_path(folder, "messages"), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return stream.read_late_counts(spark, f"{base}/table")
+
+
+# the same result stated in SQL (DuckDB)
+LATE_MESSAGE_COUNTS_SQL = f"""
+SELECT CAST(sent_at AS DATE) AS day, {LABEL_SQL} AS label, count(DISTINCT msg_id) AS n
+FROM messages WHERE {LABEL_SQL} <> '' AND ingested_at < CAST(sent_at AS DATE) + INTERVAL 8 DAY
+GROUP BY ALL
+"""
+
+
+def filter_new_messages(spark: SparkSession, folder: str, since: str = "2025-07-01", run_dir: str | None = None) -> DataFrame:
+    """Fit the spam model on the messages before ``since``, save it, and label all later ones as a stream."""
+    base = run_dir or fresh_path(spark, "spam-filter")
+    stops = stop_list(spark, folder)
+    start = F.to_timestamp_ntz(F.lit(f"{since} 00:00:00"))
+    spam_filter.save_model(read_table(spark, folder, "messages").where(F.col("ingested_at") < start), stops, f"{base}/model")
+    new = stream.message_stream(spark, table_path(folder, "messages")).where(F.col("ingested_at") >= start)
+    spam_filter.filter_stream(spark, new, stops, f"{base}/model", f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/table")

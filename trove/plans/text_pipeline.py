@@ -39,9 +39,9 @@ def plain_terms(docs: DataFrame, stops: list[str], id_col: str = "msg_id") -> Da
 
 
 def classifier_terms(spark: SparkSession, docs: DataFrame, stops: list[str], lexicon: DataFrame,
-                     id_col: str = "msg_id") -> DataFrame:
+                     id_col: str = "msg_id", ngram_range: tuple[int, int] = (1, 2)) -> DataFrame:
     """``(id, terms)`` as the classifiers see text: whitelist-cleaned, CJK runs
-    segmented with the lexicon, word tokens, stop words removed, 1-2 grams.
+    segmented with the lexicon, word tokens, stop words removed, n-grams.
 
     The cleaned text is staged as its own column (referenced several times,
     so Catalyst keeps it computed once), and only texts with a CJK character
@@ -53,7 +53,7 @@ def classifier_terms(spark: SparkSession, docs: DataFrame, stops: list[str], lex
     joined = F.when(F.col("__cjk"), F.array_join(seg(F.when(F.col("__cjk"), F.col("__c"))), " ")).otherwise(F.col("__c"))
     toks = features.stopword_filter(features.tokens_word(joined), stops)
     staged = cleaned.select(id_col, toks.alias("__toks"))
-    return staged.select(id_col, features.ngrams(F.col("__toks"), 1, 2).alias("terms"))
+    return staged.select(id_col, features.ngrams(F.col("__toks"), *ngram_range).alias("terms"))
 
 
 @dataclass

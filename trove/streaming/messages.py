@@ -1,6 +1,6 @@
 """Streaming ingestion of message exports.
 
-Both jobs read a folder (or file pattern) of parquet exports as a stream in
+The jobs read a folder (or file pattern) of parquet exports as a stream in
 file order, keep their progress and state in a checkpoint folder, and can be
 stopped and restarted at any point without losing or doubling rows:
 
@@ -11,6 +11,8 @@ stopped and restarted at any point without losing or doubling rows:
 * :func:`daily_counts` counts distinct messages per event day and label,
   updating earlier days when late rows arrive.  Each micro-batch writes the
   full (small) result as a new version folder; readers take the newest.
+* :func:`late_counts` counts the same with bounded lateness, so that the state
+  of old days is dropped.
 
 For very large key sets, set ``spark.sql.streaming.stateStore.providerClass``
 to the RocksDB provider so deduplication state lives off-heap.
@@ -18,7 +20,7 @@ to the RocksDB provider so deduplication state lives off-heap.
 
 from __future__ import annotations
 
-import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +30,14 @@ from trove.functions.text import normalize_label, normalize_text
 MESSAGE_COLUMNS = ("msg_id", "source", "label", "text", "lang", "sent_at", "ingested_at")
 
 
-def _source(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+def message_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The exports at a path or pattern as a stream."""
     schema = spark.read.parquet(source).schema
     r = spark.readStream.schema(schema)
-    if os.path.isfile(source):
-        # a single export file: the file source needs a folder or a glob, and
-        # a one-name alternation is a glob that matches exactly this file
-        head, name = source.rsplit("/", 1)
+    if not re.search(r"[*?{\[]", source):
+        # the file source takes a folder or a glob, but not a single file; a
+        # one-name alternation is a glob that matches exactly this file or folder
+        head, name = source.rstrip("/").rsplit("/", 1)
         source = f"{head}/{{{name}}}"
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", int(max_files_per_trigger))
@@ -55,7 +58,7 @@ def corpus_rows(stream: DataFrame) -> DataFrame:
 def ingest_corpus(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                   max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start (or resume) the ingestion stream; returns the StreamingQuery."""
-    rows = corpus_rows(_source(spark, source, max_files_per_trigger)).dropDuplicates(["msg_id"])
+    rows = corpus_rows(message_stream(spark, source, max_files_per_trigger)).dropDuplicates(["msg_id"])
     w = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start(table_path)
@@ -78,7 +81,7 @@ def count_rows(stream: DataFrame) -> DataFrame:
 def daily_counts(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                  max_files_per_trigger: int | None = None, available_now: bool = True):
     """Start (or resume) the counting stream; returns the StreamingQuery."""
-    agg = count_rows(_source(spark, source, max_files_per_trigger))
+    agg = count_rows(message_stream(spark, source, max_files_per_trigger))
 
     def write_version(batch: DataFrame, batch_id: int) -> None:
         # replaying a batch id after a restart rewrites the same version
@@ -94,3 +97,42 @@ def read_daily_counts(spark: SparkSession, table_path: str) -> DataFrame:
     t = spark.read.parquet(table_path)
     latest = t.agg(F.max("v").alias("v"))
     return t.join(F.broadcast(latest), "v").select("day", "label", F.col("n").cast("bigint"))
+
+
+def late_count_rows(stream: DataFrame, late_days: int = 7, disorder: str = "7 days") -> DataFrame:
+    """Distinct messages per (arrival day, event day, label) that arrived in time.
+
+    An event day closes ``late_days`` days after it ends.  Each row's own arrival
+    time decides whether it counts, so the cut into micro-batches has no influence.
+    State is kept per arrival time: once the stream is ``disorder`` past it, the
+    ids and counts of that time are dropped, and with the last of them a closed
+    day.  Re-deliveries carry their first arrival time and meet it in the state.
+    """
+    rows = stream.select("msg_id", F.to_date("sent_at").alias("day"), normalize_label("label").alias("label"),
+                         F.col("ingested_at").cast("timestamp").alias("at"), F.to_date("ingested_at").alias("arrived"))
+    in_time = rows.where("label <> ''").where(F.col("arrived") <= F.date_add("day", late_days))
+    counted = (in_time.withWatermark("at", disorder).dropDuplicates(["msg_id", "at"])
+               .groupBy(F.window("at", "1 day"), "day", "label").agg(F.count(F.lit(1)).alias("n")))
+    return counted.select(F.col("window.start").alias("arrived"), "day", "label", "n")
+
+
+def late_counts(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+                max_files_per_trigger: int | None = None, late_days: int = 7):
+    """Start (or resume) counting with bounded lateness; returns the StreamingQuery.
+
+    Micro-batches append the counts that changed.  Counts only grow, so a batch
+    that is repeated after a failure does no harm.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        # a few rows for each day that changed
+        batch.repartition(1).write.mode("append").parquet(table_path)
+
+    rows = late_count_rows(message_stream(spark, source, max_files_per_trigger), late_days)
+    return (rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(append)
+            .trigger(availableNow=True).start())
+
+
+def read_late_counts(spark: SparkSession, table_path: str) -> DataFrame:
+    """Newest count of every (event day, label)."""
+    newest = spark.read.parquet(table_path).groupBy("arrived", "day", "label").agg(F.max("n").alias("n"))
+    return newest.groupBy("day", "label").agg(F.sum("n").alias("n"))
