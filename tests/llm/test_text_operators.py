@@ -119,6 +119,37 @@ def test_repeated_passages_keep_their_first_copy(spark):
     assert got == {1: (docs[0][1], 0), 2: ("other", 60), 3: ("", 60), 4: ("alone", 0), 5: (None, 0), 6: ("", 120), None: (passage, 0)}
 
 
+def test_passages_of_short_lines_go_whole_whatever_surrounds_them(spark):
+    rng = random.Random(8)
+    blocks = [[" ".join(f"b{k}.{i}.{j}" for j in range(rng.choice([1, 4, 15, 30, 49]))) for i in range(rng.randint(1, 9))] for k in range(12)]
+    docs = []
+    for d in range(60):
+        parts = [x for k in range(rng.randint(1, 4)) for x in [f"own {d} {k}", *rng.choice(blocks)[rng.choice([0, 0, 1]):]]]
+        docs.append((d, parts + [f"end {d}"]))
+    docs.append((60, ["ten words " * 5 + "."] * 11))
+    # every run of lines with 50 words, in the order of the documents
+    seen, expected = {}, {}
+    for d, lines in docs:
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                if sum(x.count(" ") + 1 for x in lines[a:b]) >= 50:
+                    doc, end = seen.setdefault(tuple(lines[a:b]), (d, b))
+                    if doc != d or a >= end:
+                        gone |= {*range(a, b)}
+        expected[d] = ("\n".join(x for i, x in enumerate(lines) if i not in gone), sum(lines[i].count(" ") + 1 for i in gone))
+    df = spark.createDataFrame([(d, "\n".join(x)) for d, x in docs], "doc_id long, text string")
+    assert {r.doc_id: (r.text, r.removed_words) for r in line_dedup.remove_repeated_chunks(df).collect()} == expected
+    assert sum(n > 0 for _, n in expected.values()) > 20
+
+
+def test_blank_lines_do_not_hide_a_repeated_passage(spark):
+    lines = [" ".join(f"{k}{i}" for i in range(20)) for k in "abc"]
+    docs = [(1, "\n".join(lines)), (2, "top\n\n" + "\n\n".join(lines) + "\n\nend\n"), (3, "\n" * 200), (4, "\n" * 200)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {1: docs[0][1], 2: "top\n\nend\n", 3: docs[2][1], 4: docs[3][1]}
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     item = [f"q{i}" for i in range(30)]
     changed = [w if i % 9 else "zz" for i, w in enumerate(item)]
