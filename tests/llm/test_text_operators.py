@@ -2,6 +2,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -159,6 +160,24 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert {(r.doc_id, r.item_id, r.first_word, r.matched) for r in rows} == {(1, 7, 40, 30), (2, 7, 0, 26), (6, 7, -10, 15)}
 
 
+def test_any_words_of_a_benchmark_passage_may_be_replaced(spark):
+    docs, expected = [], set()
+    for n in range(1, 15):
+        width, item = min(n, 13), [f"i{n}x{k}" for k in range(n)]
+        changed = 2 if n >= 13 else n // 5
+        for gone in [(), *combinations(range(width), changed), *combinations(range(width), changed + 1)]:
+            text = [f"new{k}" if k in gone else w for k, w in enumerate(item[:width])]
+            if len(gone) <= changed:
+                expected.add((len(docs), n, 2, width - len(gone)))
+            docs.append((len(docs), " ".join(["some", "words", *text, "after"])))
+    fifth = " ".join("other" if k % 5 == 0 else f"f{k}" for k in range(60))
+    expected.add((len(docs), 99, 0, 48))
+    docs.append((len(docs), fifth))
+    benchmark = [(n, " ".join(f"i{n}x{k}" for k in range(n))) for n in range(1, 15)] + [(99, " ".join(f"f{k}" for k in range(60))), (100, ""), (101, "?!")]
+    rows = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(benchmark, "item_id long, text string"))
+    assert {tuple(r) for r in rows.collect()} == expected
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(6)
     words = {"xa": ["kalo", "mira", "tuno", "sela"], "xb": ["schrum", "braft", "klunst", "dwirk"]}
