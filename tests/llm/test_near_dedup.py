@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+import corpus_pipeline
 from trove.llm import near_dedup, texthash
 
 
@@ -60,6 +61,23 @@ def test_components_match_all_pairs(spark):
     assert got == expected(docs)
 
 
+def test_the_corpus_keeps_one_of_documents_that_are_80_percent_alike(spark):
+    docs = []
+    for pair in range(60):
+        words = [f"p{pair}w{i}" for i in range(104)]
+        # 100 shingles each, 89 or 88 of them shared: 80.2 % and 78.6 % alike
+        docs += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:93 - pair % 2] + [f"q{pair}w{i}" for i in range(11 + pair % 2)]))]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(docs, "doc_id long, text string"), "").collect()
+    assert {r.doc_id for r in kept} == {d for d, (_, _, first) in expected(docs, 80).items() if first}
+    assert len(kept) == 90
+
+
+def test_bands_miss_few_pairs_at_any_limit():
+    assert near_dedup.bands_for(85) == 32
+    for percent in (60, 80, 85, 95, 100):
+        assert (1 - (percent / 100) ** near_dedup.ROWS) ** near_dedup.bands_for(percent) <= near_dedup.MISSED
+
+
 def test_large_groups_are_split_without_losing_links(spark, monkeypatch):
     docs = made_up_documents(11)
     monkeypatch.setattr(near_dedup, "GROUP_ROWS", 4)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,17 +14,26 @@ from trove.llm.components import connected_components
 from trove.llm.texthash import mix64, random_words, shingle_sets
 from trove.session import cut_lineage, read_table
 
-BANDS, ROWS = 32, 6
-COORDINATES = BANDS * ROWS
+#: Coordinates of a sketch that make up one band.
+ROWS = 6
 PERCENT = 85
-#: A sketch's share of equal coordinates lies this far below the true
-#: similarity with a probability under one in a million.
-SLACK = 5 * (0.85 * 0.15 / COORDINATES) ** 0.5
+#: Two sets that are just similar enough share no band with at most this probability.
+MISSED = 3e-7
 #: Documents that one task compares with each other.
 GROUP_ROWS = 2000
 
 
-def sketches(sets: list[np.ndarray], coordinates: int = COORDINATES) -> np.ndarray:
+def bands_for(percent: int) -> int:
+    """Bands that a sketch needs to miss at most ``MISSED`` of the pairs that are ``percent`` % alike."""
+    return math.ceil(math.log(MISSED) / math.log(max(MISSED, 1 - (percent / 100) ** ROWS)))
+
+
+def slack(percent: int) -> float:
+    """How far a sketch's share of equal coordinates lies below ``percent`` % similarity, but for one case in a million."""
+    return 5 * (percent / 100 * (1 - percent / 100) / (bands_for(percent) * ROWS)) ** 0.5
+
+
+def sketches(sets: list[np.ndarray], coordinates: int = bands_for(PERCENT) * ROWS) -> np.ndarray:
     """Similarity sketch of each set: the share of equal coordinates estimates Jaccard similarity.
 
     Round ``i`` throws every element into a bin chosen by its hash; from round
@@ -54,21 +64,24 @@ def sketches(sets: list[np.ndarray], coordinates: int = COORDINATES) -> np.ndarr
     return out
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, a 128-bit digest of the set and the band keys of each text."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            sets = shingle_sets(part.column(1))
-            size = np.array([len(s) for s in sets], dtype=np.int64)
-            digest = [np.array([mix64(s ^ x).sum(dtype=np.uint64) for s in sets], dtype=np.uint64) for x in random_words(2, 4)]
-            place = random_words(ROWS, 5) | np.uint64(1)
-            keys = mix64((sketches(sets).reshape(-1, BANDS, ROWS) * place).sum(axis=2, dtype=np.uint64))
-            keys = keys.view(np.int64).reshape(-1)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(size), *(pa.array(d.view(np.int64)) for d in digest),
-                 pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, BANDS, dtype=np.int32), pa.array(keys))],
-                names=["id", "n", "d1", "d2", "bands"])
+def _describe(bands: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Set size, a 128-bit digest of the set and the band keys of each text."""
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                sets = shingle_sets(part.column(1))
+                size = np.array([len(s) for s in sets], dtype=np.int64)
+                digest = [np.array([mix64(s ^ x).sum(dtype=np.uint64) for s in sets], dtype=np.uint64) for x in random_words(2, 4)]
+                place = random_words(ROWS, 5) | np.uint64(1)
+                keys = mix64((sketches(sets, bands * ROWS).reshape(-1, bands, ROWS) * place).sum(axis=2, dtype=np.uint64))
+                keys = keys.view(np.int64).reshape(-1)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(size), *(pa.array(d.view(np.int64)) for d in digest),
+                     pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, bands, dtype=np.int32), pa.array(keys))],
+                    names=["id", "n", "d1", "d2", "bands"])
+
+    return run
 
 
 def _links(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -80,7 +93,7 @@ def _links(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], percent: i
     """
     m, size = len(ids), np.array([len(s) for s in sets])
     root, edges, across = np.arange(m), [], len(np.unique(side)) > 1
-    sketch = mix64(sketches(sets)).astype(np.uint8) if m > 32 else None
+    sketch = mix64(sketches(sets, bands_for(percent) * ROWS)).astype(np.uint8) if m > 32 else None
     for i in range(m - 1):
         j = np.arange(i + 1, m)
         near = (root[j] != root[i]) & (np.minimum(size[j], size[i]) * 100 >= percent * np.maximum(size[j], size[i]))
@@ -88,7 +101,7 @@ def _links(ids: np.ndarray, side: np.ndarray, sets: list[np.ndarray], percent: i
             near &= side[j] != side[i]
         j = j[near]
         if sketch is not None and len(j):
-            j = j[(sketch[j] == sketch[i]).mean(axis=1) >= percent / 100 - SLACK]
+            j = j[(sketch[j] == sketch[i]).mean(axis=1) >= percent / 100 - slack(percent)]
         for k in j:
             if root[k] != root[i]:
                 both = len(np.intersect1d(sets[i], sets[k], assume_unique=True))
@@ -159,7 +172,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     1. Equal shingle sets become one class, whatever the number of copies.
     2. Classes that share a band of their sketches are candidates.  Two sets of
-       85 % similarity miss each other in all 32 bands once in four million cases.
+       ``percent`` % similarity miss each other in all bands once in over three million cases.
     3. Candidates are compared on their full sets in groups of bounded size,
        which give links, not pairs; links give the components.
 
@@ -169,7 +182,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     are not read, so their names do not matter.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    described = cut_lineage(docs.mapInArrow(_describe, "id long, n long, d1 long, d2 long, bands array<long>"))
+    described = cut_lineage(docs.mapInArrow(_describe(bands_for(percent)), "id long, n long, d1 long, d2 long, bands array<long>"))
     full = described.where("n > 0 and id is not null")
     classes = full.groupBy("d1", "d2").agg(F.min_by(F.struct("n", "bands"), "id").alias("first"), F.min("id").alias("rep"))
     bands = classes.select("rep", F.posexplode("first.bands").alias("band", "key"))
