@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from trove.llm import decontamination, fingerprints, language_id, line_dedup, mixing, sharding, token_counts, token_files
 from trove.llm.encoding import Encoder, OffsetEncoder, read_tokenizer
@@ -26,14 +27,18 @@ def odd_documents(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, shard string, size int")
 
 
-def test_encoders_agree_with_the_library(tokenizer):
-    ids, spans = Encoder(tokenizer), OffsetEncoder(tokenizer)
-    rng = random.Random(2)
-    texts = [t or "" for t in ODD_TEXTS] + ["".join(rng.choice("ab .,'\n é1") for _ in range(60)) for _ in range(300)]
-    for text, got, span in zip(texts, ids.encode(texts), spans.spans(texts)):
-        whole = ids.tokenizer.encode(text, add_special_tokens=False)
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoders_agree_with_the_library(name):
+    definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    library, rng = Tokenizer.from_str(definition), random.Random(2)
+    parts = ["a", "b", " ", " ", ".", ",", "'s", "\n", "\t", "\u00a0", "\u3000", "\x1c", "\x85", "é", "e\u0301", "\u0301", "İ", "Σ", "1", "ᄀ", "ᅡ", "\0", "<|endoftext|>"]
+    texts = [t or "" for t in ODD_TEXTS] + ["a \u00a0 \u00a0 b"] + ["".join(rng.choices(parts, [9] * 21 + [1, 1], k=30)) for _ in range(3000)]
+    expected = library.encode_batch(texts, add_special_tokens=False)
+    for text, got, whole in zip(texts, Encoder(definition).encode(texts), expected):
         assert np.frombuffer(got, "<u4").tolist() == whole.ids, text
-        assert [tuple(x) for x in span.tolist()] == whole.offsets, text
+    if name.startswith("byte"):
+        for text, span, whole in zip(texts, OffsetEncoder(definition).spans(texts), expected):
+            assert [tuple(x) for x in span.tolist()] == whole.offsets, text
 
 
 def test_token_files_hold_every_id_in_order(spark, tokenizer, tmp_path):

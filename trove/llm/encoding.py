@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from array import array
 from itertools import islice
 
@@ -16,6 +17,10 @@ CACHED_PIECES = 600_000
 PORTION = 4_000_000
 #: Byte-level tokenizers never join a letter to the mark after it, nor a single line break to what is around it.
 CUTS = ((r"(\pL)([.,;:!?])", "\\1\0\\2"), (r"([\pL\pN\pP])\n([\pL\pN\pP])", "\\1\0\n\0\\2"))
+#: Where words are lower-cased and composed first, a rare letter may end in an accent that joins the mark.
+WORD_CUTS = ((r"([A-Za-zÀ-ÖØ-öø-ÿ])([.,;:!?])", "\\1\0\\2"), CUTS[1])
+#: Byte-level tokenizers may join a space to white space after it.
+SPACE_RUN = re.compile(r" \s")
 
 
 def read_tokenizer(path: str) -> str:
@@ -31,18 +36,29 @@ def _byte_letters() -> dict[int, int]:
     return {b: 256 + i for i, b in enumerate(others)}
 
 
+def _drops_space(rules: dict) -> bool:
+    """Whether the definition is a BPE over lower-cased words that drops the white space between them."""
+    changes = [n["type"] for n in (rules.get("normalizer") or {}).get("normalizers", [])]
+    steps = (rules.get("pre_tokenizer") or {}).get("pretokenizers", [])
+    return (changes == ["NFC", "Replace", "Lowercase"] and [s["type"] for s in steps] == ["Split", "ByteLevel"]
+            and steps[0]["behavior"] == "Removed" and steps[0]["invert"] and " " not in steps[0]["pattern"].get("Regex", " ")
+            and not steps[1]["add_prefix_space"] and not steps[1]["use_regex"])
+
+
 def _older_half(cache: dict[str, bytes]) -> dict[str, bytes]:
     """The entries added first, which are the more frequent pieces."""
     return dict(islice(cache.items(), len(cache) // 2))
 
 
 class Encoder:
-    """Encodes texts as the ``tokenizers`` library does, without special tokens.
+    """Encodes texts as the ``tokenizers`` library does, without adding special tokens.
 
-    Byte-level BPE never joins a space to the word before it, so a text's ids are
+    Two kinds of BPE never join a space to the word before it, so a text's ids are
     those of its pieces: words, each with the space before it, and marks.  Pieces
-    repeat, so their ids are kept.  Where that rule may not hold (other kinds of
-    tokenizer, runs of spaces) the library gets the whole text.
+    repeat, so their ids are kept.  Byte-level BPE joins a single space to the word
+    after it; BPE over words drops white space.  Where that rule may not hold (other
+    kinds of tokenizer, runs of white space, special tokens written out in the text)
+    the library gets the whole text.
     """
 
     def __init__(self, definition: str):
@@ -50,11 +66,13 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         rules = json.loads(definition)
+        self.special = [t["content"] for t in rules.get("added_tokens") or []]
         before = rules.get("pre_tokenizer") or {}
-        self.by_piece = (rules.get("normalizer") is None and before.get("type") == "ByteLevel"
-                         and not before.get("add_prefix_space") and before.get("use_regex", True))
+        byte_level = (rules.get("normalizer") is None and before.get("type") == "ByteLevel"
+                      and not before.get("add_prefix_space") and before.get("use_regex", True))
+        self.drops_space = _drops_space(rules)
+        self.by_piece = byte_level or self.drops_space
         self.pieces: dict[str, bytes] = {}
         self.letters, self.model = _byte_letters(), self.tokenizer.model
         self.space = chr(self.letters[32])
@@ -72,9 +90,15 @@ class Encoder:
         out: list[bytes] = [b""] * len(pieces)
         rest = []
         for i, piece in enumerate(pieces):
-            if piece.removeprefix(" ").isalpha():
+            word = piece.removeprefix(" ")
+            if word.isalpha() and (word.isascii() or not self.drops_space):
                 # letters alone reach the model as one unit, so it can be asked directly
-                written = piece.replace(" ", self.space) if piece.isascii() else piece.encode().decode("latin-1").translate(self.letters)
+                if self.drops_space:
+                    written = word.lower()
+                elif piece.isascii():
+                    written = piece.replace(" ", self.space)
+                else:
+                    written = piece.encode().decode("latin-1").translate(self.letters)
                 found = self.model.tokenize(written)
                 out[i] = array("I", [t.id for t in found]).tobytes()
             else:
@@ -85,7 +109,8 @@ class Encoder:
 
     def _has_pieces(self, text: str) -> bool:
         """Whether the text can be encoded piece by piece."""
-        return bool(text) and self.by_piece and "  " not in text and "\0" not in text
+        return (bool(text) and self.by_piece and "\0" not in text and not any(t in text for t in self.special)
+                and (self.drops_space or SPACE_RUN.search(text) is None))
 
     def _values(self, encoding) -> bytes:
         return array("I", encoding.ids).tobytes()
@@ -109,7 +134,7 @@ class Encoder:
     def _encode_cut(self, texts: list[str]) -> list[bytes]:
         """Values of texts put together from those of their distinct pieces."""
         marked = pc.replace_substring(pa.array(texts, pa.large_string()), " ", "\0 ")
-        for pattern, cut in CUTS:
+        for pattern, cut in WORD_CUTS if self.drops_space else CUTS:
             marked = pc.replace_substring_regex(marked, pattern, cut)
         pieces = pc.split_pattern(marked, "\0")
         coded = pieces.values.dictionary_encode()
