@@ -30,7 +30,7 @@ def load(folder):
 
 
 def terms_of(t, stops):
-    toks = [w for w in regex.findall(r"[\p{L}\p{N}\p{M}_]{2,}", t.lower()) if w not in stops]
+    toks = [w for w in regex.findall(r"[\p{L}\p{N}_]{2,}", t.lower()) if w not in stops]
     return toks + [f"{a} {b}" for a, b in zip(toks, toks[1:])]
 
 

@@ -37,6 +37,7 @@ def test_clean_text_examples(spark):
 
 def test_tokens(spark):
     assert one(spark, features.tokens_word(F.col("s")), "Café a b2 x_y 中文") == ["café", "b2", "x_y", "中文"]
+    assert one(spark, features.tokens_word(F.col("s")), "cafe\u0301 bar") == ["cafe", "bar"]
     assert one(spark, features.tokens_ascii(F.col("s")), "Café a 中文") == ["caf", "a"]
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from trove.functions.text import collapse_ws
 
-# Runs of two or more word characters: letters, digits, marks and underscore.
-WORD_TOKEN = r"[\p{L}\p{N}\p{M}_]{2,}"
+# Runs of two or more word characters: letters, numbers and underscore; a combining mark ends a run.
+WORD_TOKEN = r"[\p{L}\p{N}_]{2,}"
 # Pieces of ASCII letters, digits and underscore.
 ASCII_TOKEN = r"[A-Za-z0-9_]+"
 

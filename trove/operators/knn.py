@@ -7,67 +7,149 @@ emitting all pairs:
    only their ``k + 1`` smallest ids: ties are broken by id, so no other copy
    can ever be chosen.  Queries with the same vector (and group) are solved
    once.  A vector held by a third of all rows therefore costs ``k + 1`` rows.
-2. **Grid blocking.**  Vectors are bucketed into cubic cells of side ``c`` on
-   their first (up to four) coordinates.  A query outside the candidates' box is
-   moved to the nearest point of it, ``o`` away, to find its cell.  It is joined
-   only with the candidates of that and the adjacent cells; all others are more
-   than ``sqrt(o^2 + c^2)`` away.  When the ``k``-th distance found is below that
-   the answer is exact; remaining queries are retried with ``c`` doubled until
-   the cells cover the whole box.
-
-Distances are compared after rounding to ``1e-9``, ties by candidate id.
+2. **Median-split cells.**  A tree built from a bounded sample halves the space
+   at medians, so a tight cluster is cut into as many small cells as its share
+   of the points demands.
+3. **Bounds.**  A query first searches its own cell.  The ``k``-th distance found
+   there bounds the search: only cells whose box reaches into it are looked at,
+   and they are known before any point is read.  A query whose cell has too few
+   candidates first widens to the cells of an ancestor.
+
+Queries and candidates of a cell meet in groups of bounded size, whatever the
+number of either.  Distances are compared after rounding to ``1e-9``, ties by
+candidate id.
 """
 
 from __future__ import annotations
 
-import itertools
-import math
-
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trove.operators.cells import MedianCells
 from trove.session import cut_lineage
 
-GRID_DIMS = 4
-TARGET_PER_CELL = 1.5
+#: Distinct candidate vectors that a cell holds on average, and the sample that the tree is built from.
+CELL_POINTS, SAMPLE = 256, 1 << 19
+#: Queries and candidates of one group.
+GROUP_ROWS = 20_000
+#: Levels that a query climbs when the cells below hold too few candidates.
+CLIMB = 3
 
 
-def _collapse_candidates(cands: DataFrame, keep: int, group: str | None) -> DataFrame:
-    key = ["__v"] + ([group] if group else [])
+def _collapse_candidates(cands: DataFrame, keep: int) -> DataFrame:
+    key = ["__v", "__g"]
     w = Window.partitionBy(*key).orderBy("cid")
     # row_number <= keep plans a partial per-partition limit before the shuffle
     kept = cands.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= keep)
     return kept.groupBy(*key).agg(F.sort_array(F.collect_list("cid")).alias("cids"))
 
 
-def _distance(a, b, dim: int):
-    """Euclidean distance written out per coordinate (stays in generated code,
-    unlike a lambda over the arrays)."""
-    total = None
-    for i in range(dim):
-        d = a[i] - b[i]
-        total = d * d if total is None else total + d * d
-    return F.sqrt(total)
-
-
-_CELL_BASE = 1 << 15
-
-
-def _into_box(vec, lo, hi, dims: int):
-    """Nearest point of the box on the first ``dims`` coordinates."""
-    return F.array(*[F.least(F.greatest(vec[i], F.lit(float(lo[i]))), F.lit(float(hi[i]))) for i in range(dims)])
-
-
-def _cell_id(vec, lo, c: float, dims: int):
-    """Cell of a vector on its first ``dims`` coordinates as one long: index
-    ``+ 1`` per coordinate in base 2^15, so adding a neighbour offset of -1, 0
-    or +1 per coordinate never carries into the next one."""
-    total = None
-    for i in range(dims):
-        idx = F.floor((vec[i] - F.lit(float(lo[i]))) / F.lit(c)).cast("bigint") + F.lit(1)
-        term = idx * F.lit(_CELL_BASE**i)
-        total = term if total is None else total + term
-    return total
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def _cell_column(tree: MedianCells) -> Column:
+    @F.arrow_udf("long")
+    def cell(vectors: pa.Array) -> pa.Array:
+        return pa.array(tree.cell_of(_matrix(vectors)) if len(vectors) else [], pa.int64())
+
+    return cell(F.col("__v"))
+
+
+def _build_cells(cands: DataFrame, n: int) -> tuple[MedianCells, DataFrame]:
+    """The tree over ``n`` distinct candidates, and the candidates with their ``cell``."""
+    lot = F.pmod(F.xxhash64("__v"), F.lit(1 << 30)) < int(min(1.0, SAMPLE / max(n, 1)) * (1 << 30))
+    sample = cands.where(lot).select("__v").toArrow().column(0)
+    if not len(sample):
+        sample = cands.select("__v").limit(1).toArrow().column(0)
+    levels = max(0, min(n // CELL_POINTS, len(sample) // 8).bit_length() - 1)
+    tree = MedianCells(_matrix(sample), levels)
+    celled = cut_lineage(cands.withColumn("cell", _cell_column(tree)))
+    width = tree.width
+    # one row per cell
+    ends = [F.array(*[f(F.get("__v", F.lit(i))) for i in range(width)]).alias(name) for f, name in ((F.min, "low"), (F.max, "high"))]
+    boxes = celled.groupBy("cell").agg(*ends).toArrow()
+    tree.bound(boxes.column("cell").to_numpy(), _matrix(boxes.column("low")), _matrix(boxes.column("high")))
+    return tree, celled
+
+
+def _nearest(keep: int):
+    def run(queries: pa.Table, cands: pa.Table) -> pa.Table:
+        """The nearest candidates of each query of one group, block by block."""
+        found = [[], [], []]
+        if queries.num_rows and cands.num_rows:
+            q, c = _matrix(queries.column("__v")), _matrix(cands.column("__v"))
+            lists = cands.column("cids").combine_chunks()
+            ids, start = lists.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
+            key, q_group, c_group = queries.column("__qk").to_numpy(), queries.column("__g").to_numpy(), cands.column("__g").to_numpy()
+            step = max(1, 2_000_000 // len(c))
+            for at in range(0, len(q), step):
+                part = q[at:at + step]
+                distance = np.zeros((len(part), len(c)))
+                for d in range(q.shape[1]):
+                    distance += (part[:, d, None] - c[None, :, d]) ** 2
+                distance = np.round(np.sqrt(distance), 9)
+                # equal groups are told apart only if there are groups; then none is negative
+                distance[(q_group[at:at + step, None] == c_group[None, :]) & (c_group >= 0)] = np.inf
+                last = np.partition(distance, keep - 1, axis=1)[:, keep - 1] if len(c) > keep else np.full(len(part), np.finfo(float).max)
+                row, col = np.nonzero(distance <= np.minimum(last, np.finfo(float).max)[:, None])
+                # each vector stands for all its ids
+                n = np.diff(start)[col]
+                cid = ids[np.repeat(start[col] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+                row, near = np.repeat(row, n), np.repeat(distance[row, col], n)
+                order = np.lexsort((cid, near, row))
+                row, near, cid = row[order], near[order], cid[order]
+                first = np.flatnonzero(np.diff(row, prepend=-1))
+                place = np.arange(len(row)) - np.repeat(first, np.diff(np.append(first, len(row))))
+                for out, values in zip(found, (key[at:at + step][row], near, cid)):
+                    out.append(values[place < keep])
+        return pa.table([np.concatenate(x) if x else np.zeros(0, t) for x, t in zip(found, (np.int64, float, np.int64))], names=["__qk", "distance", "cid"])
+
+    return run
+
+
+def _search(visits: DataFrame, celled: DataFrame, keep: int) -> DataFrame:
+    """``(__qk, near)``: nearest candidates of each query among those of the cells it visits."""
+    parts = lambda rows, name: rows.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).cast("int").alias(name))
+    # one row per cell
+    size = F.broadcast(parts(visits, "q_parts").join(parts(celled, "c_parts"), "cell"))
+    some = lambda key, parts: F.pmod(F.xxhash64(key), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    q = visits.join(size, "cell").withColumn("q_part", some("__qk", "q_parts")).withColumn("c_part", every("c_parts")).select("cell", "q_part", "c_part", "__qk", "__v", "__g")
+    c = celled.join(size, "cell").withColumn("c_part", some("__v", "c_parts")).withColumn("q_part", every("q_parts")).select("cell", "q_part", "c_part", "__v", "__g", "cids")
+    key = ["cell", "q_part", "c_part"]
+    found = q.groupBy(*key).cogroup(c.groupBy(*key)).applyInArrow(_nearest(keep), "__qk long, distance double, cid long")
+    return _best(found, keep)
+
+
+def _best(found: DataFrame, keep: int) -> DataFrame:
+    top = found.withColumn("__r", F.row_number().over(Window.partitionBy("__qk").orderBy("distance", "cid"))).where(F.col("__r") <= keep)
+    return top.groupBy("__qk").agg(F.sort_array(F.collect_list(F.struct("distance", "cid"))).alias("near"))
+
+
+def _cells_above(tree: MedianCells, height: int) -> Column:
+    """All cells below the ancestor ``height`` levels over the own one."""
+    shift = min(height, tree.levels)
+    first = F.shiftleft(F.shiftright("cell", shift), shift)
+    return F.sequence(first, first + F.lit((1 << shift) - 1))
+
+
+def _cells_within(tree: MedianCells) -> Column:
+    @F.arrow_udf("array<long>")
+    def reach(vectors: pa.Array, radius: pa.Array) -> pa.Array:
+        if not len(vectors):
+            return pa.array([], pa.list_(pa.int64()))
+        # a margin for rounded distances
+        point, cell = tree.within(_matrix(vectors), radius.to_numpy() + 1e-8)
+        order = np.argsort(point, kind="stable")
+        ends = np.concatenate([[0], np.cumsum(np.bincount(point, minlength=len(vectors)))])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cell[order]))
+
+    return reach(F.col("__v"), F.col("__radius"))
 
 
 def knn_join(queries: DataFrame, cands: DataFrame, k: int, exclude_self: bool = True,
@@ -76,78 +158,44 @@ def knn_join(queries: DataFrame, cands: DataFrame, k: int, exclude_self: bool =
 
     ``queries``: ``qid, vec[, group]``; ``cands``: ``cid, vec[, group]``.
     With ``exclude_self`` a candidate with ``cid == qid`` is skipped; with
-    ``group`` only candidates of another group qualify (cross-validation folds).
+    ``group`` only candidates of another group qualify (cross-validation folds,
+    numbered from 0).
     """
-    spark = queries.sparkSession
     keep = k + 1 if exclude_self else k
-    q = queries.select("qid", F.col("vec").alias("__v"), *([group] if group else []))
-    c = cands.select("cid", F.col("vec").alias("__v"), *([F.col(group).alias("__cg")] if group else []))
-    cvec = _collapse_candidates(c, keep, "__cg" if group else None)
-    cvec = cvec.persist()
-    qkey_cols = ["__v"] + ([group] if group else [])
-    # one exact long id per distinct query key (fixed by the checkpoint)
-    qkeys = cut_lineage(q.select(*qkey_cols).distinct().withColumn("__qk", F.monotonically_increasing_id()))
-
-    st = cvec.select(F.col("__v").alias("v")).agg(
-        F.count("*").alias("n"), F.size(F.first("v")).alias("d"),
-        *[F.min(F.get(F.col("v"), i)).alias(f"lo{i}") for i in range(GRID_DIMS)],
-        *[F.max(F.get(F.col("v"), i)).alias(f"hi{i}") for i in range(GRID_DIMS)],
-    ).collect()[0]
-    if st["n"] == 0:
-        return spark.createDataFrame([], "qid bigint, rank int, cid bigint, distance double")
-    dims = min(GRID_DIMS, int(st["d"]))
-    dim = int(st["d"])
-    lo = [st[f"lo{i}"] for i in range(dims)]
-    hi = [st[f"hi{i}"] for i in range(dims)]
-    spans = [max(st[f"hi{i}"] - st[f"lo{i}"], 1e-9) for i in range(dims)]
-    min_cell = max(spans) / (_CELL_BASE - 4)
-    cell = (math.prod(spans) * TARGET_PER_CELL / max(st["n"], 1)) ** (1.0 / dims)
-    cell = max(cell, min_cell)
-    # refine on occupied cells: clustered data is far denser than its bounding box
-    for _ in range(2):
-        occupied = cvec.select(_cell_id(F.col("__v"), lo, cell, dims).alias("c")).distinct().count()
-        per_cell = st["n"] / max(occupied, 1)
-        cell = max(cell * (TARGET_PER_CELL / per_cell) ** (1.0 / dims), min_cell)
-    full = max(spans) * 2 + 1e-9
-
-    deltas = [sum(o * _CELL_BASE**i for i, o in enumerate(off)) for off in itertools.product((-1, 0, 1), repeat=dims)]
-    results = None
-    pending = cut_lineage(qkeys.withColumn("__box", _into_box(F.col("__v"), lo, hi, dims))
-                          .withColumn("__off", _distance(F.col("__v"), F.col("__box"), dims)))
+    number = (F.col(group).cast("long") if group else F.lit(-1).cast("long")).alias("__g")
+    q = queries.select("qid", F.col("vec").alias("__v"), number)
+    distinct = _collapse_candidates(cands.select("cid", F.col("vec").alias("__v"), number), keep).persist()
+    n = distinct.count()
+    if not n:
+        distinct.unpersist()
+        return queries.limit(0).selectExpr("qid", "1 as rank", "cast(null as long) as cid", "0d as distance")
+    tree, celled = _build_cells(distinct, n)
+    distinct.unpersist()
+    # one exact long id per distinct query (fixed by the checkpoint)
+    asked = cut_lineage(q.select("__v", "__g").distinct().withColumn("__qk", F.monotonically_increasing_id()).withColumn("cell", _cell_column(tree)))
+
+    height, pending, found = 0, asked, None
     while True:
-        covers_all = cell >= full
-        cgrid = cvec.select(_cell_id(F.col("__v"), lo, cell, dims).alias("__cell"), F.col("__v").alias("__cv"),
-                            "cids", *(["__cg"] if group else []))
-        own = pending.select("__qk", "__off", F.col("__v").alias("__qv"), *([group] if group else []),
-                             _cell_id(F.col("__box"), lo, cell, dims).alias("__own"), F.explode(F.lit(deltas)).alias("__step"))
-        qgrid = own.withColumn("__cell", F.col("__own") + F.col("__step")).drop("__own", "__step")
-        pairs = qgrid.join(cgrid, "__cell")
-        if group:
-            pairs = pairs.filter(F.col(group) != F.col("__cg"))
-        pairs = pairs.select(
-            "__qk", "__off", F.round(_distance(F.col("__qv"), F.col("__cv"), dim), 9).alias("distance"),
-            F.explode("cids").alias("cid"),
-        )
-        w = Window.partitionBy("__qk").orderBy("distance", "cid")
-        top = pairs.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= keep)
-        top = top.persist()
-        stats = top.groupBy("__qk").agg(F.count("*").alias("__n"), F.max("distance").alias("__dk"), F.first("__off").alias("__off"))
-        ok = stats if covers_all else stats.filter((F.col("__n") >= keep) & (F.col("__dk") < F.sqrt(F.col("__off") * F.col("__off") + cell * cell) - 1e-9))
-        solved = cut_lineage(top.join(ok.select("__qk"), "__qk", "left_semi").select("__qk", "cid", "distance"))
-        results = solved if results is None else results.unionByName(solved)
-        pending = cut_lineage(pending.join(ok.select("__qk"), "__qk", "left_anti"))
-        top.unpersist()
-        if covers_all or pending.limit(1).count() == 0:
+        near = _search(pending.withColumn("cell", F.explode(_cells_above(tree, height))), celled, keep)
+        tried = cut_lineage(pending.join(near, "__qk", "left").withColumn("__height", F.lit(height)))
+        enough = F.coalesce(F.size("near") >= keep, F.lit(False)) if height < tree.levels else F.lit(True)
+        found = tried.where(enough) if found is None else found.unionByName(tried.where(enough))
+        pending = tried.where(~enough).drop("near", "__height")
+        if height >= tree.levels or pending.isEmpty():
             break
-        cell *= 2.0
-    cvec.unpersist()
-    # back to individual queries; drop the query itself, renumber
-    per_q = q.join(qkeys, qkey_cols).join(results, "__qk")
-    if exclude_self:
-        per_q = per_q.filter(F.col("cid") != F.col("qid"))
-    w = Window.partitionBy("qid").orderBy("distance", "cid")
-    out = per_q.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return out.select("qid", F.col("rank").cast("int"), "cid", "distance")
+        height += CLIMB
+
+    # what is closer than the last neighbour so far may also lie in other cells
+    open_ones = found.where(F.col("__height") < tree.levels).withColumn("__radius", F.element_at("near", -1)["distance"])
+    own, other = (F.expr(f"shiftright({c}, __height)") for c in ("cell", "__other"))
+    beyond = open_ones.withColumn("__other", F.explode(_cells_within(tree))).where(own != other)
+    more = _search(beyond.select("__qk", "__v", "__g", F.col("__other").alias("cell")), celled, keep).withColumnRenamed("near", "__more")
+    merged = F.slice(F.array_sort(F.concat("near", F.coalesce("__more", F.array().cast("array<struct<distance: double, cid: long>>")))), 1, keep)
+    solved = found.join(more, "__qk", "left").select("__v", "__g", merged.alias("near"))
+    # back to individual queries; drop the query itself
+    others = F.filter("near", lambda n: n["cid"] != F.col("qid")) if exclude_self else F.col("near")
+    return (q.join(solved, ["__v", "__g"]).select("qid", F.posexplode(F.slice(others, 1, k)).alias("at", "n"))
+            .select("qid", (F.col("at") + 1).cast("int").alias("rank"), F.col("n.cid").alias("cid"), F.col("n.distance").alias("distance")))
 
 
 def vote(neighbors: DataFrame, labels: DataFrame, ks, tie: str = "nearest", class_order=None) -> DataFrame:
