@@ -29,9 +29,9 @@ MOST_BITS = 1 << 27
 #: A first word with so many phrases gets a hash container of its own.
 BURST = 20_000
 #: Phrases that a task's trie holds before it spills its largest subtrees.
-HELD = 1_000_000
+HELD = 400_000
 #: Words that are counted at a time, and words that a task remembers.
-PORTION, KNOWN = 500_000, 1_000_000
+PORTION, KNOWN = 250_000, 1_000_000
 
 BREAK = b"\xff"
 _FOLD = bytearray(range(256))
@@ -222,6 +222,13 @@ class PhraseCounter:
 COUNTS = "lang binary, phrase binary, n long"
 
 
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
+    """Language and text of each row, of which few are in memory twice."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 200):
+            yield from zip(*(c.to_pylist() for c in batch.slice(at, 200).columns))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of every word by language; the empty phrase counts all of them."""
     counts: dict[bytes, Counter] = {}
@@ -233,11 +240,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.binary()), pa.array(n.keys(), pa.binary()), pa.array(n.values(), pa.int64())], names=["lang", "phrase", "n"])
         counts.clear()
 
-    for batch in batches:
-        for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-            counts.setdefault(lang, Counter()).update(split_words(text))
-            if sum(map(len, counts.values())) > HELD:
-                yield from run()
+    for lang, text in _rows_of(batches):
+        counts.setdefault(lang, Counter()).update(split_words(text))
+        if sum(map(len, counts.values())) > HELD:
+            yield from run()
     yield from run()
 
 
@@ -266,9 +272,8 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     def counted(frequent: FrequentPhrases, pairs: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counter = PhraseCounter(frequent, pairs)
-            for batch in batches:
-                for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                    yield from counter.read(lang, text)
+            for lang, text in _rows_of(batches):
+                yield from counter.read(lang, text)
             yield from counter.count(most=0)
 
         return _frequent(texts.mapInArrow(run, COUNTS), least)
