@@ -1,3 +1,4 @@
+import math
 import os
 import random
 import zlib
@@ -5,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -186,15 +188,60 @@ def test_any_words_of_a_benchmark_passage_may_be_replaced(spark):
 def test_languages_are_told_apart_on_held_out_texts(spark):
     rng = random.Random(6)
     words = {"xa": ["kalo", "mira", "tuno", "sela"], "xb": ["schrum", "braft", "klunst", "dwirk"]}
-    docs = [(i, " ".join(rng.choice(words[k]) for _ in range(rng.choice([2, 40]))), k) for i, k in enumerate(["xa", "xb"] * 60)]
-    docs += [(1000, None, "xa"), (1001, "123 !", None), (1002, "", "xb")]
+    docs = [(i, " ".join(rng.choice(words[k]) for _ in range(rng.choice([2, 60]))), k) for i, k in enumerate(["xa", "xb"] * 90)]
+    noise = "".join(chr(rng.randint(0x4E00, 0x9FFF)) for _ in range(300))
+    docs += [(1000, None, "xa"), (1001, "123 !", None), (1002, "", "xb"), (1003, noise, None)]
     df = language_id.held_out(spark.createDataFrame(docs, "doc_id long, text string, lang string"))
     rows = language_id.predict(df.withColumn("score", F.lit("clash")), language_id.fit(df.where("not held_out"))).collect()
-    assert all(r.lang_pred == r.lang for r in rows if r.doc_id < 1000) and all(0 <= r.score <= 1 for r in rows)
-    assert [r.lang_pred for r in rows if r.doc_id >= 1000] == ["und"] * 3
+    assert all(r.lang_pred == r.row.lang and not r.strange for r in rows if r.row.doc_id < 1000) and all(0 <= r.score <= 1 for r in rows)
+    assert [(r.lang_pred, r.strange) for r in rows if 1000 <= r.row.doc_id < 1003] == [("und", False)] * 3
+    assert [r.strange for r in rows if r.row.doc_id == 1003] == [True]
     assert language_id.predict(df, language_id.fit(df.limit(0))).select("lang_pred").distinct().collect()[0][0] == "und"
 
 
+def plain_code_length(seen, text):
+    """Bits of a text after the texts ``seen``, one byte at a time with growing escapes."""
+    counts, pad = defaultdict(lambda: defaultdict(int)), b" " * language_id.ORDER
+    for data in seen:
+        data = pad + data
+        for i in range(len(pad), len(data)):
+            for k in range(len(pad) + 1):
+                counts[data[i - k:i]][data[i]] += 1
+    bits, data = 0.0, pad + text
+    for i in range(len(pad), len(data)):
+        for k in range(len(pad), -1, -1):
+            after = counts.get(data[i - k:i], {})
+            total = sum(after.values()) + len(after)
+            if data[i] in after:
+                bits -= math.log2(after[data[i]] / total)
+                break
+            bits -= math.log2(len(after) / total) if after else 0
+        else:
+            bits += 8
+    return bits
+
+
+def test_code_lengths_match_a_plain_version(monkeypatch):
+    rng = random.Random(9)
+    make = lambda letters: "".join(rng.choices(letters, k=rng.choice([0, 1, 3, 90]))).encode()
+    seen = [[make("ab é中"), make("ab é中"), make("abc")], [make("bcd 1"), make("cdé")]]
+    parts = []
+    for lang, texts in enumerate(seen):
+        for _, strings in language_id._blocks(pa.array([t.decode() for t in texts])):
+            parts += [(s, lang) for s in strings.tolist()]
+    strings = np.unique(np.array([s for s, _ in parts], np.uint64))
+    counts = np.zeros((len(strings), 2))
+    for s, lang in parts:
+        counts[np.searchsorted(strings, np.uint64(s)), lang] += 1
+    coder = language_id.Coder(language_id.Model(["x", "y"], language_id.build_levels(strings, counts)))
+    texts = [make("abcdé中 1z") for _ in range(60)]
+    for size in (language_id.BLOCK_BYTES, 7):
+        monkeypatch.setattr(language_id, "BLOCK_BYTES", size)
+        bits, sizes = coder.text_bits(pa.array([t.decode() for t in texts]))
+        assert sizes.tolist() == [len(t) for t in texts]
+        assert bits == pytest.approx(np.array([[plain_code_length(s, t) for s in seen] for t in texts]), rel=1e-5)
+
+
 def test_fingerprints_recover_the_difference(spark):
     rng = np.random.default_rng(3)
     common, a, b = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (500, 6, 4))

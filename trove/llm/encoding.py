@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from trove.llm.held import held
+
 CACHED_PIECES = 600_000
 #: Characters of text that are cut into pieces at a time.
 PORTION = 4_000_000
@@ -174,12 +176,6 @@ class OffsetEncoder(Encoder):
         return [np.frombuffer(joined, dtype="<u4").reshape(-1, 2).astype(np.int64) for joined in self.encode(texts)]
 
 
-_encoders: dict[tuple[str, int], Encoder] = {}
-
-
 def encoder(kind: type, definition: str) -> Encoder:
     """The worker's encoder for a definition, kept from task to task."""
-    key = (kind.__name__, hash(definition))
-    if key not in _encoders:
-        _encoders[key] = kind(definition)
-    return _encoders[key]
+    return held((kind.__name__, definition), lambda: kind(definition))

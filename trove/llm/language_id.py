@@ -11,157 +11,221 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trove.llm.texthash import text_bytes
+from trove.llm.held import held
+from trove.llm.texthash import mix64, text_bytes
 from trove.session import read_table
 
-#: Longest context in bytes, and symbols told apart; rarer bytes share one symbol.
-ORDER, SYMBOLS = 3, 48
+#: Longest context in bytes.
+ORDER = 4
 #: About so many texts of each language are learned from.
 TRAINING_TEXTS = 3000
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
+#: Texts are strange when their best code needs this many times the bits of nearly all labelled texts.
+STRANGE, NEARLY_ALL = 1.25, 0.999
+#: Shorter texts are never strange: a few rare words decide their code length.
+LEAST_CHARS = 200
 
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] = _FOLD[97:123]
 
 
+@dataclass
+class Level:
+    """What was seen after contexts of one length, in any language; one column for each language.
+
+    ``strings``: sorted contexts, each with the byte after it (last byte lowest);
+    ``bits``: their code lengths.  ``contexts`` and ``escapes``: the contexts
+    alone, and the bits that lead from there to the next shorter context.
+    """
+
+    strings: np.ndarray
+    bits: np.ndarray
+    contexts: np.ndarray
+    escapes: np.ndarray
+
+
 @dataclass
 class Model:
-    """Frozen statistics: symbol of each byte, and per language the counts of (context, symbol)."""
+    """Frozen statistics of each language, from the longest contexts to none, and the most bits a byte that known texts need."""
 
     languages: list[str]
-    symbol_of: np.ndarray
-    seen: list[tuple[np.ndarray, np.ndarray]]
-
-
-def _contexts(data: np.ndarray, starts: np.ndarray, symbol_of: np.ndarray, before: np.ndarray) -> np.ndarray:
-    """Index of (context, symbol) at every byte; a text starts as if after blanks."""
-    blank = symbol_of[32]
-    s = symbol_of[np.concatenate([before, data])].astype(np.int64)
-    index = s[ORDER:].copy()
-    for k in range(1, ORDER + 1):
-        previous = s[ORDER - k:len(s) - k].copy()
-        for m in range(k):
-            at = starts + m
-            # positions less than k bytes into their text look back beyond its start
-            at = at[(at < len(data)) & (at < np.append(starts[1:], len(data)))]
-            previous[at] = blank
-        index += previous * SYMBOLS ** k
-    return index
-
-
-def _blocks(texts: pa.Array, symbol_of: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Owner text and (context, symbol) index of every byte, block by block."""
+    levels: list[Level]
+    most_bits: float = np.inf
+
+
+def build_levels(strings: np.ndarray, counts: np.ndarray) -> list[Level]:
+    """Code lengths from the counts of all strings of ``ORDER`` + 1 bytes (one column of counts for each language).
+
+    A byte seen after a context is coded by its share there; else an escape,
+    weighted by the number of different bytes seen, leads to the next shorter
+    context, and at last to equal shares of all 256 values.
+    """
+    levels: list[Level] = []
+    for order in range(ORDER + 1):
+        mask = np.uint64((1 << 8 * (order + 1)) - 1)
+        seen, at = np.unique(strings & mask, return_inverse=True)
+        n = np.stack([np.bincount(at, weights=c, minlength=len(seen)) for c in counts.T], axis=1)
+        contexts, at = np.unique(seen >> np.uint64(8), return_inverse=True)
+        sums = lambda x: np.stack([np.bincount(at, weights=c, minlength=len(contexts)) for c in x.T], axis=1)
+        kinds = sums(n > 0)
+        total = sums(n) + kinds
+        # a context that a language never saw costs it nothing
+        escape = np.where(total > 0, kinds, 1) / np.maximum(total, 1)
+        shorter = np.full(n.shape, 8.0)
+        if levels:
+            # the string was seen after the shorter context too
+            shorter = levels[-1].bits[np.searchsorted(levels[-1].strings, seen & (mask >> np.uint64(8)))]
+        bits = np.where(n > 0, -np.log2(np.maximum(n, 1) / np.maximum(total[at], 1)), shorter - np.log2(escape[at]))
+        levels.append(Level(seen, bits.astype(np.float32), contexts, -np.log2(escape).astype(np.float32)))
+    return levels[::-1]
+
+
+class _Places:
+    """Finds keys by hashing; a quarter of the slots is used at most."""
+
+    def __init__(self, keys: np.ndarray):
+        self.mask = np.uint64((1 << (4 * len(keys) + 4).bit_length()) - 1)
+        self.slot, self.keys = np.full(int(self.mask) + 1, -1, dtype=np.int32), keys
+        at, left = mix64(keys) & self.mask, np.arange(len(keys))
+        while len(left):
+            free = self.slot[at[left]] < 0
+            self.slot[at[left[free]]] = left[free]
+            left = left[self.slot[at[left]] != left]
+            at[left] = (at[left] + np.uint64(1)) & self.mask
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The index of each wanted key, or -1."""
+        at = mix64(wanted) & self.mask
+        found = self.slot[at]
+        open_ones = np.flatnonzero((found >= 0) & (self.keys[found] != wanted))
+        while len(open_ones):
+            at[open_ones] = (at[open_ones] + np.uint64(1)) & self.mask
+            found[open_ones] = now = self.slot[at[open_ones]]
+            open_ones = open_ones[(now >= 0) & (self.keys[now] != wanted[open_ones])]
+        return found
+
+
+class Coder:
+    """Adds up code lengths under the statistics of every language."""
+
+    def __init__(self, model: Model):
+        self.levels = [(_Places(x.strings), x.bits, _Places(x.contexts), x.escapes) for x in model.levels]
+        self.languages = len(model.languages)
+
+    def bits(self, strings: np.ndarray) -> np.ndarray:
+        """Bits of the last byte of each string, one column for each language."""
+        out = np.zeros((len(strings), self.languages), dtype=np.float32)
+        left = np.arange(len(strings))
+        for order, (places, bits, contexts, escapes) in zip(range(ORDER, -1, -1), self.levels):
+            wanted = strings[left] & np.uint64((1 << 8 * (order + 1)) - 1)
+            found = places.find(wanted)
+            known = found >= 0
+            out[left[known]] += bits[found[known]]
+            left, wanted = left[~known], wanted[~known]
+            if not len(left):
+                return out
+            found = contexts.find(wanted >> np.uint64(8))
+            out[left[found >= 0]] += escapes[found[found >= 0]]
+        out[left] += 8
+        return out
+
+    def text_bits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Bits of each whole text by language, and its bytes."""
+        total, sizes = np.zeros((len(texts), self.languages)), np.zeros(len(texts), dtype=np.int64)
+        for owner, strings in _blocks(texts):
+            cuts = np.flatnonzero(np.diff(owner, prepend=-1))
+            total[owner[cuts]] += np.add.reduceat(self.bits(strings), cuts, axis=0, dtype=np.float64)
+            sizes += np.bincount(owner, minlength=len(texts))
+        return total, sizes
+
+
+def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Owner text of every byte, and the byte with the ``ORDER`` bytes before it, block by block; a text starts as if after blanks."""
     data, offsets = text_bytes(texts)
     for at in range(0, len(data), BLOCK_BYTES):
-        block = data[at:at + BLOCK_BYTES]
-        before = np.full(ORDER, 32, dtype=np.uint8)
-        tail = data[max(0, at - ORDER):at]
-        before[ORDER - len(tail):] = tail
-        # starts up to ORDER bytes back still cut contexts off
-        starts = np.unique(offsets[:-1][(offsets[:-1] >= at) & (offsets[:-1] < at + len(block))]) - at
-        owner = np.searchsorted(offsets, np.arange(at, at + len(block)), side="right") - 1
-        yield owner, _contexts(block, starts, symbol_of, before)
-
-
-def code_lengths(model: Model) -> np.ndarray:
-    """Bits of every symbol after every context, one row per language.
-
-    A symbol seen after the longest context is coded by its share there; else an
-    escape, weighted by the number of different symbols seen, leads to the next
-    shorter context, and at last to equal shares.
-    """
-    out = np.empty((len(model.languages), SYMBOLS ** (ORDER + 1)), dtype=np.float32)
-    for language, (index, count) in enumerate(model.seen):
-        share = np.full(SYMBOLS, 1 / SYMBOLS)
-        for order in range(ORDER + 1):
-            cells = SYMBOLS ** (order + 1)
-            n = np.bincount(index % cells, weights=count, minlength=cells).reshape(-1, SYMBOLS)
-            kinds = (n > 0).sum(axis=1, keepdims=True)
-            total = n.sum(axis=1, keepdims=True) + kinds
-            shorter = share.reshape(-1, SYMBOLS) if order else share.reshape(1, SYMBOLS)
-            shorter = np.tile(shorter, (len(n) // len(shorter), 1))
-            share = np.where(total == 0, shorter, np.where(n > 0, n, kinds * shorter) / np.maximum(total, 1)).reshape(-1)
-        out[language] = -np.log2(share)
-    return out
+        earlier = data[max(0, at - ORDER):at]
+        block = _FOLD[np.concatenate([np.full(ORDER - len(earlier), 32, np.uint8), earlier, data[at:at + BLOCK_BYTES]])].astype(np.uint64)
+        strings = block[ORDER:].copy()
+        in_block = np.clip(offsets, at, at + len(strings))
+        place = np.arange(at, at + len(strings)) - np.repeat(offsets[:-1], np.diff(in_block))
+        for k in range(1, ORDER + 1):
+            strings |= np.where(place < k, np.uint64(32), block[ORDER - k:len(block) - k]) << np.uint64(8 * k)
+        yield np.repeat(np.arange(len(offsets) - 1), np.diff(in_block)), strings
 
 
 def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
     """Count byte contexts by language over a bounded sample of ``labelled`` (``text``, ``lang``).
 
     About ``texts`` texts of each language are read whole, chosen by a hash of the
-    text; the counts that reach the driver are bounded by the number of contexts.
+    text; the counts that reach the driver are those of this sample.  A second
+    sample of the same size shows how many bits a byte other texts of these
+    languages need; see :func:`predict`.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return Model([], np.zeros(256, np.uint8), [])
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, texts / sizes[k]))])
+        return Model([], [])
+    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(0.8, texts / sizes[k]))])[F.col("lang")]
     place = F.create_map(*[F.lit(x) for i, k in enumerate(languages) for x in (k, i)])
     lot = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    sample = rows.where(lot < share[F.col("lang")]).select("text", place[F.col("lang")].alias("lang"))
-
-    def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256, dtype=np.int64)
-        for batch in batches:
-            total += np.bincount(_FOLD[text_bytes(batch.column(0))[0]], minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(total)], names=["byte", "n"])
-
-    common = sample.mapInArrow(count_bytes, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).where("n > 0 and byte <> 32").collect()
-    ranked = [32] + [r["byte"] for r in sorted(common, key=lambda r: (-r["n"], r["byte"]))][:SYMBOLS - 2]
-    symbol_of = np.full(256, SYMBOLS - 1, dtype=np.uint8)
-    symbol_of[ranked] = np.arange(len(ranked))
-    symbol_of = symbol_of[_FOLD]
 
     def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang = batch.column(1).to_numpy()
-            for owner, index in _blocks(batch.column(0), symbol_of):
-                key, n = np.unique(lang[owner] * SYMBOLS ** (ORDER + 1) + index, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(n)], names=["key", "n"])
-
-    counts = sample.select("text", F.col("lang").cast("long")).mapInArrow(count_contexts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
-    key, n = (counts.column(c).to_numpy() for c in ("key", "n"))
-    lang, index = np.divmod(key, SYMBOLS ** (ORDER + 1))
-    return Model(languages, symbol_of, [(index[lang == i].astype(np.int32), n[lang == i].astype(np.int32)) for i in range(len(languages))])
+            lang = batch.column(1).to_numpy().astype(np.uint64)
+            for owner, strings in _blocks(batch.column(0)):
+                key, n = np.unique(strings | lang[owner] << np.uint64(8 * (ORDER + 1)), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+    sample = rows.where(lot < share).select("text", place[F.col("lang")].cast("long").alias("lang"))
+    counts = sample.mapInArrow(count_contexts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    key, n = counts.column("key").to_numpy().view(np.uint64), counts.column("n").to_numpy()
+    strings, at = np.unique(key & np.uint64((1 << 8 * (ORDER + 1)) - 1), return_inverse=True)
+    table = np.zeros((len(strings), len(languages)))
+    table[at, (key >> np.uint64(8 * (ORDER + 1))).astype(np.int64)] = n
+    model = Model(languages, build_levels(strings, table))
+    others = coded(rows.where((lot >= share) & (lot < share * 2)).where(F.char_length("text") >= LEAST_CHARS).select("text"), model)
+    usual = others.agg(F.percentile_approx("bits_per_byte", NEARLY_ALL, 10_000)).head()[0]
+    return Model(languages, model.levels, usual * STRANGE if usual is not None else np.inf)
+
+
+def coded(docs: DataFrame, model: Model) -> DataFrame:
+    """Replace ``text`` by ``language`` (the best one's number), ``score`` and ``bits_per_byte``; other columns stay."""
+    name = hash((tuple(model.languages), *(x.strings.tobytes() for x in model.levels)))
+    at = docs.columns.index("text")
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = held(("language", name), lambda: Coder(model))
+        for batch in batches:
+            bits, sizes = coder.text_bits(batch.column(at))
+            score = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
+            columns = [c for i, c in enumerate(batch.columns) if i != at]
+            found = [pa.array(bits.argmin(axis=1).astype(np.int32)), pa.array(score), pa.array(bits.min(axis=1) / np.maximum(sizes, 1))]
+            yield pa.RecordBatch.from_arrays(columns + found, names=schema.names)
 
-_tables: dict[int, np.ndarray] = {}
+    added = [T.StructField(n, t) for n, t in (("language", T.IntegerType()), ("score", T.DoubleType()), ("bits_per_byte", T.DoubleType()))]
+    schema = T.StructType([f for f in docs.schema.fields if f.name != "text"] + added)
+    return docs.mapInArrow(run, schema)
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to every row of ``docs``, judged by its whole ``text``.
-
-    The language whose contexts code the text in the fewest bits wins; ``score``
-    is its probability if all were equally likely before.  A text without a
-    letter (or null, or any text if nothing was learned) is ``und`` with score 0.
-    Columns with these names are replaced, all others stay.
+    """Name the language of every row of ``docs`` by its whole ``text``.
+
+    Returns ``row`` (all columns of ``docs``), ``lang_pred``, ``score`` and
+    ``strange``.  The language whose contexts code the text in the fewest bits
+    wins; ``score`` is its probability if all were equally likely before.  A text
+    without a letter (or null, or any text if nothing was learned) is ``und`` with
+    score 0.  ``strange``: even the best language needs far more bits than nearly
+    all labelled texts do, so the text is noise or in a language not learned; texts
+    of under ``LEAST_CHARS`` characters never are.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash((tuple(model.languages), *(x.tobytes() for pair in model.seen for x in pair)))
-        if key not in _tables:
-            _tables.clear()
-            _tables[key] = code_lengths(model)
-        for batch in batches:
-            bits = np.zeros((len(model.languages), batch.num_rows))
-            for owner, index in _blocks(batch.column("text"), model.symbol_of):
-                first = owner[0]
-                for k, table in enumerate(_tables[key]):
-                    part = np.bincount(owner - first, weights=table[index])
-                    bits[k, first:first + len(part)] += part
-            best = bits.argmin(axis=0)
-            score = 1 / np.exp2(np.maximum(bits.min(axis=0) - bits, -1000)).sum(axis=0)
-            names = pa.array(model.languages).take(pa.array(best))
-            yield pa.RecordBatch.from_arrays([*batch.columns, names, pa.array(score)], names=[*batch.schema.names, "lang_pred", "score"])
-
-    docs = docs.drop("lang_pred", "score")
+    letter = F.coalesce(F.col("row.text").cast("string").rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
-        return docs.select("*", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
-    schema = T.StructType([*docs.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    found = docs.mapInArrow(run, schema)
-    letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return (found.withColumn("lang_pred", F.when(letter, F.col("lang_pred")).otherwise("und"))
-            .withColumn("score", F.when(letter, F.col("score")).otherwise(0.0)))
+        return docs.select(F.struct("*").alias("row"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("strange"))
+    found = coded(docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text")), model)
+    language = F.get(F.array(*map(F.lit, model.languages)), F.col("language"))
+    return found.select("row", F.when(letter, language).otherwise("und").alias("lang_pred"), F.when(letter, F.col("score")).otherwise(0.0).alias("score"),
+                        F.coalesce((F.col("bits_per_byte") > model.most_bits) & (F.char_length("row.text") >= LEAST_CHARS), F.lit(False)).alias("strange"))
 
 
 def held_out(docs: DataFrame) -> DataFrame:
@@ -173,4 +237,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document of the whole table."""
     docs = read_table(spark, folder, "documents")
     model = fit(held_out(docs.select("doc_id", "text", "lang")).where("not held_out"))
-    return held_out(predict(docs.select("doc_id", "text"), model)).select("doc_id", "held_out", "lang_pred", "score")
+    found = predict(docs.select("doc_id", "text"), model)
+    return held_out(found.select("row.doc_id", "lang_pred", "score")).select("doc_id", "held_out", "lang_pred", "score")

@@ -112,14 +112,15 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     they are, except that a cut text has its own ``n_chars``.  ``doc_id`` must be
     unique; documents without it are left out.
     """
-    uses = mix.where("taken > 0").select(
-        F.col("doc_id").alias("mixed_id"),
-        F.explode(F.expr("transform(sequence(1, cast(ceil(taken / size) as int)), k -> struct(size as size, least(size, taken - (k - 1) * size) as words))")).alias("use"))
-    part = F.col("use.words") < F.col("use.size")
-    used = docs.join(uses, F.col("doc_id") == F.col("mixed_id")).withColumn("text", F.when(part, first_words(F.col("text"), F.col("use.words"))).otherwise(F.col("text")))
+    # all columns of the documents lie in one, so that their names cannot clash
+    uses = mix.where("taken > 0").select("doc_id", "size", F.explode(F.expr("transform(sequence(1, cast(ceil(taken / size) as int)), k -> least(size, taken - (k - 1) * size))")).alias("words"))
+    used = docs.select(F.col("doc_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")).join(uses, "doc_id")
+    part = F.col("words") < F.col("size")
+    text = F.when(part, first_words(F.col("doc.text"), F.col("words"))).otherwise(F.col("doc.text"))
+    new = {"text": text}
     if "n_chars" in docs.columns:
-        used = used.withColumn("n_chars", F.when(part, F.char_length("text").cast("long")).otherwise(F.col("n_chars")))
-    return used.select(*docs.columns)
+        new["n_chars"] = F.when(part, F.char_length(text).cast("long")).otherwise(F.col("doc.n_chars"))
+    return used.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
