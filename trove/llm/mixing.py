@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trove.session import read_table
+from trove.session import cut_lineage, read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 16
@@ -80,6 +80,8 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float = 1.5, most: i
     sized = docs.select("doc_id", source.alias("source"), no_source.alias("no_source"),
                         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                         F.xxhash64(F.lit(seed), "doc_id").alias("lot"))
+    # words are counted once; all steps read these narrow rows
+    sized = cut_lineage(sized)
     name = ["no_source", "source"]
     sources = sized.groupBy(*name).agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows"))
     planned = targets(sources, weights, share, most)

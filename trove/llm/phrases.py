@@ -29,7 +29,7 @@ MOST_BITS = 1 << 27
 #: A first word with so many phrases gets a hash container of its own.
 BURST = 20_000
 #: Phrases that a task's trie holds before it spills its largest subtrees.
-HELD = 400_000
+HELD = 600_000
 #: Words that are counted at a time, and words that a task remembers.
 PORTION, KNOWN = 250_000, 1_000_000
 
@@ -215,11 +215,17 @@ class PhraseCounter:
         words = pa.array(self.words, pa.binary())
         parts = [words.take(pa.array(phrases[:, k], mask=phrases[:, k] == 0)) for k in range(self.width)]
         phrase = pc.binary_join_element_wise(*parts, b" ", null_handling="skip")
-        run = pa.table({"lang": pa.array(self.langs, pa.binary()).take(pa.array(phrases[:, 0])), "phrase": phrase, "n": counts})
-        yield from run.sort_by([("lang", "ascending"), ("phrase", "ascending")]).to_batches(max_chunksize=100_000)
+        lang = pa.array(self.langs, pa.binary()).take(pa.array(phrases[:, 0]))
+        yield from sorted_run(lang, phrase, pa.array(counts))
 
 
-COUNTS = "lang binary, phrase binary, n long"
+def sorted_run(lang: pa.Array, phrase: pa.Array, counts: pa.Array) -> list[pa.RecordBatch]:
+    """Counts by ``key``, the language and the phrase with a zero byte between them, in ascending order."""
+    key = pc.binary_join_element_wise(lang, phrase, b"\0")
+    return pa.table({"key": key, "n": counts}).sort_by("key").to_batches(max_chunksize=100_000)
+
+
+COUNTS = "key binary, n long"
 
 
 def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
@@ -237,7 +243,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, n in counts.items():
             del n[BREAK], n[b""]
             n[b""] = n.total()
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n), pa.binary()), pa.array(n.keys(), pa.binary()), pa.array(n.values(), pa.int64())], names=["lang", "phrase", "n"])
+            yield from sorted_run(pa.array([lang] * len(n), pa.binary()), pa.array(n.keys(), pa.binary()), pa.array(n.values(), pa.int64()))
         counts.clear()
 
     for lang, text in _rows_of(batches):
@@ -250,11 +256,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _frequent(runs: DataFrame, least: int) -> DataFrame:
     """Merge the tasks' counts and keep phrases with at least ``least`` occurrences, and the totals.
 
-    Phrases with the same first three words meet in one partition.
+    The runs are dealt out by language and first word, so that neighbours in a
+    run stay together and take little room; the phrases of each first word go to
+    eight partitions.
     """
-    prefix = F.xxhash64("lang", F.substring_index(F.col("phrase").cast("string"), " ", MOST_WORDS - 1))
-    merged = runs.withColumn("prefix", prefix).repartition("prefix").groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n"))
-    return cut_lineage(merged.where((F.col("n") >= least) | (F.col("phrase") == F.lit(b""))).drop("prefix"))
+    prefix = F.crc32(F.substring_index(F.col("key").cast("string"), " ", 1).cast("binary")) * 8 + F.crc32("key") % 8
+    merged = runs.withColumn("prefix", prefix).repartition("prefix").groupBy("prefix", "key").agg(F.sum("n").alias("n"))
+    # a word may hold a zero byte, the name of a language does not
+    lang = F.substring_index(F.col("key").cast("string"), "\0", 1)
+    phrase = F.substring(F.col("key"), F.octet_length(lang) + 2, F.octet_length("key"))
+    named = merged.select(lang.cast("binary").alias("lang"), phrase.alias("phrase"), "n")
+    return cut_lineage(named.where((F.col("n") >= least) | (F.col("phrase") == F.lit(b""))))
 
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
@@ -266,7 +278,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
     parted by spaces and tabs; no phrase reaches over a mark of ``.,;:!?`` or a
     line break, nor from one row to the next.  Repeated rows count each time.
     """
-    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).cast("binary").alias("lang"),
+    texts = docs.select(F.replace(F.coalesce(F.col("lang").cast("string"), F.lit("und")), F.lit("\0"), F.lit("")).cast("binary").alias("lang"),
                         F.col("text").cast("string").cast("binary").alias("text")).where("text is not null")
 
     def counted(frequent: FrequentPhrases, pairs: bool) -> DataFrame:
