@@ -295,3 +295,86 @@ class Optimizer:
         else:
             raise ValueError(f"unknown optimizer {self.kind!r}")
         return Params(*new)
+
+
+def _train_group(shapes: list[tuple], optimizer: str, lr: float, epoch: int, state: list[np.ndarray], x: np.ndarray, y: np.ndarray, batch: np.ndarray):
+    """Train a copy of the shared state on the batches of one group, in order.
+
+    Returns the new state and the sums over batches of their mean loss and accuracy before the update.
+    """
+    params, step = Params(*(w.copy() for w in state[:4])), Optimizer(optimizer, lr)
+    if optimizer == "adam":
+        step.m, step.v = [m.copy() for m in state[4:8]], [v.copy() for v in state[8:]]
+    loss = accuracy = 0.0
+    for b in np.unique(batch):
+        part = batch == b
+        sums = _totals(x[part], y[part], np.ones(part.sum(), dtype=bool), params)
+        n = sums[0]
+        loss, accuracy = loss + sums[1] / n, accuracy + sums[2] / n
+        grads = [g.reshape(s) for g, s in zip(np.split(sums[6:] / n, np.cumsum([math.prod(s) for s in shapes])[:-1]), shapes)]
+        params = step.step(params, grads, epoch + 1)
+    return [*params.arrays(), *(step.m or []), *(step.v or [])], loss, accuracy
+
+
+def train_groups(groups: DataFrame, states: dict[str, list[np.ndarray]], epoch: int, lr: float) -> dict[str, tuple]:
+    """One epoch of several optimizers: every group of batches trains on its own, side by side.
+
+    ``groups``: ``grp, batch, label, pixels``.  Returns per optimizer the average
+    of the groups' states, weighted by images, and the mean loss and accuracy of
+    the batches.  Groups are added up in lanes, so that neither a task nor the
+    driver receives one state per group.
+    """
+    bc = groups.sparkSession.sparkContext.broadcast(states)
+
+    def train(pdf: pd.DataFrame) -> pd.DataFrame:
+        # rows arrive in any order; sums must not depend on it
+        pdf = pdf.sort_values(["batch", "place"])
+        (x, y), batch = _batch_arrays(pdf), pdf["batch"].to_numpy()
+        out = []
+        for name, state in bc.value.items():
+            new, loss, accuracy = _train_group([w.shape for w in state[:4]], name, lr, epoch, state, x, y, batch)
+            sums = np.concatenate([[len(y), len(np.unique(batch)), loss, accuracy], *(len(y) * w.ravel() for w in new)])
+            out.append((name, int(math.isqrt(int(pdf["grp"].iloc[0]))), sums.tobytes()))
+        return pd.DataFrame(out, columns=["optimizer", "lane", "sums"])
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(b) for b in sorted(pdf["sums"]))
+        return pd.DataFrame({"optimizer": pdf["optimizer"][:1], "lane": pdf["lane"][:1], "sums": [total.tobytes()]})
+
+    schema = "optimizer string, lane int, sums binary"
+    rows = groups.groupBy("grp").applyInPandas(train, schema).groupBy("optimizer", "lane").applyInPandas(add, schema).collect()
+    bc.unpersist()
+    out = {}
+    for name, state in states.items():
+        total = sum(np.frombuffer(r["sums"]) for r in sorted(rows) if r["optimizer"] == name)
+        images, batches, loss, accuracy = total[:4]
+        parts = np.split(total[4:] / images, np.cumsum([w.size for w in state])[:-1])
+        out[name] = [p.reshape(w.shape) for p, w in zip(parts, state)], loss / batches, accuracy / batches
+    return out
+
+
+def train_parallel(images: DataFrame, batches: DataFrame, start: Params, optimizers: list[str], epochs: int,
+                   lr: float = 0.001, group_batches: int = 8):
+    """Train on mini-batches in parallel: groups of batches start each epoch from shared weights, which are averaged after it.
+
+    ``images``: ``shard, position, split, label, pixels``; ``batches``: ``epoch,
+    shard, position, batch`` of the 'train' images.  Returns the curves,
+    rows of (optimizer, epoch, mean_loss, mean_accuracy, test_loss, test_accuracy),
+    and the final weights by optimizer.  One job trains all groups of an epoch, and
+    the number of machines changes nothing.  Without training images there are no rows.
+    """
+    train = images.where("split = 'train'").drop("split")
+    test = images.where("split = 'test'").select("split", "label", "pixels")
+    states = {name: start.arrays() + ([np.zeros_like(w) for w in start.arrays() * 2] if name == "adam" else []) for name in optimizers}
+    rows = []
+    if train.isEmpty():
+        return rows, {name: start for name in optimizers}
+    for epoch in range(epochs):
+        dealt = (batches.where(F.col("epoch") == epoch).join(train, ["shard", "position"])
+                 .select(F.floor(F.col("batch") / group_batches).cast("int").alias("grp"), "batch", F.struct("shard", "position").cast("string").alias("place"), "label", "pixels"))
+        found = train_groups(dealt, states, epoch, lr)
+        states = {name: f[0] for name, f in found.items()}
+        for (name, (state, loss, accuracy)), sums in zip(found.items(), full_batch_pass(test, [Params(*s[:4]) for s in states.values()])):
+            n, test_loss, hits = map(float, sums[3:6])
+            rows.append((name, epoch, float(loss), float(accuracy), *((test_loss / n, hits / n) if n else (None, None))))
+    return rows, {name: Params(*state[:4]) for name, state in states.items()}

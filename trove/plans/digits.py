@@ -94,8 +94,28 @@ def train_full_batch(spark: SparkSession, folder: str, epochs: int = 20, lr: flo
     images = digit_images(spark, folder).select("split", "label", "pixels").persist(StorageLevel.MEMORY_AND_DISK)
     rows, params = neural.train_full_batch(images, neural.fixed_params(), ["sgd", "adam"], epochs, lr)
     images.unpersist()
-    out = out_dir or fresh_path(spark, "mlp-full-batch")
-    curves = spark.createDataFrame(rows, "optimizer string, epoch int, loss double, accuracy double, test_loss double, test_accuracy double")
+    names = "loss double, accuracy double, test_loss double, test_accuracy double"
+    return _written(spark, rows, names, params, out_dir or fresh_path(spark, "mlp-full-batch"))
+
+
+def train_parallel(spark: SparkSession, folder: str, epochs: int = 10, batch_size: int = 128, lr: float = 0.001,
+                   seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Curves of the fixed start network, trained on mini-batches in groups of eight that run side by side.
+
+    Weights are shared again after every epoch.  Writes the ``curves`` and the
+    final ``weights`` like :func:`train_full_batch`.
+    """
+    images = digit_images(spark, folder).select("shard", "position", "split", "label", "pixels").persist(StorageLevel.MEMORY_AND_DISK)
+    batches = cut_lineage(sampling.epoch_batches(images.where("split = 'train'").select("shard", "position"), ["shard", "position"], epochs, batch_size, seed))
+    rows, params = neural.train_parallel(images, batches, neural.fixed_params(), ["sgd", "adam"], epochs, lr)
+    images.unpersist()
+    names = "mean_loss double, mean_accuracy double, test_loss double, test_accuracy double"
+    return _written(spark, rows, names, params, out_dir or fresh_path(spark, "mlp-parallel"))
+
+
+def _written(spark: SparkSession, rows: list, names: str, params: dict[str, neural.Params], out: str) -> DataFrame:
+    """Write the curves and final weights of a training run, and return the curves."""
+    curves = spark.createDataFrame(rows, f"optimizer string, epoch int, {names}")
     write_table_csv(curves, f"{out}/curves", single_file=True)
     weights = pd.concat([pd.DataFrame({"optimizer": name, "block": block, "i": range(a.size), "value": a.ravel()})
                          for name, p in params.items() for block, a in zip(("W1", "b1", "W2", "b2"), p.arrays())])
