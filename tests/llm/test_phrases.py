@@ -70,9 +70,11 @@ def test_runs_add_up_when_memory_is_short(monkeypatch, known):
         counter.count = lambda most=100, count=counter.count: count(most)
         runs = [run for lang, text in texts for run in counter.read(lang, text)] + list(counter.count(most=0))
         for run in runs:
-            keys = [tuple(k.split(b"\0", 1)) for k in run.column("key").to_pylist()]
-            assert run.column("key").to_pylist() == sorted(run.column("key").to_pylist())
-            got.update(dict(zip(keys, run.column("n").to_pylist())))
+            for row in run.to_pylist():
+                lang, first = row["head"].split(b"\0", 1)
+                tails = row["tails"].split(b"\n")
+                assert len(tails) == len(row["counts"]) and first
+                got.update({(lang, first + b" " + t): n for t, n in zip(tails, row["counts"])})
         for lang, text in texts:
             for piece in b" ".join(phrases.split_words(text)).split(phrases.BREAK):
                 words = piece.split()

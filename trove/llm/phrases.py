@@ -207,25 +207,32 @@ class PhraseCounter:
             self.trie.add(np.stack([a[four], a[four + 1], a[four + 2], a[four + 3]], axis=1))
         full = sum(map(len, self.numbers.values())) > KNOWN
         if len(self.trie) > most or full:
-            yield from self._sorted_run(*self.trie.spill(0 if full or not most else most // 2, self.width))
+            yield from self._subtrees(*self.trie.spill(0 if full or not most else most // 2, self.width))
         if full:
             self.start_over()
 
-    def _sorted_run(self, phrases: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def _subtrees(self, phrases: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The phrases of each first word as one sorted run, in eight parts by the second word."""
+        part = np.array(self.places)[phrases[:, 1]] & 7
+        order = np.lexsort((phrases[:, 1], part, phrases[:, 0]))
+        phrases, part, counts = phrases[order], part[order], counts[order]
+        cuts = np.flatnonzero(np.diff(phrases[:, 0].astype(np.int64) << 3 | part, prepend=-1))
         words = pa.array(self.words, pa.binary())
-        parts = [words.take(pa.array(phrases[:, k], mask=phrases[:, k] == 0)) for k in range(self.width)]
-        phrase = pc.binary_join_element_wise(*parts, b" ", null_handling="skip")
-        lang = pa.array(self.langs, pa.binary()).take(pa.array(phrases[:, 0]))
-        yield from sorted_run(lang, phrase, pa.array(counts))
+        rest = [words.take(pa.array(phrases[:, k], mask=phrases[:, k] == 0)) for k in range(1, self.width)]
+        first = pa.array(phrases[cuts, 0])
+        tails = pc.binary_join_element_wise(*rest, b" ", null_handling="skip")
+        yield from subtree_rows(pa.array(self.langs, pa.binary()).take(first), words.take(first), part[cuts], np.append(cuts, len(phrases)), tails, counts)
 
 
-def sorted_run(lang: pa.Array, phrase: pa.Array, counts: pa.Array) -> list[pa.RecordBatch]:
-    """Counts by ``key``, the language and the phrase with a zero byte between them, in ascending order."""
-    key = pc.binary_join_element_wise(lang, phrase, b"\0")
-    return pa.table({"key": key, "n": counts}).sort_by("key").to_batches(max_chunksize=100_000)
+def subtree_rows(lang: pa.Array, first: pa.Array, part: np.ndarray, ends: np.ndarray, tails: pa.Array, counts: np.ndarray) -> list[pa.RecordBatch]:
+    """Rows of ``COUNTS``: a language and first word, and what follows it in each phrase, on lines, with the counts."""
+    ends = pa.array(ends, pa.int32())
+    columns = {"head": pc.binary_join_element_wise(lang, first, b"\0"), "part": pa.array(part, pa.int32()),
+               "tails": pc.binary_join(pa.ListArray.from_arrays(ends, tails), b"\n"), "counts": pa.ListArray.from_arrays(ends, pa.array(counts, pa.int64()))}
+    return pa.table(columns).to_batches(max_chunksize=20_000)
 
 
-COUNTS = "key binary, n long"
+COUNTS = "head binary, part int, tails binary, counts array<long>"
 
 
 def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
@@ -243,7 +250,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, n in counts.items():
             del n[BREAK], n[b""]
             n[b""] = n.total()
-            yield from sorted_run(pa.array([lang] * len(n), pa.binary()), pa.array(n.keys(), pa.binary()), pa.array(n.values(), pa.int64()))
+            size = len(n)
+            yield from subtree_rows(pa.array([lang] * size, pa.binary()), pa.array(n.keys(), pa.binary()), np.zeros(size), np.arange(size + 1),
+                                    pa.array([b""] * size, pa.binary()), np.fromiter(n.values(), np.int64, size))
         counts.clear()
 
     for lang, text in _rows_of(batches):
@@ -256,15 +265,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _frequent(runs: DataFrame, least: int) -> DataFrame:
     """Merge the tasks' counts and keep phrases with at least ``least`` occurrences, and the totals.
 
-    The runs are dealt out by language and first word, so that neighbours in a
-    run stay together and take little room; the phrases of each first word go to
-    eight partitions.
+    The runs of a first word meet in one partition, those of each part.
     """
-    prefix = F.crc32(F.substring_index(F.col("key").cast("string"), " ", 1).cast("binary")) * 8 + F.crc32("key") % 8
-    merged = runs.withColumn("prefix", prefix).repartition("prefix").groupBy("prefix", "key").agg(F.sum("n").alias("n"))
+    dealt = runs.repartition("head", "part").selectExpr("head", "part", "inline(arrays_zip(split(cast(tails as string), '\\n', -1), counts)) as (tail, n)")
+    merged = dealt.groupBy("head", "part", "tail").agg(F.sum("n").alias("n"))
     # a word may hold a zero byte, the name of a language does not
-    lang = F.substring_index(F.col("key").cast("string"), "\0", 1)
-    phrase = F.substring(F.col("key"), F.octet_length(lang) + 2, F.octet_length("key"))
+    lang = F.substring_index(F.col("head").cast("string"), "\0", 1)
+    first = F.substring(F.col("head").cast("string"), F.char_length(lang) + 2, F.octet_length("head"))
+    phrase = F.when(F.col("tail") == "", first).otherwise(F.concat_ws(" ", first, "tail")).cast("binary")
     named = merged.select(lang.cast("binary").alias("lang"), phrase.alias("phrase"), "n")
     return cut_lineage(named.where((F.col("n") >= least) | (F.col("phrase") == F.lit(b""))))
 
