@@ -66,9 +66,13 @@ def fit_multinomial(weights: DataFrame, doc_labels: DataFrame, vocab: DataFrame,
                     alpha: float | None = 0.5, prior: str = "empirical", keys=()) -> DataFrame:
     """Multinomial NB.  ``prior='smoothed'`` gives ``ln((N_c + a) / (N + a C))``.
     ``alpha=None`` reads the smoothing value from an ``alpha`` key column."""
+    return multinomial_model(_filled_grid(weights, doc_labels, vocab, id_col, keys), alpha, prior, keys)
+
+
+def multinomial_model(g: DataFrame, alpha: float | None = 0.5, prior: str = "empirical", keys=()) -> DataFrame:
+    """Multinomial NB from the statistics ``(*keys, label, term, F, Nc, N)`` of every class and term."""
     keys = list(keys)
     a = _alpha(alpha)
-    g = _filled_grid(weights, doc_labels, vocab, id_col, keys)
     wc = Window.partitionBy(*keys, "label")
     denom = F.sum("F").over(wc) + a * F.count("*").over(wc)
     if prior == "smoothed":
@@ -82,9 +86,13 @@ def fit_multinomial(weights: DataFrame, doc_labels: DataFrame, vocab: DataFrame,
 def fit_complement(weights: DataFrame, doc_labels: DataFrame, vocab: DataFrame, id_col: str,
                    alpha: float | None = 0.5, norm: bool = True, keys=()) -> DataFrame:
     """Complement NB, normalised (``L / sum L``) or not (``-L``); bias 0."""
+    return complement_model(_filled_grid(weights, doc_labels, vocab, id_col, keys), alpha, norm, keys)
+
+
+def complement_model(g: DataFrame, alpha: float | None = 0.5, norm: bool = True, keys=()) -> DataFrame:
+    """Complement NB from the statistics ``(*keys, label, term, F)`` of every class and term."""
     keys = list(keys)
     a = _alpha(alpha)
-    g = _filled_grid(weights, doc_labels, vocab, id_col, keys)
     g = g.withColumn("G", a + F.sum("F").over(Window.partitionBy(*keys, "term")) - F.col("F"))
     wc = Window.partitionBy(*keys, "label")
     g = g.withColumn("L", F.log(F.col("G") / F.sum("G").over(wc)))
@@ -95,9 +103,14 @@ def fit_complement(weights: DataFrame, doc_labels: DataFrame, vocab: DataFrame,
 def fit_bernoulli(weights: DataFrame, doc_labels: DataFrame, vocab: DataFrame, id_col: str,
                   alpha: float | None = 0.5, keys=()) -> DataFrame:
     """Bernoulli NB on presence (feature value > 0)."""
+    present = weights.filter(F.col("weight") > 0)
+    return bernoulli_model(_filled_grid(present, doc_labels, vocab, id_col, keys, value=F.lit(1.0)), alpha, keys)
+
+
+def bernoulli_model(g: DataFrame, alpha: float | None = 0.5, keys=()) -> DataFrame:
+    """Bernoulli NB from ``(*keys, label, term, F, Nc, N)``, ``F`` being the documents of a class that hold a term."""
     keys = list(keys)
     a = _alpha(alpha)
-    g = _filled_grid(weights.filter(F.col("weight") > 0), doc_labels, vocab, id_col, keys, value=F.lit(1.0))
     g = g.withColumn("p", (F.col("F") + a) / (F.col("Nc") + 2 * a))
     bias = F.log(F.col("Nc") / F.col("N")) + F.sum(F.log(1 - F.col("p"))).over(Window.partitionBy(*keys, "label"))
     return g.select(*keys, "label", "term", (F.log("p") - F.log(1 - F.col("p"))).alias("weight"), bias.alias("bias"))

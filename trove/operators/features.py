@@ -82,17 +82,24 @@ def term_counts(docs: DataFrame, id_col: str, terms_col: str) -> DataFrame:
     )
 
 
-def build_vocabulary(counts: DataFrame, min_df: int = 2, max_features: int | None = 20000, keys=()) -> DataFrame:
+def build_vocabulary(counts: DataFrame, min_df: int = 2, max_features: int | None = 20000, keys=(),
+                     copies: str | None = None) -> DataFrame:
     """``(*keys, term, df, total, rank)``: terms with ``df >= min_df``, then the
     ``max_features`` largest totals, ties by term.
 
     Without keys the top-k plans as a bounded ``TakeOrderedAndProject``; with
-    keys (one vocabulary per fold) it is a per-key rank.
+    keys (one vocabulary per fold) it is a per-key rank.  ``copies`` names a column
+    that tells how many equal documents a row stands for.
     """
     keys = list(keys)
-    stats = counts.groupBy(*keys, "term").agg(F.count("*").alias("df"), F.sum("c").alias("total")).filter(
-        F.col("df") >= min_df
-    )
+    n = F.col(copies) if copies else F.lit(1)
+    return top_terms(counts.groupBy(*keys, "term").agg(F.sum(n).alias("df"), F.sum(F.col("c") * n).alias("total")), min_df, max_features, keys)
+
+
+def top_terms(stats: DataFrame, min_df: int = 2, max_features: int | None = 20000, keys=()) -> DataFrame:
+    """The vocabulary, as :func:`build_vocabulary` returns it, from the statistics ``(*keys, term, df, total)``."""
+    keys = list(keys)
+    stats = stats.where(F.col("df") >= min_df)
     order = [F.col("total").desc(), F.col("term").asc()]
     if not keys:
         ordered = stats.orderBy(*order)
@@ -157,26 +164,34 @@ def hashed_idf(tf: DataFrame, n_docs: DataFrame, min_df: int = 2) -> DataFrame:
 
 
 def chi2_scores(weights: DataFrame, doc_labels: DataFrame, id_col: str, k: int | None = 15000) -> DataFrame:
-    """``(term, score, rank)``: chi-square of summed weights against the label,
-    over the full class x term grid (absent pairs have O = 0), top ``k`` by
-    score, ties by term."""
+    """``(term, score, rank)``: chi-square of summed weights against the label, as :func:`chi2_ranking` orders it."""
     labelled = weights.join(doc_labels.select(id_col, "label"), id_col)
-    n = doc_labels.groupBy("label").agg(F.count("*").alias("Nc"))
-    prior = n.crossJoin(F.broadcast(n.agg(F.sum("Nc").alias("N")))).select(
+    return chi2_ranking(labelled.groupBy("term", "label").agg(F.sum("weight").alias("F")),
+                        doc_labels.groupBy("label").agg(F.count("*").alias("Nc")), k)
+
+
+def chi2_ranking(observed: DataFrame, sizes: DataFrame, k: int | None = 15000) -> DataFrame:
+    """``(term, score, rank)`` of the ``k`` terms that tell the classes apart best.
+
+    ``observed`` holds the summed weights ``(term, label, F)`` and may lack pairs without
+    any; ``sizes`` holds the documents ``(label, Nc)`` of each class.  Scores count as
+    equal when they agree to 9 decimals, since the last digits depend on the order of
+    summation; such terms rank by name.
+    """
+    prior = sizes.crossJoin(F.broadcast(sizes.agg(F.sum("Nc").alias("N")))).select(
         "label", (F.col("Nc") / F.col("N")).alias("p")
     )
-    obs = labelled.groupBy("term", "label").agg(F.sum("weight").alias("O"))
-    tot = obs.groupBy("term").agg(F.sum("O").alias("T"))
+    tot = observed.groupBy("term").agg(F.sum("F").alias("T"))
     # grid of every vocabulary term with every class; the class table is tiny
     grid = tot.crossJoin(F.broadcast(prior))
-    cell = grid.join(obs, ["term", "label"], "left").select(
-        "term", (F.col("p") * F.col("T")).alias("E"), F.coalesce("O", F.lit(0.0)).alias("O")
+    cell = grid.join(observed, ["term", "label"], "left").select(
+        "term", (F.col("p") * F.col("T")).alias("E"), F.coalesce("F", F.lit(0.0)).alias("O")
     )
     scores = cell.groupBy("term").agg(
         F.sum((F.col("O") - F.col("E")) * (F.col("O") - F.col("E")) / F.col("E")).alias("score")
     )
-    ordered = scores.orderBy(F.col("score").desc(), F.col("term").asc())
+    order = [F.round("score", 9).desc(), F.col("term").asc()]
+    ordered = scores.orderBy(*order)
     if k:
         ordered = ordered.limit(int(k))
-    w = Window.orderBy(F.col("score").desc(), F.col("term").asc())
-    return ordered.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ordered.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

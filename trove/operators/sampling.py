@@ -28,22 +28,25 @@ def random_split(df: DataFrame, id_col: str, test_size: float = 0.2, seed: int =
     return df.withColumn("split", F.when(in_test_share(id_col, test_size, seed), "test").otherwise("train"))
 
 
-def rank_by_hash(df: DataFrame, group_cols, hash_col: str, tie_cols, bits: int = 16) -> DataFrame:
+def rank_by_hash(df: DataFrame, group_cols, hash_col: str, tie_cols, bits: int = 16, copies: str | None = None) -> DataFrame:
     """Adds ``__rank``: 0-based rank within ``group_cols`` by ``(hash_col, *tie_cols)``.
 
     ``hash_col`` must be a uniform unsigned 32-bit value.  Buckets are its top
     ``bits`` bits, so each sort covers about ``rows / 2^bits`` rows of a group
     (65,536 buckets by default: ~1.5 million rows per bucket at 10^11 rows).
+    Where ``copies`` names a column, a row takes that many ranks and gets its first one.
     """
     group_cols = list(group_cols)
     bucket = F.shiftright(F.col(hash_col), 32 - bits) if bits > 0 else F.lit(0).cast("bigint")
     staged = df.withColumn("__bucket", bucket)
-    counts = staged.groupBy(*group_cols, "__bucket").agg(F.count("*").alias("__n"))
+    size = F.col(copies) if copies else F.lit(1)
+    counts = staged.groupBy(*group_cols, "__bucket").agg(F.sum(size).alias("__n"))
     w_off = Window.partitionBy(*group_cols).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     # (groups x 2^bits) rows at most: a small table, broadcast back
     offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(w_off), F.lit(0))).drop("__n")
     w_in = Window.partitionBy(*group_cols, "__bucket").orderBy(F.col(hash_col), *[F.col(c) for c in tie_cols])
-    ranked = staged.withColumn("__local", F.row_number().over(w_in) - 1)
+    before = F.sum(size).over(w_in.rowsBetween(Window.unboundedPreceding, -1)) if copies else F.row_number().over(w_in) - 1
+    ranked = staged.withColumn("__local", F.coalesce(before, F.lit(0)))
     return (
         ranked.join(F.broadcast(offsets), [*group_cols, "__bucket"])
         .withColumn("__rank", F.col("__off") + F.col("__local"))
@@ -87,6 +90,20 @@ def stratified_split(df: DataFrame, id_col: str, label_col: str = "label", test_
     ).drop("__rank", "__h")
 
 
+def stratified_copies(df: DataFrame, id_col: str, label_col: str, copies: str, test_size: float = 0.2,
+                      seed: int = 42) -> DataFrame:
+    """Adds ``n_test``: how many of a row's ``copies`` :func:`stratified_split` puts into the test split.
+
+    Equal rows are counted first, so a text that makes up much of a corpus is one row here.
+    """
+    sizes = {r[0]: r[1] for r in df.groupBy(label_col).agg(F.sum(copies)).collect()}
+    quotas = class_quotas(sizes, test_size)
+    quota = F.create_map(*[x for c, v in quotas.items() for x in (F.lit(c), F.lit(v))])[F.col(label_col)]
+    ranked = rank_by_hash(df.withColumn("__h", seeded_md5_u32(seed, id_col)), [label_col], "__h", [id_col],
+                          bucket_bits(max(sizes.values(), default=0)), copies)
+    return ranked.withColumn("n_test", F.least(F.greatest(quota - F.col("__rank"), F.lit(0)), F.col(copies))).drop("__rank", "__h")
+
+
 def kfold_assign(df: DataFrame, id_col: str, n: int = 5, seed: int = 42, label_col: str | None = None,
                  out_col: str = "fold") -> DataFrame:
     """Adds ``out_col`` = rank by ``(h(seed:id), id)`` modulo ``n``, over all rows

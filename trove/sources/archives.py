@@ -8,6 +8,13 @@ member, decoding and label parsing are all column expressions.
 
 from __future__ import annotations
 
+import io
+import itertools
+import lzma
+import zipfile
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +22,9 @@ from trove.functions.text import strip_ws
 
 DEFAULT_COMMA_LABELS = ("spam", "ham")
 
+#: What reading a damaged, encrypted or oddly packed archive raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, RuntimeError, ValueError)
+
 
 def choose_member(lines: DataFrame, member_suffix: str) -> DataFrame:
     """Per archive, the smallest ``member_no`` whose lower-cased name ends with
@@ -44,27 +54,60 @@ def sms_lines_to_corpus(lines: DataFrame, member_suffix: str = "textmsgcorpus",
     if missing:
         raise ValueError(f"no member ending with '{member_suffix.lower()}' in archives {[r[0] for r in missing]}")
     picked = lines.join(chosen, ["archive", "member_no"], "inner")
-    s = strip_ws(decode_utf8_dropping_invalid("raw"))
-    staged = picked.select("archive", "line_no", s.alias("__s")).filter(F.length("__s") > 0)
-    tab_at = F.instr("__s", "\t")
-    comma_at = F.instr("__s", ",")
-    comma_prefix = F.expr("substring(__s, 1, instr(__s, ',') - 1)")
-    comma_ok = (comma_at > 0) & F.lower(comma_prefix).isin(*[c.lower() for c in comma_labels])
-    label = (
-        F.when(tab_at > 0, F.expr("substring(__s, 1, instr(__s, '\t') - 1)"))
-        .when(comma_ok, comma_prefix)
-    )
-    text = (
-        F.when(tab_at > 0, F.expr("substring(__s, instr(__s, '\t') + 1)"))
-        .when(comma_ok, F.expr("substring(__s, instr(__s, ',') + 1)"))
-    )
-    out = staged.select(
-        "archive",
-        F.col("line_no").cast("int").alias("line_no"),
-        F.lower(strip_ws(label)).alias("label"),
-        strip_ws(text).alias("text"),
-    )
-    return out.filter(F.col("label").isNotNull())
+    return parse_lines(picked, comma_labels).where("label is not null").select("archive", F.col("line_no").cast("int").alias("line_no"), "label", "text")
+
+
+def parse_lines(lines: DataFrame, comma_labels=DEFAULT_COMMA_LABELS) -> DataFrame:
+    """``label`` and ``text`` in place of ``raw``; both null where a line has neither a tab nor a label before a comma."""
+    staged = lines.withColumn("raw", strip_ws(decode_utf8_dropping_invalid("raw")))
+    before_comma = F.expr("substring(raw, 1, instr(raw, ',') - 1)")
+    with_comma = (F.instr("raw", ",") > 0) & F.lower(before_comma).isin(*[c.lower() for c in comma_labels])
+    with_tab = F.instr("raw", "\t") > 0
+    label = F.when(with_tab, F.expr("substring(raw, 1, instr(raw, '\t') - 1)")).when(with_comma, before_comma)
+    text = F.when(with_tab, F.expr("substring(raw, instr(raw, '\t') + 1)")).when(with_comma, F.expr("substring(raw, instr(raw, ',') + 1)"))
+    return staged.withColumns({"label": F.lower(strip_ws(label)), "text": strip_ws(text)}).drop("raw")
+
+
+#: Lines of an archive that a task passes on at a time.
+LINES_AT_ONCE = 10_000
+
+
+def archive_lines(files: DataFrame, member_suffix: str = "textmsgcorpus") -> DataFrame:
+    """Lines of one member of each zip file: ``archive, line_no, raw, error``.
+
+    ``files`` holds ``path`` and ``content``, as Spark's ``binaryFile`` source gives
+    them, also as a stream.  The member is the first one whose lower-cased name ends
+    with ``member_suffix``.  An archive that is damaged anywhere, or has no such
+    member, gives a single row with the reason in ``error``: all its members are
+    checked before the first line leaves the task.  Members are unpacked piece by
+    piece, so a task holds an archive as stored and never its whole text.
+    """
+    suffix = member_suffix.lower()
+    schema = pa.schema([("archive", pa.string()), ("line_no", pa.int32()), ("raw", pa.binary()), ("error", pa.string())])
+
+    def portions(path, content):
+        try:
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                damaged = archive.testzip()
+                if damaged is not None:
+                    raise zipfile.BadZipFile(f"Damaged member {damaged!r}")
+                member = next((m for m in archive.infolist() if m.filename.lower().endswith(suffix)), None)
+                if member is None:
+                    raise zipfile.BadZipFile(f"No member ends with {suffix!r}")
+                with archive.open(member) as lines:
+                    numbered = enumerate(lines, 1)
+                    while portion := list(itertools.islice(numbered, LINES_AT_ONCE)):
+                        yield [(path, no, line.removesuffix(b"\n"), None) for no, line in portion]
+        except UNREADABLE as e:
+            yield [(path, None, None, f"{e}" or type(e).__name__)]
+
+    def unpack(batches):
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                for rows in portions(path.as_py(), content.as_py()):
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+
+    return files.select("path", "content").mapInArrow(unpack, "archive string, line_no int, raw binary, error string")
 
 
 def zip_member_lines(spark, path_glob: str) -> DataFrame:
@@ -74,9 +117,6 @@ def zip_member_lines(spark, path_glob: str) -> DataFrame:
     One archive per row of Spark's ``binaryFile`` source, unpacked in Arrow
     batches on the executors; the lines are then ordinary rows.
     """
-    import io
-    import zipfile
-
     import pandas as pd
 
     schema = "archive string, member string, member_no int, line_no int, raw binary"
