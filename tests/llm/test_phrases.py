@@ -46,7 +46,9 @@ def made_up_texts():
     return docs
 
 
-def test_phrases_match_the_rule_written_out(spark):
+@pytest.mark.parametrize("busy", [phrases.BUSY, 12])
+def test_phrases_match_the_rule_written_out(spark, monkeypatch, busy):
+    monkeypatch.setattr(phrases, "BUSY", busy)
     docs = made_up_texts()
     df = spark.createDataFrame([(*d, "clash", 1) for d in docs], "text string, lang string, phrase string, n int").repartition(3)
     got = phrases.best_collocations(phrases.collocations(df, least=5), 50).collect()
@@ -66,7 +68,7 @@ def test_runs_add_up_when_memory_is_short(monkeypatch, known):
     monkeypatch.setattr(phrases, "KNOWN", known)
     texts = [((lang or "und").encode(), (text or "").encode()) for text, lang in made_up_texts()]
     for widths in ((2,), (3, 4)):
-        counter, got, expected = phrases.PhraseCounter(EverythingIsFrequent(), pairs=widths == (2,)), Counter(), Counter()
+        counter, got, expected = phrases.PhraseCounter(EverythingIsFrequent(), np.array([phrases.word_place(b"en", b"new")]), pairs=widths == (2,)), Counter(), Counter()
         counter.count = lambda most=100, count=counter.count: count(most)
         runs = [run for lang, text in texts for run in counter.read(lang, text)] + list(counter.count(most=0))
         for run in runs:

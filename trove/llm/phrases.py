@@ -33,6 +33,9 @@ HELD = 600_000
 #: Words that are counted at a time, and words that a task remembers.
 PORTION, KNOWN = 250_000, 1_000_000
 
+#: First words that make up at least one in so many words have their phrases dealt to eight partitions.
+BUSY = 2_000
+
 BREAK = b"\xff"
 _FOLD = bytearray(range(256))
 _FOLD[65:91] = bytes(range(97, 123))
@@ -142,6 +145,13 @@ class FrequentPhrases:
         return self.bits[place >> 3] >> (place & 7).astype(np.uint8) & 1 if isinstance(place, np.ndarray) else int(self.bits[place >> 3]) >> (place & 7) & 1
 
 
+def busy_words(words: DataFrame) -> np.ndarray:
+    """Places of the words that are at least one in ``BUSY`` of all; reads ``lang``, ``phrase`` and ``n``."""
+    whole = words.where("phrase = x''").agg(F.sum("n").alias("whole"))  # one row
+    busy = words.where("phrase <> x''").crossJoin(F.broadcast(whole)).where(F.col("n") * BUSY >= F.col("whole"))
+    return busy.select(F.crc32(F.concat("lang", F.lit(b"\0"), "phrase")).alias("place")).toArrow()["place"].to_numpy()
+
+
 def word_place(lang: bytes, word: bytes) -> int:
     return crc32(lang + b"\0" + word)
 
@@ -161,8 +171,8 @@ class _Numbers(dict):
 class PhraseCounter:
     """Counts the phrases of a task's texts: pairs, or runs of three and four words."""
 
-    def __init__(self, frequent: FrequentPhrases, pairs: bool):
-        self.frequent, self.pairs, self.width = frequent, pairs, 2 if pairs else MOST_WORDS
+    def __init__(self, frequent: FrequentPhrases, busy: np.ndarray, pairs: bool):
+        self.frequent, self.busy, self.pairs, self.width = frequent, busy, pairs, 2 if pairs else MOST_WORDS
         self.start_over()
 
     def start_over(self) -> None:
@@ -212,8 +222,9 @@ class PhraseCounter:
             self.start_over()
 
     def _subtrees(self, phrases: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """The phrases of each first word as one sorted run, in eight parts by the second word."""
-        part = np.array(self.places)[phrases[:, 1]] & 7
+        """The phrases of each first word as one sorted run; those of busy words in eight parts by the second word."""
+        place = np.array(self.places)
+        part = np.where(np.isin(place, self.busy)[phrases[:, 0]], place[phrases[:, 1]] & 7, 0)
         order = np.lexsort((phrases[:, 1], part, phrases[:, 0]))
         phrases, part, counts = phrases[order], part[order], counts[order]
         cuts = np.flatnonzero(np.diff(phrases[:, 0].astype(np.int64) << 3 | part, prepend=-1))
@@ -291,7 +302,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
 
     def counted(frequent: FrequentPhrases, pairs: bool) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counter = PhraseCounter(frequent, pairs)
+            counter = PhraseCounter(frequent, busy, pairs)
             for lang, text in _rows_of(batches):
                 yield from counter.read(lang, text)
             yield from counter.count(most=0)
@@ -299,6 +310,7 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST) -> DataFrame:
         return _frequent(texts.mapInArrow(run, COUNTS), least)
 
     words = _frequent(texts.mapInArrow(_count_words, COUNTS), least)
+    busy = busy_words(words)
     pairs = counted(FrequentPhrases(words), pairs=True)
     longer = counted(FrequentPhrases(words.unionByName(pairs)), pairs=False)
     return words.unionByName(pairs).unionByName(longer).select(F.col("lang").cast("string"), F.col("phrase").cast("string"), "n")
