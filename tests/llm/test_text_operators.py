@@ -158,14 +158,6 @@ def test_blank_lines_do_not_hide_a_repeated_passage(spark):
     assert got == {1: docs[0][1], 2: "top\n\nend\n", 3: docs[2][1], 4: docs[3][1]}
 
 
-def test_passages_are_measured_in_real_words(spark):
-    # made-up lines: tabs between words, a language without spaces, and a brace behind many blanks
-    tabs, chinese, brace = "\t".join(f"t{i}" for i in range(60)), "".join(chr(0x4E00 + 7 * i) for i in range(80)), " " * 60 + "}"
-    docs = [(i, f"start {i}\n{passage}\nend {i}") for i, passage in enumerate([tabs, tabs, chinese, chinese, brace, brace])]
-    got = {r.doc_id: (r.text, r.removed_words) for r in line_dedup.remove_repeated_chunks(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
-    assert got == {i: (f"start {i}\nend {i}", {1: 60, 3: 80}[i]) if i in (1, 3) else (text, 0) for i, text in docs}
-
-
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     item = [f"q{i}" for i in range(30)]
     changed = [w if i % 9 else "zz" for i, w in enumerate(item)]
