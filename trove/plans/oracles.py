@@ -7,6 +7,7 @@ ORACLE_SQL: dict[str, str] = {
     "message_class_counts": messages.CLASS_COUNTS_BY_SOURCE_SQL,
     "label_index": messages.LABEL_CODES_SQL,
     "message_stream_late_counts": streams.LATE_MESSAGE_COUNTS_SQL,
+    "training_run_watch": streams.TRAINING_RUN_STATUS_SQL,
     "random_split_messages": messages.RANDOM_SPLITS_SQL,
     "stratified_split_messages": messages.STRATIFIED_SPLITS_SQL,
     "kfold_assign_messages": messages.FOLD_ASSIGNMENTS_SQL,
