@@ -1,3 +1,4 @@
+import hashlib
 import math
 import os
 import random
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trove.llm import decontamination, fingerprints, language_id, line_dedup, mixing, sharding, token_counts, token_files
+from trove.llm import decontamination, fingerprints, language_id, line_dedup, mixing, sharding, texthash, token_counts, token_files
 from trove.llm.encoding import Encoder, OffsetEncoder, read_tokenizer
 
 # all texts below are made up for the tests
@@ -158,6 +159,20 @@ def test_blank_lines_do_not_hide_a_repeated_passage(spark):
     assert got == {1: docs[0][1], 2: "top\n\nend\n", 3: docs[2][1], 4: docs[3][1]}
 
 
+def test_words_are_counted_whatever_parts_them(spark):
+    lines = ["", " ", "a", " a  b ", "tab\tand\t\tmore \t tabs", " " * 60 + "}", "x" + " " * 4000 + "y\r", "über Straße und Weg\n\n", "слово за словом"]
+    got = spark.createDataFrame([(x,) for x in lines], "t string").select("t", line_dedup._words(F.col("t")).alias("n")).collect()
+    assert {r.t: r.n for r in got} == {x: max(1, len(x.split())) for x in lines}
+
+
+def test_passages_in_any_script_go_and_blank_ones_stay(spark):
+    chinese = "".join(chr(0x4E00 + i * 7) for i in range(800))
+    tabs, blanks = "\t".join(f"w{i}" for i in range(80)), " " * 60 + "}"
+    docs = [(k * 10 + d, f"own {k} {d}\n{x}") for k, x in enumerate((chinese, tabs, blanks)) for d in range(2)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == dict(docs) | {1: "own 0 1", 11: "own 1 1"}
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     item = [f"q{i}" for i in range(30)]
     changed = [w if i % 9 else "zz" for i, w in enumerate(item)]
@@ -253,6 +268,32 @@ def test_fingerprints_recover_the_difference(spark):
     assert fingerprints.likeness(big[:1], big[1:])[0] == pytest.approx(500 / 1100)
 
 
+def test_an_edit_changes_only_the_pieces_it_touches(monkeypatch):
+    rng = random.Random(5)
+    line = " ".join(f"w{rng.randrange(10**6)}" for _ in range(400))
+    texts = [line, "new " + line, line.upper(), line.replace(" ", "  ", 1), line, "", None, " ", line + "\n" + line]
+    sets = fingerprints.paragraph_digests(pa.array(texts))
+    like = [fingerprints.likeness(sets[:1], [s])[0] for s in sets]
+    assert like[0] == like[4] == 1 and 0.9 < like[1] < 1 and like[2] < 0.1 and 0.9 < like[3] < 1
+    assert [len(s) for s in sets[5:8]] == [0, 0, 1] and 0.4 < like[8] < 0.6
+    monkeypatch.setattr(texthash, "BLOCK_BYTES", 50)
+    assert all((a == b).all() for a, b in zip(sets, fingerprints.paragraph_digests(pa.array(texts)), strict=True))
+
+
+def test_edited_texts_are_those_of_the_rule_written_out(spark, tmp_path):
+    odd_documents(spark).repartition(2).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(fingerprints.fingerprint_edits(spark, str(tmp_path)).collect())
+    texts = [t or "" for t in ODD_TEXTS]
+    assert [r.n_chars for r in rows] == [len(t) for t in texts]
+    for r, text, following in zip(rows, texts, texts[1:] + texts[:1], strict=True):
+        edited = text[:len(text) - len(text) // 2] + following[:len(text) // 2]
+        assert r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        a, b, c = ({*map(int, s)} for s in fingerprints.paragraph_digests(pa.array([text, edited, following])))
+        assert r.near_edited == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
+        assert r.near_next == pytest.approx(len(a & c) / len(a | c) if a | c else 1)
+        assert (r.fingerprint == r.edited_fingerprint) == (text == edited)
+
+
 def test_every_document_meets_the_next_one(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "ROWS_PER_RANGE", 3)
     rows = sorted(fingerprints.with_next(odd_documents(spark).repartition(3)).collect())

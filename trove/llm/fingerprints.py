@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trove.llm.texthash import mix64, placed_words, random_words, text_bytes
+from trove.llm.texthash import mix64, piece_hashes, placed_words, random_words, text_bytes
 from trove.session import read_table
 
-#: Words after which a long paragraph is cut into further pieces.
+#: Mean length of the pieces into which long paragraphs are cut.
 PIECE_WORDS = 4
 #: Each digest lies in one cell of each of three tables of so many cells.
 CELLS = 12
@@ -23,21 +23,21 @@ ROWS_PER_RANGE, MOST_RANGES, MOST_CUTS = 5000, 100_000, 200
 
 
 def paragraph_digests(texts: pa.Array) -> list[np.ndarray]:
-    """Digests of the paragraphs (lines) of each text, long ones cut every ``PIECE_WORDS`` words.
+    """Digests of the paragraphs (lines) of each text, long ones cut into pieces.
 
-    A piece that repeats gets another digest each time, so that every digest of
-    a text is different and repeats count.
+    One word in ``PIECE_WORDS`` starts a new piece.  Its hash decides, not its
+    place, so words inserted before it leave later pieces as they are.  A digest
+    covers the exact bytes of its piece, letter case and white space included.  A
+    piece that repeats gets another digest each time, so that every digest of a
+    text is different and repeats count.
     """
     data, offsets = text_bytes(texts)
     words, at = placed_words(data, offsets)
-    owner = np.searchsorted(offsets, at, side="right") - 1
-    line = np.searchsorted(np.flatnonzero(data == 10), at) + owner
+    line = np.searchsorted(np.flatnonzero(data == 10), at)
     new = np.concatenate([[True], line[1:] != line[:-1]]) if len(line) else np.zeros(0, bool)
-    place = np.arange(len(words)) - np.maximum.accumulate(np.where(new, np.arange(len(words)), 0))
-    starts = np.flatnonzero(place % PIECE_WORDS == 0)
-    terms = mix64(words + random_words(PIECE_WORDS, 6)[place % PIECE_WORDS])
-    pieces = mix64(np.add.reduceat(terms, starts)) if len(starts) else terms
-    owner = owner[starts]
+    starts = np.union1d(offsets[:-1][np.diff(offsets) > 0], at[new | (words % np.uint64(PIECE_WORDS) == 0)])
+    owner = np.searchsorted(offsets, starts, side="right") - 1
+    pieces = piece_hashes(data, starts)
     order = np.lexsort((pieces, owner))
     p, o = pieces[order], owner[order]
     new = np.concatenate([[True], (p[1:] != p[:-1]) | (o[1:] != o[:-1])]) if len(p) else np.zeros(0, bool)
@@ -126,7 +126,7 @@ def fingerprint_pairs(rows: DataFrame) -> DataFrame:
     """Fingerprint ``text``, ``edited`` and ``next`` and compare the first with the others.
 
     Adds ``fingerprint`` and ``edited_fingerprint`` (tables in base 64),
-    ``near_edited`` and ``near_next`` (0 to 1; two texts without words are alike).
+    ``near_edited`` and ``near_next`` (0 to 1; two empty texts are alike).
     The three text columns are dropped; nulls count as empty.
     """
     texts = ["text", "edited", "next"]

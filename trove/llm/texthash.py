@@ -37,6 +37,7 @@ _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 _BYTE = random_words(256, 1)
 _BYTE[65:91] = _BYTE[97:123]
+_EXACT_BYTE = random_words(256, 8)
 _PLACE = random_words(64, 2) | np.uint64(1)
 _POWERS = np.ones(1, dtype=np.uint64)
 _INVERSES = np.ones(1, dtype=np.uint64)
@@ -103,6 +104,25 @@ def placed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate(hashes), np.concatenate(starts)
 
 
+def piece_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of the exact bytes of each piece; a piece ends where the next one starts.
+
+    ``starts`` are ascending and distinct, the first is 0.
+    """
+    out = np.zeros(len(starts), dtype=np.uint64)
+    for at in range(0, len(data), BLOCK_BYTES):
+        block = data[at:at + BLOCK_BYTES]
+        power, inverse = _powers(len(block) + 1)
+        first = np.searchsorted(starts, at, side="right") - 1
+        last = np.searchsorted(starts, at + len(block))
+        cuts = np.maximum(starts[first:last] - at, 0)
+        sums = np.add.reduceat(_EXACT_BYTE[block] * power[:len(block)], cuts) * inverse[cuts]
+        # the first piece may have begun in an earlier block
+        sums[:1] *= np.uint64(pow(int(_BASE), int(max(at - starts[first], 0)), 1 << 64))
+        out[first:last] += sums
+    return mix64(out)
+
+
 def shingle_hashes(texts: pa.Array, words: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``words`` words, and the index of each text's first one.
 
