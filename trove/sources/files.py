@@ -93,12 +93,12 @@ def decode_text(content, encoding: str = "utf-8") -> Column:
     """Struct ``(text, charset)``: the first of utf-8, utf-8-sig, ``encoding``,
     gb18030, latin-1 that decodes strictly.
 
-    Valid UTF-8 (most files) is decoded by the JVM; only the remaining files go
-    through an Arrow-batched Python decoder, since Spark has no GB18030 codec.
+    Valid UTF-8 (most files) is decoded by the JVM; only the contents of the other
+    files are sent to an Arrow-batched Python decoder, since Spark has no GB18030 codec.
     """
     c = F.col(content) if isinstance(content, str) else content
     native = F.struct(c.cast("string").alias("text"), F.lit("utf-8").alias("charset"))
-    return F.when(F.is_valid_utf8(c), native).otherwise(_fallback_decoder(encoding)(c))
+    return F.when(F.is_valid_utf8(c), native).otherwise(_fallback_decoder(encoding)(F.when(~F.is_valid_utf8(c), c)))
 
 
 def folders_to_corpus(files: DataFrame, root: str, exts=(".txt",), classes=(), min_chars: int = 2,
