@@ -1,10 +1,13 @@
 """Naive Bayes tables against the formulas computed with NumPy."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from trove.operators import bayes
+from trove.plans.text_pipeline import fit_tfidf
 
 DOCS = [(1, "ham", {"a": 0.6, "b": 0.8}), (2, "ham", {"a": 1.0}), (3, "spam", {"c": 0.5, "b": 0.5}),
         (4, "spam", {"c": 1.0}), (5, "ham", {"b": 1.0})]
@@ -78,3 +81,12 @@ def test_bernoulli_and_scores(spark):
         assert r["pred_label"] == max(r["proba"], key=lambda c: (r["proba"][c], c == "ham"))
     s9 = {r["label"]: r["score"] for r in scores.filter(F.col("id") == 9).collect()}
     assert s9["ham"] == pytest.approx(bias[0]) and s9["spam"] == pytest.approx(bias[1])
+
+
+def test_single_terms_are_not_shuffled_by_document(spark):
+    docs = spark.createDataFrame([(1, "ham", ["a", "b", "a"]), (2, "spam", ["b"]), (3, "ham", ["a"])], "id long, label string, terms array<string>")
+    tf = fit_tfidf(docs.select("id", "terms"), docs.select("id", "label"), "id")
+    assert "hashpartitioning" not in tf.train._jdf.queryExecution().toString()
+    idf = math.log(4 / 3) + 1
+    assert {(r.id, r.label, r.term): r.weight for r in tf.train.collect()} == pytest.approx(
+        {(1, "ham", "a"): 2 * idf / math.hypot(2 * idf, idf), (1, "ham", "b"): idf / math.hypot(2 * idf, idf), (2, "spam", "b"): 1.0, (3, "ham", "a"): 1.0})
