@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,3 +74,30 @@ def test_spark_gradient_equals_local(spark):
     table = {(r["block"], r["i"], r["j"]): r["grad"] for r in neural.gradient_table(df, p).collect()}
     assert table[("b2", 3, 0)] == pytest.approx(dz.sum(0)[3], abs=1e-12)
     assert len(table) == 784 * 128 + 128 + 128 * 10 + 10
+
+
+def test_batches_in_order_take_one_job_per_partition(spark):
+    rng = np.random.default_rng(5)
+    rows = [(e, b, int(rng.integers(0, 10)), [int(v) for v in rng.integers(0, 256, 784)]) for e in range(2) for b in range(9) for _ in range(4)]
+    df = spark.createDataFrame(rows, "epoch int, batch int, label int, pixels array<smallint>")
+    df = df.repartitionByRange(4, "epoch", "batch").sortWithinPartitions("epoch", "batch").cache()
+    places = sorted(tuple(r) for r in df.select("epoch", F.spark_partition_id()).distinct().collect())
+    states = {name: (neural.fixed_params(), neural.Optimizer(name)) for name in ("sgd", "adam")}
+    expected = {name: (neural.fixed_params(), neural.Optimizer(name)) for name in states}
+    for epoch in range(2):
+        partitions = [p for e, p in places if e == epoch]
+        spark.sparkContext.setJobGroup(f"in-order-{epoch}", "training")
+        states, figures = neural.train_in_order(df, partitions, states, epoch)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"in-order-{epoch}")) == len(partitions) < 9
+        for name, (params, optimizer) in expected.items():
+            for b in range(9):
+                part = [r for r in rows if r[:2] == (epoch, b)]
+                x, y = np.array([r[3] for r in part]) / 255.0, np.array([r[2] for r in part])
+                a, h, prob = neural.forward(x, params)
+                assert figures[name][b][0] == pytest.approx(-np.log(prob[np.arange(4), y] + neural.EPS).mean())
+                dz = (prob - np.eye(10)[y]) / 4
+                da = (dz @ params.W2.T) * (a > 0)
+                params = optimizer.step(params, [x.T @ da, da.sum(0), h.T @ dz, dz.sum(0)], epoch + 1)
+            expected[name] = params, optimizer
+            assert all(np.allclose(v, w, atol=1e-9) for v, w in zip(states[name][0].arrays(), params.arrays()))
+    df.unpersist()

@@ -1,16 +1,15 @@
 """One-hidden-layer classifier (ReLU, softmax) trained data-parallel.
 
 Forward passes and gradients run in Arrow batches on the executors
-(``mapInPandas`` with NumPy); parameters are broadcast.  Training is
-synchronous mini-batch descent: each step is one Spark job over one batch of
-the cached, batch-sorted training set (cached column statistics skip the
-other batches), returning per-partition gradient sums that the driver adds
-and applies.  Only parameter-sized data reaches the driver.
+(``mapInPandas`` with NumPy); parameters are broadcast.  Mini-batches are
+trained on one after the other where they lie, in groups side by side, or all
+images at once.  Only parameter-sized data reaches the driver.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 from dataclasses import dataclass
 
 import numpy as np
@@ -297,6 +296,53 @@ class Optimizer:
         return Params(*new)
 
 
+def train_in_order(batches: DataFrame, partitions: list[int], states: dict[str, tuple[Params, Optimizer]], epoch: int):
+    """One epoch of mini-batch descent for several optimizers, batch after batch.
+
+    ``batches`` (``epoch, batch, label, pixels``) is cached and sorted by epoch and
+    batch, each batch whole in one partition; ``partitions`` are those of the epoch, in
+    order.  A step needs the weights of the step before, so partitions take turns: a
+    task goes through its own batches, and the next one starts from its weights.
+    Returns the new states, and by optimizer the loss and accuracy of each batch before its update.
+    """
+    sc = batches.sparkSession.sparkContext
+    figures = {name: [] for name in states}
+    for partition in partitions:
+        bc = sc.broadcast(states)
+
+        def run(frames, bc=bc):
+            now, seen = dict(bc.value), {name: [] for name in bc.value}
+
+            def step(pdf):
+                x, y = _batch_arrays(pdf)
+                for name, (params, optimizer) in now.items():
+                    sums = _totals(x, y, np.ones(len(y), dtype=bool), params)
+                    seen[name].append((sums[1] / len(y), sums[2] / len(y)))
+                    arrays = params.arrays()
+                    grads = np.split(sums[6:] / len(y), np.cumsum([a.size for a in arrays])[:-1])
+                    now[name] = optimizer.step(params, [g.reshape(a.shape) for g, a in zip(grads, arrays)], epoch + 1), optimizer
+
+            open_batch = None
+            for pdf in frames:
+                for _, part in pdf[pdf["epoch"] == epoch].groupby("batch"):
+                    # a batch may go on in the next frame
+                    if open_batch is not None and open_batch["batch"].iloc[0] == part["batch"].iloc[0]:
+                        part = pd.concat([open_batch, part])
+                    elif open_batch is not None:
+                        step(open_batch)
+                    open_batch = part
+            if open_batch is not None:
+                step(open_batch)
+            yield pd.DataFrame({"result": [pickle.dumps((now, seen))]})
+
+        trained = batches.select("epoch", "batch", "label", "pixels").mapInPandas(run, "result binary").rdd
+        states, seen = pickle.loads(sc.runJob(trained, list, [partition])[0]["result"])
+        bc.unpersist()
+        for name, found in seen.items():
+            figures[name] += found
+    return states, figures
+
+
 def _train_group(shapes: list[tuple], optimizer: str, lr: float, epoch: int, state: list[np.ndarray], x: np.ndarray, y: np.ndarray, batch: np.ndarray):
     """Train a copy of the shared state on the batches of one group, in order.
 

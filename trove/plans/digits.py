@@ -3,6 +3,8 @@ evaluation and gradient, and SGD/Adam training curves."""
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,9 @@ from trove.session import cut_lineage, fresh_path, read_table
 from trove.sources.csv_io import write_table_csv
 from trove.sources.idx import decode_idx, inconsistent_shards
 
+#: Batches that one task trains on before it hands the weights on.
+PARTITION_BATCHES = 1000
+
 
 def digit_images(spark: SparkSession, folder: str) -> DataFrame:
     """One labelled 784-pixel vector per image complete in both files."""
@@ -52,30 +57,23 @@ def train_compare(spark: SparkSession, folder: str, epochs: int = 3, batch_size:
     train = imgs.filter(F.col("split") == "train")
     test = imgs.filter(F.col("split") == "test").persist(StorageLevel.MEMORY_AND_DISK)
     batches = sampling.epoch_batches(train.select("shard", "position"), ["shard", "position"], epochs, batch_size, seed)
-    # sorted by (epoch, batch) so cached column statistics let each step skip other batches
+    batches = cut_lineage(batches)
+    n_batches = batches.select("epoch", "batch").distinct().count()
     data = (batches.join(train, ["shard", "position"])
-            .repartitionByRange("epoch", "batch").sortWithinPartitions("epoch", "batch")
+            .repartitionByRange(max(1, math.ceil(n_batches / PARTITION_BATCHES)), "epoch", "batch")
+            .sortWithinPartitions("epoch", "batch", "shard", "position")
             .select("epoch", "batch", "label", "pixels").persist(StorageLevel.MEMORY_AND_DISK))
-    n_batches = {r["epoch"]: r["nb"] for r in data.groupBy("epoch").agg((F.max("batch") + 1).alias("nb")).collect()}
+    places = sorted(tuple(r) for r in data.select("epoch", F.spark_partition_id()).distinct().collect())
     rows = []
-    for opt_name in ("sgd", "adam"):
-        params = neural.init_params(seed)
-        opt = neural.Optimizer(opt_name, lr)
-        for e in range(epochs):
-            losses, accs = [], []
-            for b in range(int(n_batches.get(e, 0))):
-                step = data.filter((F.col("epoch") == e) & (F.col("batch") == b))
-                grads, loss, acc, n = neural.batch_gradient(step, params)
-                if n == 0:
-                    continue
-                losses.append(loss)
-                accs.append(acc)
-                # bias correction counts epochs (t = epoch + 1), not steps
-                params = opt.step(params, grads, e + 1)
-            ev = neural.evaluate(test, params).agg(F.avg((F.col("pred") == F.col("label")).cast("double"))).collect()[0][0]
-            rows.append((opt_name, e, float(sum(losses) / len(losses)) if losses else None,
-                         float(sum(accs) / len(accs)) if accs else None, losses[-1] if losses else None,
-                         float(ev) if ev is not None else None))
+    states = {name: (neural.init_params(seed), neural.Optimizer(name, lr)) for name in ("sgd", "adam")}
+    for e in range(epochs):
+        # bias correction counts epochs (t = epoch + 1), not steps
+        states, figures = neural.train_in_order(data, [p for epoch, p in places if epoch == e], states, e)
+        for name, found in figures.items():
+            ev = neural.evaluate(test, states[name][0]).agg(F.avg((F.col("pred") == F.col("label")).cast("double"))).collect()[0][0]
+            losses, accs = [float(f[0]) for f in found], [float(f[1]) for f in found]
+            rows.append((name, e, sum(losses) / len(losses) if losses else None, sum(accs) / len(accs) if accs else None,
+                         losses[-1] if losses else None, ev))
     data.unpersist()
     test.unpersist()
     out = spark.createDataFrame(rows, "optimizer string, epoch int, mean_loss double, mean_accuracy double, "
