@@ -101,3 +101,11 @@ def test_batches_in_order_take_one_job_per_partition(spark):
             expected[name] = params, optimizer
             assert all(np.allclose(v, w, atol=1e-9) for v, w in zip(states[name][0].arrays(), params.arrays()))
     df.unpersist()
+
+
+def test_one_sum_per_network_reaches_the_driver(spark, monkeypatch):
+    images = spark.createDataFrame([("train", i % 10, [i] * 784) for i in range(20)], "split string, label int, pixels array<smallint>").repartition(10)
+    rows, collect = [], type(images).collect
+    monkeypatch.setattr(type(images), "collect", lambda df: rows.append(collect(df)) or rows[-1])
+    sums = neural.full_batch_pass(images, [neural.fixed_params()] * 2)
+    assert [len(r) for r in rows] == [2] and [s[0] for s in sums] == [20, 20]

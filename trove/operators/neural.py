@@ -213,8 +213,8 @@ def full_batch_pass(images: DataFrame, models: list[Params]) -> list[np.ndarray]
     the vector of :func:`_totals` for each.
 
     Every partition sums its own images.  Partitions k * k up to the next square
-    add their sums in group k, so that neither a task nor the driver receives one
-    vector per partition.
+    add their sums in group k, and the groups' sums are added per network, so that no
+    task receives one vector per partition and the driver receives one per network.
     """
     bc = images.sparkSession.sparkContext.broadcast([tuple(m.arrays()) for m in models])
 
@@ -235,7 +235,8 @@ def full_batch_pass(images: DataFrame, models: list[Params]) -> list[np.ndarray]
         return pd.DataFrame({"model": pdf["model"][:1], "lane": pdf["lane"][:1], "sums": [total.tobytes()]})
 
     schema = "model int, lane int, sums binary"
-    rows = images.select("split", "label", "pixels").mapInPandas(run, schema).groupBy("model", "lane").applyInPandas(add, schema).collect()
+    lanes = images.select("split", "label", "pixels").mapInPandas(run, schema).groupBy("model", "lane").applyInPandas(add, schema)
+    rows = lanes.groupBy("model").applyInPandas(add, schema).collect()
     bc.unpersist()
     size = 6 + sum(a.size for a in models[0].arrays())
     return [sum((np.frombuffer(r["sums"]) for r in rows if r["model"] == k), np.zeros(size)) for k in range(len(models))]
