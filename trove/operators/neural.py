@@ -368,8 +368,8 @@ def train_groups(groups: DataFrame, states: dict[str, list[np.ndarray]], epoch:
 
     ``groups``: ``grp, batch, label, pixels``.  Returns per optimizer the average
     of the groups' states, weighted by images, and the mean loss and accuracy of
-    the batches.  Groups are added up in lanes, so that neither a task nor the
-    driver receives one state per group.
+    the batches.  Groups are added up in lanes and these per optimizer, so that no task
+    receives one state per group and the driver receives one per optimizer.
     """
     bc = groups.sparkSession.sparkContext.broadcast(states)
 
@@ -389,7 +389,8 @@ def train_groups(groups: DataFrame, states: dict[str, list[np.ndarray]], epoch:
         return pd.DataFrame({"optimizer": pdf["optimizer"][:1], "lane": pdf["lane"][:1], "sums": [total.tobytes()]})
 
     schema = "optimizer string, lane int, sums binary"
-    rows = groups.groupBy("grp").applyInPandas(train, schema).groupBy("optimizer", "lane").applyInPandas(add, schema).collect()
+    lanes = groups.groupBy("grp").applyInPandas(train, schema).groupBy("optimizer", "lane").applyInPandas(add, schema)
+    rows = lanes.groupBy("optimizer").applyInPandas(add, schema).collect()
     bc.unpersist()
     out = {}
     for name, state in states.items():
