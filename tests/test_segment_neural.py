@@ -109,3 +109,8 @@ def test_one_sum_per_network_reaches_the_driver(spark, monkeypatch):
     monkeypatch.setattr(type(images), "collect", lambda df: rows.append(collect(df)) or rows[-1])
     sums = neural.full_batch_pass(images, [neural.fixed_params()] * 2)
     assert [len(r) for r in rows] == [2] and [s[0] for s in sums] == [20, 20]
+
+
+def test_frames_are_cut_short():
+    frames = [pd.DataFrame({"label": [1] * n}) for n in (2500, 0, 3)]
+    assert [len(f) for f in neural._slices(frames)] == [1000, 1000, 500, 3]

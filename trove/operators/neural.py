@@ -72,6 +72,13 @@ def _batch_arrays(pdf: pd.DataFrame):
     return x, y
 
 
+def _slices(frames, rows: int = 1000):
+    """Frames cut into short ones: as numbers, pixels take many times the room they arrive in."""
+    for pdf in frames:
+        for at in range(0, len(pdf), rows):
+            yield pdf.iloc[at:at + rows]
+
+
 def evaluate(images: DataFrame, params: Params, keys=("shard", "position")) -> DataFrame:
     """``(*keys, label, pred, p_true, loss)`` for every image."""
     spark = images.sparkSession
@@ -85,9 +92,7 @@ def evaluate(images: DataFrame, params: Params, keys=("shard", "position")) -> D
 
     def run(batches):
         p = Params(*bc.value)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
+        for pdf in _slices(batches):
             x, y = _batch_arrays(pdf)
             _, _, prob = forward(x, p)
             pt = prob[np.arange(len(y)), y]
@@ -118,9 +123,7 @@ def _partial_grads(bc):
         n = 0
         loss = 0.0
         correct = 0
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
+        for pdf in _slices(batches):
             x, y = _batch_arrays(pdf)
             a, h, prob = forward(x, p)
             pt = prob[np.arange(len(y)), y]
@@ -221,12 +224,11 @@ def full_batch_pass(images: DataFrame, models: list[Params]) -> list[np.ndarray]
     def run(batches):
         lane = math.isqrt(TaskContext.get().partitionId())
         sums = {}
-        for pdf in batches:
-            if len(pdf):
-                x, y = _batch_arrays(pdf)
-                train = (pdf["split"] == "train").to_numpy()
-                for k, arrays in enumerate(bc.value):
-                    sums[k] = sums.get(k, 0.0) + _totals(x, y, train, Params(*arrays))
+        for pdf in _slices(batches):
+            x, y = _batch_arrays(pdf)
+            train = (pdf["split"] == "train").to_numpy()
+            for k, arrays in enumerate(bc.value):
+                sums[k] = sums.get(k, 0.0) + _totals(x, y, train, Params(*arrays))
         if sums:
             yield pd.DataFrame({"model": list(sums), "lane": lane, "sums": [v.tobytes() for v in sums.values()]})
 
