@@ -173,6 +173,15 @@ def test_passages_in_any_script_go_and_blank_ones_stay(spark):
     assert got == dict(docs) | {1: "own 0 1", 11: "own 1 1"}
 
 
+def test_only_passages_with_equal_bytes_are_removed(spark, monkeypatch):
+    # hashes that take lines of equal length for equal
+    monkeypatch.setattr(line_dedup, "_hashes", lambda line: F.struct(F.length(line).cast("long").alias("a"), F.length(line).cast("long").alias("b")))
+    one, other = (" ".join(f"{c}{i}" for i in range(60)) for c in "xy")
+    docs = [(1, f"{one}\nend"), (2, f"top\n{other}"), (3, f"third\n{one}")]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_chunks(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {1: docs[0][1], 2: docs[1][1], 3: "third"}
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark):
     item = [f"q{i}" for i in range(30)]
     changed = [w if i % 9 else "zz" for i, w in enumerate(item)]
