@@ -223,6 +223,18 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert language_id.predict(df, language_id.fit(df.limit(0))).select("lang_pred").distinct().collect()[0][0] == "und"
 
 
+def test_languages_are_learned_from_every_text(spark):
+    texts = [chr(0x4E00 + 97 * i) * 2 + f" text {i}" for i in range(60)]
+    df = spark.createDataFrame([(t, "xa" if i % 3 else "xb") for i, t in enumerate(texts)], "text string, lang string")
+    model = language_id.fit(df)
+    strings = np.unique(np.concatenate([x for _, x in language_id._blocks(pa.array(texts))]))
+    assert np.array_equal(model.levels[0].strings, strings)
+    # a smaller model forgets rare long contexts, but no occurrence
+    small = language_id.fit(df, most_counts=4 * len(strings) // 2)
+    assert len(small.levels[0].strings) < len(strings)
+    assert np.array_equal(small.levels[-1].strings, model.levels[-1].strings) and np.array_equal(small.levels[-1].bits, model.levels[-1].bits)
+
+
 def plain_code_length(seen, text):
     """Bits of a text after the texts ``seen``, one byte at a time with growing escapes."""
     counts, pad = defaultdict(lambda: defaultdict(int)), b" " * language_id.ORDER

@@ -13,12 +13,12 @@ from pyspark.sql import types as T
 
 from trove.llm.held import held
 from trove.llm.texthash import mix64, text_bytes
-from trove.session import read_table
+from trove.session import cut_lineage, read_table
 
 #: Longest context in bytes.
 ORDER = 4
-#: About so many texts of each language are learned from.
-TRAINING_TEXTS = 3000
+#: Most counts, strings times languages, that a model is built from.
+MOST_COUNTS = 1 << 23
 BLOCK_BYTES = 1 << 18
 #: Texts are strange when their best code needs this many times the bits of nearly all labelled texts.
 STRANGE, NEARLY_ALL = 1.25, 0.999
@@ -153,40 +153,55 @@ def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.repeat(np.arange(len(offsets) - 1), np.diff(in_block)), strings
 
 
-def fit(labelled: DataFrame, texts: int = TRAINING_TEXTS) -> Model:
-    """Count byte contexts by language over a bounded sample of ``labelled`` (``text``, ``lang``).
+def _fitting(counts: DataFrame, most: int) -> DataFrame:
+    """At most about ``most`` rows of ``counts`` (``key``, ``n``), so that a model fits in memory however large the corpus.
 
-    About ``texts`` texts of each language are read whole, chosen by a hash of the
-    text; the counts that reach the driver are those of this sample.  A second
-    sample of the same size shows how many bits a byte other texts of these
-    languages need; see :func:`predict`.
+    While there are more, the rarest strings lose their first bytes and are added up
+    again: they still count after shorter contexts.
+    """
+    language = -1 << 8 * (ORDER + 1)
+    for order in range(ORDER, 0, -1):
+        rows = counts.count()
+        if rows <= most:
+            break
+        rare = counts.agg(F.percentile_approx("n", 1 - most / 2 / rows, 10_000)).head()[0]
+        shorter = F.col("key").bitwiseAND(F.lit(language | (1 << 8 * order) - 1))
+        counts = cut_lineage(counts.groupBy(F.when(F.col("n") > rare, F.col("key")).otherwise(shorter).alias("key")).agg(F.sum("n").alias("n")))
+    return counts
+
+
+def fit(labelled: DataFrame, most_counts: int = MOST_COUNTS) -> Model:
+    """Count byte contexts by language over all texts of ``labelled`` (``text``, ``lang``).
+
+    Each half of the texts, dealt by a hash of the text, is also coded by what the other
+    half teaches.  This shows how many bits a byte unseen texts of these languages need;
+    see :func:`predict`.  Only the counts of distinct strings reach the driver, at most
+    about ``most_counts`` over all languages.
     """
     rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    languages = sorted(sizes)
+    languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
     if not languages:
         return Model([], [])
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(0.8, texts / sizes[k]))])[F.col("lang")]
-    place = F.create_map(*[F.lit(x) for i, k in enumerate(languages) for x in (k, i)])
-    lot = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    column = F.create_map(*[F.lit(x) for i, k in enumerate(languages) for x in (k, 2 * i)])[F.col("lang")] + half
 
     def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lang = batch.column(1).to_numpy().astype(np.uint64)
+            place = batch.column(1).to_numpy().astype(np.uint64)
             for owner, strings in _blocks(batch.column(0)):
-                key, n = np.unique(strings | lang[owner] << np.uint64(8 * (ORDER + 1)), return_counts=True)
+                key, n = np.unique(strings | place[owner] << np.uint64(8 * (ORDER + 1)), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(n)], names=["key", "n"])
 
-    sample = rows.where(lot < share).select("text", place[F.col("lang")].cast("long").alias("lang"))
-    counts = sample.mapInArrow(count_contexts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    counts = rows.select("text", column.cast("long").alias("place")).mapInArrow(count_contexts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = _fitting(cut_lineage(counts), most_counts // (2 * len(languages))).toArrow()
     key, n = counts.column("key").to_numpy().view(np.uint64), counts.column("n").to_numpy()
     strings, at = np.unique(key & np.uint64((1 << 8 * (ORDER + 1)) - 1), return_inverse=True)
-    table = np.zeros((len(strings), len(languages)))
+    table = np.zeros((len(strings), 2 * len(languages)))
     table[at, (key >> np.uint64(8 * (ORDER + 1))).astype(np.int64)] = n
-    model = Model(languages, build_levels(strings, table))
-    others = coded(rows.where((lot >= share) & (lot < share * 2)).where(F.char_length("text") >= LEAST_CHARS).select("text"), model)
-    usual = others.agg(F.percentile_approx("bits_per_byte", NEARLY_ALL, 10_000)).head()[0]
-    return Model(languages, model.levels, usual * STRANGE if usual is not None else np.inf)
+    long_ones = rows.where(F.char_length("text") >= LEAST_CHARS)
+    others = [coded(long_ones.where(half == 1 - k).select("text"), Model(languages, build_levels(strings, table[:, k::2]))) for k in range(2)]
+    usual = others[0].unionByName(others[1]).agg(F.percentile_approx("bits_per_byte", NEARLY_ALL, 10_000)).head()[0]
+    return Model(languages, build_levels(strings, table[:, ::2] + table[:, 1::2]), usual * STRANGE if usual is not None else np.inf)
 
 
 def coded(docs: DataFrame, model: Model) -> DataFrame:
