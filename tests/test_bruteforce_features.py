@@ -8,8 +8,10 @@ from collections import Counter
 import duckdb
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from tests.murmur import murmur3_32
+from trove.operators import features
 from trove.plans import messages
 
 WS = r"[\s\x1c-\x1f]+"
@@ -103,3 +105,19 @@ def test_hashed_tfidf(spark, folder):
     got = {(r["msg_id"], r["feature"]): r["weight"] for r in messages.message_hashed_tfidf(spark, folder).collect()}
     assert got.keys() == want.keys()
     assert all(got[k] == pytest.approx(v, rel=1e-12, abs=1e-12) for k, v in want.items())
+
+
+def test_vocabulary_counts_only_terms_that_may_be_frequent(spark, monkeypatch):
+    monkeypatch.setattr(features, "TERM_BUCKETS", 64)
+    texts = [sorted(f"t{k}" for k in range(40) for _ in range((i * (k + 3)) % 7 // (1 + k // 4))) + [f"u{i}"] * 2 for i in range(50)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, terms array<string>")
+    counts = features.term_counts(docs, "id", "terms")
+    for size in (5, 12, 1000):
+        got = features.vocabulary(docs, "terms", 2, size).collect()
+        assert sorted(got) == sorted(features.build_vocabulary(counts, 2, size).collect()) and got
+
+    counted = []
+    whole = features.term_statistics
+    monkeypatch.setattr(features, "term_statistics", lambda *a, **k: counted.append(whole(*a, **k)) or counted[-1])
+    features.vocabulary(docs, "terms", 2, 5).collect()
+    assert counted[-1].count() < docs.select(F.explode("terms")).distinct().count() / 2
