@@ -31,6 +31,14 @@ def test_segmenter_on_spark(spark):
     assert out == [["中文", "本"], []]
 
 
+def test_texts_are_segmented_in_small_batches(spark, capsys):
+    seg = segment.segmenter(spark, spark.createDataFrame([("中文", 50)], "word string, freq long"))
+    spark.range(3).select(seg(F.lit("中文").substr(F.lit(1), F.col("id").cast("int")))).explain()
+    plan = capsys.readouterr().out
+    # Arrow hands over up to 10,000 texts at once, however long they are
+    assert "BatchEvalPython" in plan and "Arrow" not in plan
+
+
 def test_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
     p = neural.init_params(1, n_in=6, n_hidden=5, n_out=3)

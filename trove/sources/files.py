@@ -8,7 +8,6 @@ not URL-encoded, unlike ``_metadata.file_path``).
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,22 +68,16 @@ def _fallback_decoder(encoding: str):
         if enc and enc.lower() not in [c.lower() for c in chain] and enc.lower() not in ("utf-8", "utf8"):
             chain.append(enc)
 
-    @F.pandas_udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("charset", T.StringType())]))
-    def _decode(col: pd.Series) -> pd.DataFrame:
-        texts, charsets = [], []
-        for b in col:
-            if b is None:
-                texts.append(None)
-                charsets.append(None)
-                continue
+    # whole files: without Arrow, few of them are in memory at once
+    @F.udf(T.StructType([T.StructField("text", T.StringType()), T.StructField("charset", T.StringType())]), useArrow=False)
+    def _decode(content: bytes | None) -> tuple[str | None, str | None]:
+        if content is not None:
             for enc in chain:
                 try:
-                    texts.append(bytes(b).decode(enc))
-                    charsets.append(enc)
-                    break
+                    return bytes(content).decode(enc), enc
                 except (UnicodeDecodeError, LookupError):
                     continue
-        return pd.DataFrame({"text": texts, "charset": charsets})
+        return None, None
 
     return _decode
 
@@ -94,7 +87,7 @@ def decode_text(content, encoding: str = "utf-8") -> Column:
     gb18030, latin-1 that decodes strictly.
 
     Valid UTF-8 (most files) is decoded by the JVM; only the contents of the other
-    files are sent to an Arrow-batched Python decoder, since Spark has no GB18030 codec.
+    files are sent to a Python decoder, since Spark has no GB18030 codec.
     """
     c = F.col(content) if isinstance(content, str) else content
     native = F.struct(c.cast("string").alias("text"), F.lit("utf-8").alias("charset"))
