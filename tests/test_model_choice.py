@@ -8,6 +8,7 @@ import pytest
 
 from trove.operators.sampling import class_quotas
 from trove.plans.model_choice import choose_csv_model
+from trove.plans.text_pipeline import fit_tfidf
 from trove.sources.csv_io import write_corpus_csv
 
 K, ALPHA = 6, 0.5
@@ -105,3 +106,14 @@ def test_scores_match_plain_version(spark, tmp_path, labelled):
     counts = Counter((r.label, r.pred_label) for r in written)
     assert {(r.label, r.pred_label): int(r.n) for r in read(f"{out}/confusion_counts").collect() if r.n != "0"} == counts
     assert {r.row for r in read(f"{out}/report").collect()} == {"ham", "spam", "accuracy", "macro avg", "weighted avg"}
+
+
+def test_counted_texts_weigh_as_much_as_repeated_ones(spark):
+    texts = [(1, ["a", "b", "b"], 3), (2, ["a", "c"], 1), (3, ["b", "d"], 0), (4, ["c", "e"], 2)]
+    counted = spark.createDataFrame([(*t, t[2] > 0) for t in texts], "id int, terms array<string>, n int, learned boolean")
+    repeated = spark.createDataFrame([(i, t, n > 0) for i, t, n in texts for _ in range(max(n, 1))], "id int, terms array<string>, learned boolean")
+    one, other = fit_tfidf(counted, None, "id", 2, 3, copies="n"), fit_tfidf(repeated, None, "id", 2, 3)
+    assert sorted(one.vocab.collect()) == sorted(other.vocab.collect()) and one.vocab.count() == 3
+    for a, b in ((one.train, other.train), (one.test, other.test)):
+        rows = {(r.id, r.term): r.weight for r in a.collect()}
+        assert rows == pytest.approx({(r.id, r.term): r.weight for r in b.collect()}) and rows
