@@ -2,6 +2,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 from itertools import combinations
@@ -223,6 +224,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert language_id.predict(df, language_id.fit(df.limit(0))).select("lang_pred").distinct().collect()[0][0] == "und"
 
 
+def test_only_texts_go_to_python_when_languages_are_named(spark):
+    df = spark.createDataFrame([(1, "kalo mira", "xa", "kept"), (2, "braft", "xb", None)], "doc_id long, text string, lang string, other string")
+    found = language_id.predict(df, language_id.fit(df)).where("not strange").select("row.*", "lang_pred")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"ArrowEvalPython \[code\((\w+)#\d+\)", plan) == ["text"] and "MapInArrow" not in plan
+    assert sorted(map(tuple, found.collect())) == [(1, "kalo mira", "xa", "kept", "xa"), (2, "braft", "xb", None, "xb")]
+
+
 def test_languages_are_learned_from_every_text(spark):
     texts = [chr(0x4E00 + 97 * i) * 2 + f" text {i}" for i in range(60)]
     df = spark.createDataFrame([(t, "xa" if i % 3 else "xb") for i, t in enumerate(texts)], "text string, lang string")

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from trove.llm.held import held
 from trove.llm.texthash import mix64, text_bytes
@@ -199,28 +198,29 @@ def fit(labelled: DataFrame, most_counts: int = MOST_COUNTS) -> Model:
     table = np.zeros((len(strings), 2 * len(languages)))
     table[at, (key >> np.uint64(8 * (ORDER + 1))).astype(np.int64)] = n
     long_ones = rows.where(F.char_length("text") >= LEAST_CHARS)
-    others = [coded(long_ones.where(half == 1 - k).select("text"), Model(languages, build_levels(strings, table[:, k::2]))) for k in range(2)]
-    usual = others[0].unionByName(others[1]).agg(F.percentile_approx("bits_per_byte", NEARLY_ALL, 10_000)).head()[0]
+    coders = [coder_of(labelled.sparkSession, Model(languages, build_levels(strings, table[:, k::2]))) for k in range(2)]
+    others = [long_ones.where(half == 1 - k).select(code("text").alias("found")) for k, code in enumerate(coders)]
+    usual = others[0].unionByName(others[1]).agg(F.percentile_approx("found.bits_per_byte", NEARLY_ALL, 10_000)).head()[0]
     return Model(languages, build_levels(strings, table[:, ::2] + table[:, 1::2]), usual * STRANGE if usual is not None else np.inf)
 
 
-def coded(docs: DataFrame, model: Model) -> DataFrame:
-    """Replace ``text`` by ``language`` (the best one's number), ``score`` and ``bits_per_byte``; other columns stay."""
+def coder_of(spark: SparkSession, model: Model) -> Callable[[Column], Column]:
+    """Column function: a text's ``language`` (the best one's number), ``score`` and ``bits_per_byte``.
+
+    Only texts go to Python; the rows that hold them stay where they are.
+    """
     name = hash((tuple(model.languages), *(x.strings.tobytes() for x in model.levels)))
-    at = docs.columns.index("text")
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = held(("language", name), lambda: Coder(model))
-        for batch in batches:
-            bits, sizes = coder.text_bits(batch.column(at))
-            score = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
-            columns = [c for i, c in enumerate(batch.columns) if i != at]
-            found = [pa.array(bits.argmin(axis=1).astype(np.int32)), pa.array(score), pa.array(bits.min(axis=1) / np.maximum(sizes, 1))]
-            yield pa.RecordBatch.from_arrays(columns + found, names=schema.names)
+    @F.arrow_udf("language int, score double, bits_per_byte double")
+    def code(texts: pa.Array) -> pa.Array:
+        bits, sizes = held(("language", name), lambda: Coder(shared.value)).text_bits(texts)
+        score = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)
+        found = [pa.array(bits.argmin(axis=1).astype(np.int32)), pa.array(score), pa.array(bits.min(axis=1) / np.maximum(sizes, 1))]
+        return pa.StructArray.from_arrays(found, names=["language", "score", "bits_per_byte"])
 
-    added = [T.StructField(n, t) for n, t in (("language", T.IntegerType()), ("score", T.DoubleType()), ("bits_per_byte", T.DoubleType()))]
-    schema = T.StructType([f for f in docs.schema.fields if f.name != "text"] + added)
-    return docs.mapInArrow(run, schema)
+    # else a filter on the result would code each text again
+    return code.asNondeterministic()
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
@@ -237,10 +237,10 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     letter = F.coalesce(F.col("row.text").cast("string").rlike(r"\p{L}"), F.lit(False))
     if not model.languages:
         return docs.select(F.struct("*").alias("row"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("strange"))
-    found = coded(docs.select(F.struct("*").alias("row"), F.col("text").cast("string").alias("text")), model)
-    language = F.get(F.array(*map(F.lit, model.languages)), F.col("language"))
-    return found.select("row", F.when(letter, language).otherwise("und").alias("lang_pred"), F.when(letter, F.col("score")).otherwise(0.0).alias("score"),
-                        F.coalesce((F.col("bits_per_byte") > model.most_bits) & (F.char_length("row.text") >= LEAST_CHARS), F.lit(False)).alias("strange"))
+    found = docs.select(F.struct("*").alias("row"), coder_of(docs.sparkSession, model)(F.col("text").cast("string")).alias("found"))
+    language = F.get(F.array(*map(F.lit, model.languages)), F.col("found.language"))
+    return found.select("row", F.when(letter, language).otherwise("und").alias("lang_pred"), F.when(letter, F.col("found.score")).otherwise(0.0).alias("score"),
+                        F.coalesce((F.col("found.bits_per_byte") > model.most_bits) & (F.char_length("row.text") >= LEAST_CHARS), F.lit(False)).alias("strange"))
 
 
 def held_out(docs: DataFrame) -> DataFrame:
