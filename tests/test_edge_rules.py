@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from trove.functions.numeric import round_half_even
-from trove.operators import features, knn, sampling
+from trove.operators import corpus, features, knn, sampling
 from trove.sources.archives import decode_utf8_dropping_invalid
 from trove.sources.jsonl import parse_strict_object
 
@@ -62,3 +62,12 @@ def test_long_stop_lists_work_like_short_ones(spark):
     words = [f"w{i}" for i in range(10_001)]
     df = spark.createDataFrame([(["w3", "keep", "w10000", "keep"],)], "t array<string>")
     assert df.select(features.stopword_filter(F.col("t"), words).alias("t")).collect()[0].t == ["keep", "keep"]
+
+
+def test_copies_are_merged_without_sorting_whole_inputs(spark, tmp_path):
+    rows = [(i % 7, f"text {i % 7}") for i in range(20)] + [(None, "no id"), (None, "no id")]
+    spark.createDataFrame(rows, "id long, text string").write.parquet(str(tmp_path / "rows"))
+    found = corpus.distinct_by_key(spark.read.parquet(str(tmp_path / "rows")), "id")
+    shuffled, read = found._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Sort" in shuffled and "Sort" not in read
+    assert set(map(tuple, found.collect())) == set(rows) and found.count() == 8
